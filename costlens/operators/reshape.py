@@ -28,7 +28,12 @@ def _field_index(fields) -> F.Column:
 
 
 def pivot_cells(
-    alpha: DataFrame, nmrc: DataFrame, fields=catalog.FIELDS, keep_network_mark: bool = False
+    alpha: DataFrame,
+    nmrc: DataFrame,
+    fields=catalog.FIELDS,
+    keep_network_mark: bool = False,
+    by_delivery: bool = False,
+    keep_landed_at: bool = False,
 ) -> DataFrame:
     """One row per (report_id, year) with a cell at any catalog coordinate.
 
@@ -36,7 +41,11 @@ def pivot_cells(
     deliveries). Several cells at one coordinate: the greatest value wins
     (text by code-point order); NaN and absent give null. With
     ``keep_network_mark`` a column records whether the network cell exists.
+    ``by_delivery`` builds one row per report and delivery (``landed_at`` is
+    then part of the key); ``keep_landed_at`` adds the latest ``landed_at`` of
+    the cells a row came from.
     """
+    keys = list(REPORT_KEY) + (["landed_at"] if by_delivery else [])
     fields = tuple(fields)
     alpha_fields = catalog.fields_of("alpha", fields)
     nmrc_fields = catalog.fields_of("nmrc", fields)
@@ -45,6 +54,7 @@ def pivot_cells(
 
     a = catalog_filter(with_cell_keys(alpha), "alpha", fields).select(
         *REPORT_KEY,
+        "landed_at",
         F.lit("alpha").alias("kind"),
         _field_index(alpha_fields).alias("fidx"),
         F.col("value").alias("text_value"),
@@ -52,6 +62,7 @@ def pivot_cells(
     )
     n = catalog_filter(with_cell_keys(nmrc), "nmrc", fields).select(
         *REPORT_KEY,
+        "landed_at",
         F.lit("nmrc").alias("kind"),
         _field_index(nmrc_fields).alias("fidx"),
         F.lit(None).cast("string").alias("text_value"),
@@ -70,4 +81,6 @@ def pivot_cells(
     if keep_network_mark and "network" in alpha_idx:
         cond = is_alpha & (F.col("fidx") == alpha_idx["network"])
         aggs.append(F.max(F.when(cond, F.lit(1))).alias(NETWORK_MARK))
-    return cells.groupBy(*REPORT_KEY).agg(*aggs)
+    if keep_landed_at and not by_delivery:
+        aggs.append(F.max("landed_at").alias("landed_at"))
+    return cells.groupBy(*keys).agg(*aggs)

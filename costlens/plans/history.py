@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from costlens.operators.grouping import top_per_key
 from costlens.operators.reports import REPORT_COLUMNS, derive_reports
 from costlens.operators.reshape import pivot_cells
-from costlens.plans.reports import PIVOT_COLUMNS, reports
+from costlens.plans.reports import PIVOT_COLUMNS, report_ctes_sql, reports
 from costlens.session import output_dir
 from costlens.sources import store
 from costlens.sources.cells import (
@@ -141,15 +141,13 @@ def snapshot_from(history: DataFrame, batch: DataFrame, year: int | None) -> Dat
     return top_per_key(batch, "ccn", ["report_id"], smallest=True)
 
 
-def monthly_snapshot(
-    spark: SparkSession,
-    folder: str,
-    out_root: str | None = None,
-    run_date: _dt.date | None = None,
-) -> DataFrame:
-    """Month-end step: replace the batch year in history, keep a dated copy, build the snapshot."""
-    root = out_root or output_dir(spark)
-    run_date = run_date or _dt.date.today()
+def monthly_parts(spark: SparkSession, folder: str):
+    """(history without the batch year, batch reports, batch year) for the monthly run.
+
+    The batch is the newest-landed delivery pair; history holds every other
+    year from its latest delivery. Average net income is taken per year and
+    hospital name.
+    """
     (ba, bn), (ha, hn) = batch_and_history(spark, folder, history_before_batch=False)
     keys = ("year", "hospital_name")
     batch = derive_reports(pivot_cells(ba, bn, keep_network_mark=True), income_avg_keys=keys)
@@ -157,24 +155,82 @@ def monthly_snapshot(
     history = derive_reports(pivot_cells(ha, hn, keep_network_mark=True), income_avg_keys=keys)
     if year is not None:
         history = history.where(F.col("year") != F.lit(year))
+    return history, batch, year
+
+
+def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One report row per facility for this month (not written)."""
+    history, batch, year = monthly_parts(spark, folder)
+    return snapshot_from(history, batch, year).select(*REPORT_COLUMNS)
+
 
+def monthly_snapshot(
+    spark: SparkSession,
+    folder: str,
+    out_root: str | None = None,
+    run_date: _dt.date | None = None,
+) -> DataFrame:
+    """Month-end step: replace the batch year in history, keep a dated copy, build the snapshot.
+
+    Writes the history with the batch year's partition replaced, a dated copy
+    named by the run month (``history_MM_YYYY``) and the snapshot table.
+    """
+    root = out_root or output_dir(spark)
+    run_date = run_date or _dt.date.today()
+    history, batch, year = monthly_parts(spark, folder)
     table = f"monthly_history_{store.new_version()}"
     store.write_table(history, root, table, partition_by=["year"])
-    store.replace_partitions(batch, root, table, "year")
+    if year is not None:
+        store.replace_partitions(batch, root, table, "year")
     written = store.read_table(spark, root, table, partition_column="year")
     written = written.withColumn("year", F.col("year").cast("int")).select(*REPORT_COLUMNS)
     store.write_table(written, root, f"history_{run_date:%m_%Y}", partition_by=["year"])
-
-    snap = snapshot_from(
-        written.where(F.col("year") != F.lit(year)) if year is not None else written,
-        written.where(F.col("year") == F.lit(year)) if year is not None else written.limit(0),
-        year,
-    ).select(*REPORT_COLUMNS)
-    path = store.write_table(snap, root, "snapshot")
+    if year is None:
+        snap = written.limit(0)
+    else:
+        snap = snapshot_from(
+            written.where(F.col("year") != F.lit(year)), written.where(F.col("year") == F.lit(year)), year
+        )
+    path = store.write_table(snap.select(*REPORT_COLUMNS), root, "snapshot")
     return spark.read.parquet(path)
 
 
 __all__ = [
     "recent_years", "union_years", "dedupe_reports", "replace_year", "clean_year_batch",
-    "monthly_snapshot", "snapshot_from", "batch_and_history", "per_delivery_reports",
+    "monthly_snapshot", "snapshot_from", "current_snapshot", "monthly_parts", "batch_and_history", "per_delivery_reports",
 ]
+
+
+# Reference SQL (DuckDB) for the snapshot: the batch and history report tables
+# are built separately and the snapshot rule is written as two guarded branches.
+
+
+SNAPSHOT_CTES_SQL = (
+    report_ctes_sql("batch", "b_", avg_by_year=True) + ",\n"
+    + report_ctes_sql("current", "h_", avg_by_year=True) + """,
+    batch_year AS (SELECT max(year) AS y FROM b_flagged),
+    hist AS (SELECT * FROM h_flagged WHERE year <> (SELECT y FROM batch_year)),
+    joined_mode AS (SELECT (SELECT max(year) FROM hist) = (SELECT y FROM batch_year) - 1 AS j),
+    snap AS (
+      SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY ccn ORDER BY year DESC, report_id DESC) AS rn
+        FROM (SELECT * FROM hist WHERE year = (SELECT y FROM batch_year) - 1 UNION ALL SELECT * FROM b_flagged)
+        WHERE ccn IS NOT NULL AND (SELECT j FROM joined_mode)) WHERE rn = 1
+      UNION ALL
+      SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY ccn ORDER BY report_id) AS rn
+        FROM b_flagged WHERE ccn IS NOT NULL AND NOT coalesce((SELECT j FROM joined_mode), false))
+      WHERE rn = 1)"""
+)
+
+MONTHLY_SNAPSHOT_SQL = f"WITH {SNAPSHOT_CTES_SQL}\nSELECT {', '.join(REPORT_COLUMNS)} FROM snap"
+
+RECENT_YEARS_SQL = f"""WITH {report_ctes_sql()},
+    y AS (SELECT year, count(*) AS reports, count(DISTINCT ccn) AS facilities FROM flagged
+          WHERE year IS NOT NULL GROUP BY year)
+SELECT year, CAST(row_number() OVER (ORDER BY year DESC) AS INTEGER) AS rank, reports, facilities
+FROM y ORDER BY year DESC LIMIT 2"""
+
+CLEAN_YEAR_BATCH_SQL = f"""WITH {report_ctes_sql("batch", "b_")}
+SELECT report_id, year, ccn, hospital_name FROM b_flagged
+WHERE year = (SELECT max(year) FROM b_flagged) AND (ccn IS NOT NULL OR hospital_name IS NOT NULL)"""

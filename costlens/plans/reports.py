@@ -101,26 +101,32 @@ __all__ = [
 # field is a separate aggregate joined onto the set of report keys.
 
 
-def _cell_sql(kind: str) -> str:
+def _cell_sql(kind: str, select: str = "current", p: str = "") -> str:
+    """Cells of one kind: each year's current file, the newest-landed batch, or history without it."""
     table = "cost_alpha" if kind == "alpha" else "cost_nmrc"
     value = "value" if kind == "alpha" else "CASE WHEN isnan(value) THEN NULL ELSE value END"
-    return f"""
-    {kind}_keyed AS (
+    keyed = f"""
+    {p}{kind}_keyed AS (
       SELECT report_id, worksheet, line,
              CASE WHEN length(col) < 5 THEN lpad(col, 5, '0') ELSE col END AS col,
              {value} AS value, landed_at,
              TRY_CAST(NULLIF(regexp_extract(regexp_extract(file_name, '[^/]*$'),
                                             '(?i)hosp10_([0-9]{{4}})', 1), '') AS INTEGER) AS year
-      FROM {table}),
-    {kind}_cur AS (
+      FROM {table}),"""
+    newest = "(SELECT max(landed_at) FROM (SELECT landed_at FROM cost_alpha UNION ALL SELECT landed_at FROM cost_nmrc))"
+    if select == "batch":
+        return keyed + f"""
+    {p}{kind}_cur AS (SELECT * FROM {p}{kind}_keyed WHERE year IS NOT NULL AND landed_at = {newest})"""
+    return keyed + f"""
+    {p}{kind}_cur AS (
       SELECT * FROM (
-        SELECT *, max(landed_at) OVER (PARTITION BY year) AS newest FROM {kind}_keyed
+        SELECT *, max(landed_at) OVER (PARTITION BY year) AS newest FROM {p}{kind}_keyed
         WHERE year IS NOT NULL) WHERE landed_at = newest)"""
 
 
-def _pivot_sql() -> str:
+def _pivot_sql(p: str = "") -> str:
     keys = " UNION ".join(
-        f"SELECT report_id, year FROM {f.kind}_cur WHERE worksheet = '{f.worksheet}' "
+        f"SELECT report_id, year FROM {p}{f.kind}_cur WHERE worksheet = '{f.worksheet}' "
         f"AND line = {f.line} AND col = '{f.col}'"
         for f in catalog.FIELDS
     )
@@ -129,16 +135,16 @@ def _pivot_sql() -> str:
     for i, f in enumerate(catalog.FIELDS):
         parts.append(f"f{i}.v AS {f.name}")
         joins.append(
-            f"LEFT JOIN (SELECT report_id, year, max(value) AS v, count(*) AS n FROM {f.kind}_cur "
+            f"LEFT JOIN (SELECT report_id, year, max(value) AS v, count(*) AS n FROM {p}{f.kind}_cur "
             f"WHERE worksheet = '{f.worksheet}' AND line = {f.line} AND col = '{f.col}' "
             f"GROUP BY report_id, year) f{i} ON f{i}.report_id = k.report_id AND f{i}.year = k.year"
         )
     net = catalog.FIELDS.index(catalog.field("network"))
     return f"""
-    report_keys AS ({keys}),
-    wide AS (
+    {p}report_keys AS ({keys}),
+    {p}wide AS (
       SELECT k.report_id, k.year, {', '.join(parts)}, f{net}.n AS network_cells
-      FROM report_keys k {' '.join(joins)})"""
+      FROM {p}report_keys k {' '.join(joins)})"""
 
 
 def _any(cols):
@@ -154,16 +160,20 @@ def _sum0(cols, signs=None):
 
 _RECV = ["notes_receivable", "accounts_receivable", "other_receivables", "allowances"]
 
-REPORT_CTES_SQL = (
-    _cell_sql("alpha") + "," + _cell_sql("nmrc") + "," + _pivot_sql() + f""",
-    typed AS (
-      SELECT p.*,
+
+def report_ctes_sql(select: str = "current", p: str = "", avg_by_year: bool = False) -> str:
+    """CTEs ending in ``{p}flagged``: the report table over the chosen cells."""
+    avg_keys = "year, hospital_name" if avg_by_year else "hospital_name"
+    return (
+        _cell_sql("alpha", select, p) + "," + _cell_sql("nmrc", select, p) + "," + _pivot_sql(p) + f""",
+    {p}typed AS (
+      SELECT w.*,
         CASE WHEN length(regexp_replace(trim(ccn), '\\.0$', '')) < 6
              THEN lpad(regexp_replace(trim(ccn), '\\.0$', ''), 6, '0')
              ELSE regexp_replace(trim(ccn), '\\.0$', '') END AS ccn_n,
         TRY_CAST(trim(control_code) AS DOUBLE) AS control_d
-      FROM wide p),
-    reports AS (
+      FROM {p}wide w),
+    {p}reports AS (
       SELECT report_id, year, ccn_n AS ccn, hospital_name, street, city, state, zip_code,
         report_start_date,
         CASE WHEN substring(ccn_n, 3, 2) = '13' THEN 'CAH' END AS facility_type,
@@ -179,14 +189,14 @@ REPORT_CTES_SQL = (
         CASE WHEN {_any(finance.EBITDAR_PARTS)} THEN {_sum0(finance.EBITDAR_PARTS)} END AS ebitdar,
         CASE WHEN {_any(_RECV)} THEN {_sum0(_RECV, [1, 1, 1, -1])} END AS net_receivables,
         CASE WHEN hospital_name IS NOT NULL
-             THEN avg(net_income) OVER (PARTITION BY hospital_name) END AS net_income_avg,
+             THEN avg(net_income) OVER (PARTITION BY {avg_keys}) END AS net_income_avg,
         current_liabilities + long_term_liabilities AS total_debt,
         operating_expense + other_expense AS total_expenses,
         {', '.join(c for c in ('interest', 'taxes', 'depreciation', 'rent', 'notes_receivable',
                                 'accounts_receivable', 'other_receivables', 'allowances',
                                 'provider_type', 'control_code', 'rural_code'))}
-      FROM typed),
-    flagged AS (
+      FROM {p}typed),
+    {p}flagged AS (
       SELECT *,
         CASE WHEN ebitdar > 400000 THEN 1 ELSE 0 END AS flag_ebitdar,
         CASE WHEN total_debt < 5000000 OR total_debt < 5 * net_income_avg THEN 1 ELSE 0 END
@@ -199,8 +209,11 @@ REPORT_CTES_SQL = (
         CASE WHEN gov_reimbursements > 100000 THEN 1 ELSE 0 END AS flag_reimbursement,
         CASE WHEN net_receivables > operating_expense / 365 * 88 THEN 1 ELSE 0 END
           AS flag_receivables_88d
-      FROM reports)"""
-)
+      FROM {p}reports)"""
+    )
+
+
+REPORT_CTES_SQL = report_ctes_sql()
 
 PIVOT_REPORTS_SQL = (
     "WITH " + _cell_sql("alpha") + "," + _cell_sql("nmrc") + "," + _pivot_sql()

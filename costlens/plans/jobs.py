@@ -102,8 +102,8 @@ PROSPECT_SIGNALS_SQL = f"""WITH {report_ctes_sql()}, {_SNAP_POINTS},
              SELECT *, row_number() OVER (PARTITION BY ccn ORDER BY year DESC) AS rn FROM rm
              WHERE d IS NOT NULL AND e IS NOT NULL AND e <> 0) WHERE rn = 1)
 SELECT l.ccn, l.report_id, l.year,
-       flag_ebitdar + flag_low_debt + flag_positive_cash + flag_cash_65d + flag_margin_3pct
-         + flag_assets_100d + flag_reimbursement + flag_receivables_88d AS flags_passed,
+       l.flag_ebitdar + l.flag_low_debt + l.flag_positive_cash + l.flag_cash_65d + l.flag_margin_3pct
+         + l.flag_assets_100d + l.flag_reimbursement + l.flag_receivables_88d AS flags_passed,
        coalesce(jb.just_built, 0) AS just_built, coalesce(rb.ready_to_build, 0) AS ready_to_build,
        coalesce(np.newly_positive, 0) AS newly_positive, s.eligible_for_cah
 FROM latest l LEFT JOIN jb ON jb.ccn = l.ccn LEFT JOIN rb ON rb.ccn = l.ccn

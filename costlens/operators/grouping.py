@@ -53,3 +53,32 @@ def _all_not_null(keys: list[str]) -> Column:
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return cond
+
+
+def propagate_columns(
+    target: DataFrame,
+    reference: DataFrame,
+    columns: list[str],
+    key: str = "ccn",
+    order: list[str] | None = None,
+) -> DataFrame:
+    """Fill columns that are wholly null (or absent) in ``target`` from ``reference`` by ``key``.
+
+    Per key and column the value comes from the reference row greatest by
+    ``order`` among rows where that column is non-null; a null key gets null.
+    Columns of ``target`` holding any value are left unchanged. One aggregate
+    pass decides which columns are wholly null and one per-key aggregate (a
+    partial aggregate, so skew-safe) picks the values.
+    """
+    order = order or ["year", "report_id"]
+    present = [c for c in columns if c in target.columns]
+    counts = target.agg(*[F.count(F.col(c)).alias(c) for c in present]).first() if present else {}
+    todo = [c for c in columns if c not in present or counts[c] == 0]
+    if not todo:
+        return target
+    picks = reference.where(F.col(key).isNotNull()).groupBy(key).agg(*[
+        F.max(F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(c).alias("v")))).alias(c)
+        for c in todo
+    ]).select(key, *[F.col(f"{c}.v").alias(c) for c in todo])
+    base = target.drop(*[c for c in todo if c in target.columns])
+    return base.join(picks, key, "left")

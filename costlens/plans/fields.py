@@ -112,6 +112,25 @@ def debt_expense_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+DESCRIPTORS = ("rural_urban", "control_type", "beds")
+
+
+def propagate_descriptors(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy rural status, control type and beds by facility into a table that lacks them.
+
+    The target is the report table with the three columns wholly null, which
+    is when copying happens; each value comes from the facility's newest
+    report having it.
+    """
+    from costlens.operators.grouping import propagate_columns
+
+    rep = reports(spark, folder)
+    target = rep.select("report_id", "year", "ccn", *[F.lit(None).cast(rep.schema[c].dataType).alias(c)
+                                                       for c in DESCRIPTORS])
+    filled = propagate_columns(target, rep, list(DESCRIPTORS))
+    return filled.select("report_id", "year", "ccn", *DESCRIPTORS)
+
+
 _NORM = ("CASE WHEN length(regexp_replace(trim({c}), '\\.0$', '')) < 6 "
          "THEN lpad(regexp_replace(trim({c}), '\\.0$', ''), 6, '0') "
          "ELSE regexp_replace(trim({c}), '\\.0$', '') END")
@@ -201,3 +220,12 @@ SELECT report_id, year,
   CASE WHEN coalesce(operating_expense, other_expense) IS NOT NULL
        THEN coalesce(operating_expense, 0) + coalesce(other_expense, 0) END AS total_expenses_skip
 FROM flagged"""
+
+PROPAGATE_DESCRIPTORS_SQL = f"""WITH {REPORT_CTES_SQL},
+    pick AS (SELECT ccn,
+      arg_max(rural_urban, (year, report_id)) FILTER (WHERE rural_urban IS NOT NULL) AS rural_urban,
+      arg_max(control_type, (year, report_id)) FILTER (WHERE control_type IS NOT NULL) AS control_type,
+      arg_max(beds, (year, report_id)) FILTER (WHERE beds IS NOT NULL) AS beds
+      FROM flagged WHERE ccn IS NOT NULL GROUP BY ccn)
+SELECT f.report_id, f.year, f.ccn, p.rural_urban, p.control_type, p.beds
+FROM flagged f LEFT JOIN pick p ON p.ccn = f.ccn"""

@@ -133,13 +133,18 @@ def isolation_clusters(spark: SparkSession, folder: str, link_miles: float = ISO
     )
 
 
-def screen_snapshot(snapshot: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+def screen_snapshot(
+    snapshot: DataFrame, spark: SparkSession, folder: str, coordinates: DataFrame | None = None
+) -> DataFrame:
     """Snapshot facilities with coordinates, nearest-neighbour distance and CAH eligibility (live rule).
 
     Unlocated facilities and those without a counting neighbour get the 9999
     sentinel distance, so unlocated rural non-CAH facilities qualify.
     """
-    snap = with_coordinates(snapshot, spark, folder)
+    if coordinates is None:
+        snap = with_coordinates(snapshot, spark, folder)
+    else:
+        snap = snapshot.join(coordinates.select("ccn", "latitude", "longitude"), "ccn", "left")
     nn = S.nearest(S.located(snap), (S.LIVE_RULE,)).select(
         F.col("id").alias("ccn"), F.col("distance_live").alias("_d")
     )

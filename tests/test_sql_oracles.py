@@ -25,6 +25,7 @@ PAIRS = [
     ("fields", "ordinal_encode", "ORDINAL_ENCODE_SQL"),
     ("fields", "backfill_ebitdar", "BACKFILL_EBITDAR_SQL"),
     ("fields", "debt_expense_totals", "DEBT_EXPENSE_TOTALS_SQL"),
+    ("fields", "propagate_descriptors", "PROPAGATE_DESCRIPTORS_SQL"),
 ]
 
 

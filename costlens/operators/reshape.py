@@ -49,38 +49,37 @@ def pivot_cells(
     fields = tuple(fields)
     alpha_fields = catalog.fields_of("alpha", fields)
     nmrc_fields = catalog.fields_of("nmrc", fields)
-    alpha_idx = {f.name: i for i, f in enumerate(alpha_fields)}
-    nmrc_idx = {f.name: i for i, f in enumerate(nmrc_fields)}
 
-    a = catalog_filter(with_cell_keys(alpha), "alpha", fields).select(
-        *REPORT_KEY,
-        "landed_at",
-        F.lit("alpha").alias("kind"),
-        _field_index(alpha_fields).alias("fidx"),
-        F.col("value").alias("text_value"),
-        F.lit(None).cast("double").alias("num_value"),
-    )
-    n = catalog_filter(with_cell_keys(nmrc), "nmrc", fields).select(
-        *REPORT_KEY,
-        "landed_at",
-        F.lit("nmrc").alias("kind"),
-        _field_index(nmrc_fields).alias("fidx"),
-        F.lit(None).cast("string").alias("text_value"),
-        nan_to_null(F.col("value")).alias("num_value"),
-    )
-    cells = a.unionByName(n)
-    is_alpha = F.col("kind") == "alpha"
-    aggs = []
-    for f in fields:
-        if f.kind == "alpha":
-            cond = is_alpha & (F.col("fidx") == alpha_idx[f.name])
-            aggs.append(F.max(F.when(cond, F.col("text_value"))).alias(f.name))
-        else:
-            cond = ~is_alpha & (F.col("fidx") == nmrc_idx[f.name])
-            aggs.append(F.max(F.when(cond, F.col("num_value"))).alias(f.name))
-    if keep_network_mark and "network" in alpha_idx:
-        cond = is_alpha & (F.col("fidx") == alpha_idx["network"])
-        aggs.append(F.max(F.when(cond, F.lit(1))).alias(NETWORK_MARK))
+    def side(cells: DataFrame, kind: str, kind_fields) -> DataFrame | None:
+        if not kind_fields:
+            return None
+        at = catalog_filter(with_cell_keys(cells), kind, fields)
+        value = F.col("value") if kind == "alpha" else nan_to_null(F.col("value"))
+        aggs = []
+        for f in kind_fields:
+            here = (F.col("worksheet") == f.worksheet) & (F.col("line") == f.line) & (F.col("col") == f.col)
+            aggs.append(F.max(F.when(here, value)).alias(f.name))
+            if kind == "alpha" and keep_network_mark and f.name == "network":
+                aggs.append(F.max(F.when(here, F.lit(1))).alias(NETWORK_MARK))
+        if keep_landed_at and not by_delivery:
+            aggs.append(F.max("landed_at").alias(f"_landed_{kind}"))
+        return at.groupBy(*keys).agg(*aggs)
+
+    # Numbers aggregate in a hash aggregate; text (a small share of the
+    # cells) needs a sort-based one, so the two kinds are aggregated apart and
+    # joined on the report key, which both sides are already partitioned by.
+    a = side(alpha, "alpha", alpha_fields)
+    n = side(nmrc, "nmrc", nmrc_fields)
+    if a is None or n is None:
+        wide = a if n is None else n
+    else:
+        wide = a.join(n, keys, "full")
+    if keep_landed_at and not by_delivery:
+        stamps = [F.col(c) for c in ("_landed_alpha", "_landed_nmrc") if c in wide.columns]
+        wide = wide.withColumn("landed_at", F.greatest(*stamps) if len(stamps) > 1 else stamps[0])
+    out = keys + [f.name for f in fields]
+    if keep_network_mark and "network" in {f.name for f in alpha_fields}:
+        out.append(NETWORK_MARK)
     if keep_landed_at and not by_delivery:
-        aggs.append(F.max("landed_at").alias("landed_at"))
-    return cells.groupBy(*keys).agg(*aggs)
+        out.append("landed_at")
+    return wide.select(*out)

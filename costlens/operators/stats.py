@@ -27,7 +27,7 @@ def exact_median(
     df: DataFrame, keys: list[str], value: str, name: str = "median",
     accuracy: int = BRACKET_ACCURACY,
 ) -> DataFrame:
-    """Exact median of the non-null ``value`` per ``keys`` group.
+    """Exact median of the non-null ``value`` per ``keys`` group (no keys: one row overall).
 
     The middle value, or the mean of the two middle values for an even count;
     groups without a non-null value are absent. Three passes, all map-side
@@ -37,9 +37,11 @@ def exact_median(
     or below the lower middle value and the one at 1/2 + 2/accuracy at or above
     the upper one, so the bracket always contains both.
     """
-    keys = list(keys)
+    whole = not keys
+    keys = list(keys) or ["_whole"]
     v = F.col(value).cast("double")
-    vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    src = df.withColumn("_whole", F.lit(0)) if whole else df
+    vals = src.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     eps = 2.0 / accuracy
     lo_p, hi_p = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
     small = F.col("_n") <= F.lit(4 * accuracy)
@@ -54,7 +56,8 @@ def exact_median(
         F.when(small, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
         F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
     )
-    j = vals.join(bounds, keys)
+    # One bounds row per group; a single group is broadcast so the values never shuffle.
+    j = vals.join(F.broadcast(bounds) if whole else bounds, keys)
     below = j.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
     inside = (
         j.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
@@ -70,7 +73,8 @@ def exact_median(
         F.min(F.when(F.col("_upto") >= k1, F.struct("_upto", "_v"))).alias("_m1"),
         F.min(F.when(F.col("_upto") >= k2, F.struct("_upto", "_v"))).alias("_m2"),
     )
-    return picked.select(*keys, ((F.col("_m1._v") + F.col("_m2._v")) / 2).alias(name))
+    out = picked.select(*keys, ((F.col("_m1._v") + F.col("_m2._v")) / 2).alias(name))
+    return out.drop("_whole") if whole else out
 
 
 def running_totals(

@@ -95,8 +95,9 @@ def cell_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.min("value").alias("value_min"),
         F.max("value").alias("value_max"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
-        exact_median(F.col("value")).alias("value_median"),
-    )
+    ).withColumn("_one", F.lit(1))
+    median = exact_median(cells, [], "value", "value_median").withColumn("_one", F.lit(1))
+    counts = counts.join(median, "_one", "left")
     return counts.select(
         "rows", "years", "reports", "worksheets", "form_ids",
         "value_mean", "value_median", "value_min", "value_max", "null_values",

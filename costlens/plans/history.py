@@ -14,9 +14,10 @@ from costlens.plans.reports import PIVOT_COLUMNS, report_ctes_sql, reports
 from costlens.session import output_dir
 from costlens.sources import store
 from costlens.sources.cells import (
-    deliveries,
-    keep_deliveries,
-    latest_deliveries,
+    catalog_filter,
+    delivered_files,
+    keep_files,
+    latest_files,
     read_cell_table,
 )
 
@@ -57,36 +58,49 @@ def dedupe_reports(spark: SparkSession, folder: str) -> DataFrame:
     return picked.select(*PIVOT_COLUMNS)
 
 
-def newest_landed(alpha: DataFrame, nmrc: DataFrame):
-    """The landed_at of the newest delivery of either kind (one scalar)."""
-    both = deliveries(alpha).select("landed_at").unionByName(deliveries(nmrc).select("landed_at"))
-    return both.agg(F.max("landed_at")).first()[0]
-
-
 def batch_and_history(spark: SparkSession, folder: str, history_before_batch: bool):
-    """Cells of the newest-landed delivery pair, and of every year's current delivery.
+    """Cells of the newest-landed delivery pair, of every year's current delivery, and the batch year.
 
-    With ``history_before_batch`` the history of each year is its latest
-    delivery that landed before the batch; otherwise its latest delivery.
+    The delivered files of both kinds are listed once (one row per file).
+    The batch is every file with the greatest landed_at; its year is the
+    batch year. With ``history_before_batch`` each year's history is its
+    latest delivery that landed before the batch, otherwise its latest one.
     """
     alpha, nmrc = _cells(spark, folder)
-    newest = newest_landed(alpha, nmrc)
-
-    def batch(df):
-        return keep_deliveries(
-            df, deliveries(df).where(F.col("landed_at") == F.lit(newest)).where(F.col("year").isNotNull())
-        )
-
-    def hist(df):
-        src = df.where(F.col("landed_at") < F.lit(newest)) if history_before_batch else df
-        return keep_deliveries(df, latest_deliveries(src))
+    files = {"alpha": delivered_files(alpha), "nmrc": delivered_files(nmrc)}
+    dated = [r for k in files for r in files[k] if r["year"] is not None]
+    if not dated:
+        empty = (keep_files(alpha, []), keep_files(nmrc, []))
+        return empty, empty, None
+    newest = max(r["landed_at"] for r in dated)
+    year = max(r["year"] for r in dated if r["landed_at"] == newest)
+
+    def batch(kind):
+        return [r for r in files[kind] if r["year"] is not None and r["landed_at"] == newest]
+
+    def hist(kind):
+        pool = [r for r in files[kind] if not history_before_batch or r["landed_at"] < newest]
+        return latest_files(pool)
+
+    return (
+        (keep_files(alpha, batch("alpha")), keep_files(nmrc, batch("nmrc"))),
+        (keep_files(alpha, hist("alpha")), keep_files(nmrc, hist("nmrc"))),
+        year,
+    )
 
-    return (batch(alpha), batch(nmrc)), (hist(alpha), hist(nmrc))
 
+def newest_report_year(alpha: DataFrame, nmrc: DataFrame, exclude: int | None = None) -> int | None:
+    """Greatest year having a report, from cells at catalog coordinates (no pivot needed).
 
-def _batch_year(batch_reports: DataFrame) -> int | None:
-    row = batch_reports.agg(F.max("year")).first()
-    return row[0]
+    A (report, year) has a report row exactly when it has a catalog cell, so
+    this is a filtered scan plus a global maximum.
+    """
+    years = catalog_filter(alpha, "alpha").select("year").unionByName(
+        catalog_filter(nmrc, "nmrc").select("year")
+    )
+    if exclude is not None:
+        years = years.where(F.col("year") != F.lit(exclude))
+    return years.agg(F.max("year")).first()[0]
 
 
 def replace_year(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -97,7 +111,7 @@ def replace_year(spark: SparkSession, folder: str, out_root: str | None = None)
     the same partition again, so the result does not change.
     """
     root = out_root or output_dir(spark)
-    (ba, bn), (ha, hn) = batch_and_history(spark, folder, history_before_batch=True)
+    (ba, bn), (ha, hn), _ = batch_and_history(spark, folder, history_before_batch=True)
     cols = ["report_id", "year", "ccn", "long_term_liabilities", "source_landed_at"]
 
     def shape(a, n):
@@ -117,9 +131,8 @@ def replace_year(spark: SparkSession, folder: str, out_root: str | None = None)
 
 def clean_year_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare the newest delivery: keep its year's rows that name a facility id or a name."""
-    (ba, bn), _ = batch_and_history(spark, folder, history_before_batch=True)
+    (ba, bn), _, year = batch_and_history(spark, folder, history_before_batch=True)
     batch = derive_reports(pivot_cells(ba, bn, keep_network_mark=True))
-    year = _batch_year(batch)
     filled = batch.withColumn("year", F.coalesce(F.col("year"), F.lit(year)))
     kept = filled.where(F.col("year") == F.lit(year)).where(
         F.col("ccn").isNotNull() | F.col("hospital_name").isNotNull()
@@ -127,41 +140,41 @@ def clean_year_batch(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("report_id", "year", "ccn", "hospital_name")
 
 
-def snapshot_from(history: DataFrame, batch: DataFrame, year: int | None) -> DataFrame:
+def snapshot_from(
+    history: DataFrame, batch: DataFrame, year: int | None, newest_history_year: int | None
+) -> DataFrame:
     """One row per facility: the batch plus last year when history reaches it.
 
     When the newest history year is the year before the batch, both are
     combined and the newest report per facility wins; otherwise the batch
     alone is used and the smallest report id per facility wins.
     """
-    newest_hist = history.agg(F.max("year")).first()[0]
-    if year is not None and newest_hist == year - 1:
+    if year is not None and newest_history_year == year - 1:
         pool = history.where(F.col("year") == year - 1).unionByName(batch)
         return top_per_key(pool, "ccn", ["year", "report_id"])
     return top_per_key(batch, "ccn", ["report_id"], smallest=True)
 
 
 def monthly_parts(spark: SparkSession, folder: str):
-    """(history without the batch year, batch reports, batch year) for the monthly run.
+    """(history without the batch year, batch reports, batch year, newest history year).
 
     The batch is the newest-landed delivery pair; history holds every other
     year from its latest delivery. Average net income is taken per year and
     hospital name.
     """
-    (ba, bn), (ha, hn) = batch_and_history(spark, folder, history_before_batch=False)
+    (ba, bn), (ha, hn), year = batch_and_history(spark, folder, history_before_batch=False)
     keys = ("year", "hospital_name")
     batch = derive_reports(pivot_cells(ba, bn, keep_network_mark=True), income_avg_keys=keys)
-    year = _batch_year(batch)
     history = derive_reports(pivot_cells(ha, hn, keep_network_mark=True), income_avg_keys=keys)
     if year is not None:
         history = history.where(F.col("year") != F.lit(year))
-    return history, batch, year
+    return history, batch, year, newest_report_year(ha, hn, exclude=year)
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One report row per facility for this month (not written)."""
-    history, batch, year = monthly_parts(spark, folder)
-    return snapshot_from(history, batch, year).select(*REPORT_COLUMNS)
+    history, batch, year, newest = monthly_parts(spark, folder)
+    return snapshot_from(history, batch, year, newest).select(*REPORT_COLUMNS)
 
 
 def monthly_snapshot(
@@ -177,7 +190,7 @@ def monthly_snapshot(
     """
     root = out_root or output_dir(spark)
     run_date = run_date or _dt.date.today()
-    history, batch, year = monthly_parts(spark, folder)
+    history, batch, year, newest = monthly_parts(spark, folder)
     table = f"monthly_history_{store.new_version()}"
     store.write_table(history, root, table, partition_by=["year"])
     if year is not None:
@@ -189,7 +202,7 @@ def monthly_snapshot(
         snap = written.limit(0)
     else:
         snap = snapshot_from(
-            written.where(F.col("year") != F.lit(year)), written.where(F.col("year") == F.lit(year)), year
+            written.where(F.col("year") != F.lit(year)), written.where(F.col("year") == F.lit(year)), year, newest
         )
     path = store.write_table(snap.select(*REPORT_COLUMNS), root, "snapshot")
     return spark.read.parquet(path)

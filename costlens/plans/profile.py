@@ -34,9 +34,9 @@ def earnings_summary(spark: SparkSession, folder: str) -> DataFrame:
     metrics = spark.createDataFrame([("ebitda",), ("ebitdar",)], "metric string")
     stats = vals.groupBy("metric").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
-        exact_median(F.col("value")).alias("median"), F.stddev_samp("value").alias("stddev"),
+        F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"), F.max("value").alias("max"), F.sum("value").alias("sum"),
-    )
+    ).join(exact_median(vals, ["metric"], "value"), "metric", "left")
     out = metrics.join(stats, "metric", "left")
     return out.select(
         "metric", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
@@ -47,10 +47,11 @@ def earnings_summary(spark: SparkSession, folder: str) -> DataFrame:
 def earnings_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, median, sum and count of EBITDA per report year."""
     rep = with_ebitda(reports(spark, folder, keep_parts=True)).where(F.col("ebitda").isNotNull())
-    return rep.groupBy("year").agg(
-        F.count("ebitda").alias("count"), F.avg("ebitda").alias("mean"),
-        exact_median(F.col("ebitda")).alias("median"), F.sum("ebitda").alias("sum"),
-    ).select("year", "count", "mean", "median", "sum")
+    stats = rep.groupBy("year").agg(
+        F.count("ebitda").alias("count"), F.avg("ebitda").alias("mean"), F.sum("ebitda").alias("sum"),
+    )
+    med = exact_median(rep, ["year"], "ebitda")
+    return stats.join(med, "year", "left").select("year", "count", "mean", "median", "sum")
 
 
 def metric_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +59,8 @@ def metric_profile(spark: SparkSession, folder: str) -> DataFrame:
     vals = _long(reports(spark, folder), PROFILED_MEASURES).where(F.col("value").isNotNull())
     names = spark.createDataFrame([(m,) for m in PROFILED_MEASURES], "metric string")
     stats = vals.groupBy("metric").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        exact_median(F.col("value")).alias("median"), F.sum("value").alias("sum"),
-    )
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.sum("value").alias("sum"),
+    ).join(exact_median(vals, ["metric"], "value"), "metric", "left")
     return names.join(stats, "metric", "left").select(
         "metric", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         "mean", "median", "sum",

@@ -64,7 +64,13 @@ def nan_to_null(c: Column) -> Column:
 
 
 def with_cell_keys(cells: DataFrame) -> DataFrame:
-    """Add the year and pad the column code of raw cells."""
+    """Add the year and pad the column code of raw cells.
+
+    Cells that already carry ``year`` (see :func:`keep_deliveries`) are
+    returned as they are.
+    """
+    if "year" in cells.columns:
+        return cells
     return cells.withColumn("year", year_from_file(F.col("file_name"))).withColumn(
         "col", pad_left(F.col("col"), 5)
     )
@@ -101,14 +107,12 @@ def typed_cells(alpha: DataFrame, nmrc: DataFrame) -> DataFrame:
 def deliveries(cells: DataFrame) -> DataFrame:
     """One row per delivered file: (year, file_name, landed_at, rows).
 
-    A partial aggregate: every task combines its rows first, so the shuffle
-    carries one row per file and task whatever the table size.
+    Rows are grouped by (file_name, landed_at) first, a partial aggregate on
+    two dictionary-encoded columns, and the year is read from the name once
+    per file rather than once per cell.
     """
-    return (
-        cells.select(year_from_file(F.col("file_name")).alias("year"), "file_name", "landed_at")
-        .groupBy("year", "file_name", "landed_at")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    per_file = cells.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
+    return per_file.select(year_from_file(F.col("file_name")).alias("year"), "file_name", "landed_at", "rows")
 
 
 def latest_deliveries(cells: DataFrame) -> DataFrame:
@@ -121,30 +125,56 @@ def latest_deliveries(cells: DataFrame) -> DataFrame:
     )
 
 
-def keep_deliveries(cells: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Keep the cells whose (year, landed_at) is in ``chosen``.
+def _ntz(value) -> Column:
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
 
-    ``chosen`` holds one row per delivered file, so it is small; when it stays
-    under ``MAX_FILTER_DELIVERIES`` rows it becomes a literal filter whose
-    ``landed_at IN (...)`` part reaches the Parquet scan. Otherwise a
-    left-semi join does the same work.
+def keep_files(cells: DataFrame, files: list) -> DataFrame:
+    """Keep the cells of the given delivered files, with ``year`` and a padded ``col``.
+
+    ``files`` holds (file_name, landed_at, year) rows, one per delivered file,
+    so it is small. Their landing times become an ``IN`` filter that reaches
+    the Parquet scan, so superseded deliveries are skipped by row-group
+    statistics, and the year comes from a broadcast join on (file_name,
+    landed_at) instead of parsing every cell's file name. Past
+    ``MAX_FILTER_DELIVERIES`` files the join is a shuffle join instead.
     """
-    keyed = with_cell_keys(cells)
-    picked = chosen.select("year", "landed_at").limit(MAX_FILTER_DELIVERIES + 1).collect()
-    if len(picked) <= MAX_FILTER_DELIVERIES:
-        if not picked:
-            return keyed.where(F.lit(False))
-        times = sorted({r["landed_at"] for r in picked})
-        pairs = F.lit(False)
-        for r in picked:
-            pairs = pairs | ((F.col("year") == r["year"]) & (F.col("landed_at") == r["landed_at"]))
-        return keyed.where(F.col("landed_at").isin(times)).where(pairs)
-    return keyed.join(chosen.select("year", "landed_at"), ["year", "landed_at"], "left_semi")
+    spark = cells.sparkSession
+    schema = "file_name string, landed_at timestamp_ntz, year int"
+    small = spark.createDataFrame([(r["file_name"], r["landed_at"], r["year"]) for r in files], schema)
+    if len(files) > MAX_FILTER_DELIVERIES:
+        keyed = cells.join(small, ["file_name", "landed_at"])
+    else:
+        times = sorted({r["landed_at"] for r in files if r["landed_at"] is not None})
+        scan = cells.where(F.col("landed_at").isin([_ntz(t) for t in times]) if times else F.lit(False))
+        keyed = scan.join(F.broadcast(small), ["file_name", "landed_at"])
+    return keyed.withColumn("col", pad_left(F.col("col"), 5))
+
+
+def delivered_files(cells: DataFrame) -> list:
+    """Every delivered file (year, file_name, landed_at, rows), collected: one row per file."""
+    return deliveries(cells).collect()
+
+
+def keep_deliveries(cells: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Keep the cells whose (year, landed_at) is in ``chosen`` (see :func:`keep_files`)."""
+    wanted = {(r["year"], r["landed_at"]) for r in chosen.select("year", "landed_at").collect()}
+    files = [r for r in delivered_files(cells) if (r["year"], r["landed_at"]) in wanted]
+    return keep_files(cells, files)
+
+
+def latest_files(files: list) -> list:
+    """The files of each year's latest-landed delivery."""
+    newest: dict = {}
+    for r in files:
+        if r["year"] is not None and (r["year"] not in newest or r["landed_at"] > newest[r["year"]]):
+            newest[r["year"]] = r["landed_at"]
+    return [r for r in files if r["year"] is not None and newest[r["year"]] == r["landed_at"]]
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
     """Cells of each year's latest-landed delivery (one kind at a time)."""
-    return keep_deliveries(cells, latest_deliveries(cells))
+    return keep_files(cells, latest_files(delivered_files(cells)))
 
 
 def catalog_filter(cells: DataFrame, kind: str, fields=catalog.FIELDS) -> DataFrame:
@@ -159,4 +189,9 @@ def catalog_filter(cells: DataFrame, kind: str, fields=catalog.FIELDS) -> DataFr
         coords = coords | (
             (F.col("worksheet") == f.worksheet) & (F.col("line") == f.line) & (F.col("col") == f.col)
         )
-    return cells.where(F.col("worksheet").isin(catalog.worksheets(kind, fields))).where(coords)
+    lines = sorted({f.line for f in chosen})
+    return (
+        cells.where(F.col("worksheet").isin(catalog.worksheets(kind, fields)))
+        .where(F.col("line").isin(lines))
+        .where(coords)
+    )

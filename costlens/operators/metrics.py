@@ -32,11 +32,16 @@ def roc_points(rows: DataFrame, score: str = "score", label: str = "label") -> D
     )
 
 
+def _with_totals(pts: DataFrame) -> DataFrame:
+    """Attach the class totals P and N (one small aggregate, read as literals)."""
+    t = pts.agg(F.sum("pos"), F.sum("neg")).first()
+    return pts.withColumns({"P": F.lit(int(t[0] or 0)).cast("long"), "N": F.lit(int(t[1] or 0)).cast("long")})
+
+
 def roc_curve(rows: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """threshold, fpr, tpr for every distinct score; rates are null when a class is absent."""
     pts = roc_points(rows, score, label)
-    totals = pts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    j = pts.crossJoin(F.broadcast(totals))
+    j = _with_totals(pts)
     return j.select(
         F.col("score").alias("threshold"),
         F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
@@ -51,8 +56,7 @@ def classifier_metrics(rows: DataFrame, score: str = "score", label: str = "labe
     """
     pts = roc_points(rows, score, label)
     # Negatives scored strictly below this score = N - fp (fp counts >= score).
-    totals = pts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    j = pts.crossJoin(F.broadcast(totals))
+    j = _with_totals(pts)
     below = F.col("N") - F.col("fp")
     auc_part = F.col("pos") * (below + 0.5 * F.col("neg"))
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))

@@ -107,15 +107,17 @@ def pairs_within(points: DataFrame, max_miles: float, radius: float = EARTH_RADI
 def nearest(
     points: DataFrame,
     rules: tuple[NeighborRule, ...] = (LIVE_RULE,),
-    start_miles: float = 4.0,
-    growth: float = 4.0,
+    start_miles: float = 36.0,
+    growth: float = 8.0,
 ) -> DataFrame:
     """Per located point and rule: nearest counting neighbour and its distance.
 
     Output columns: ``id`` and, per rule, ``nearest_<name>`` and
     ``distance_<name>`` (null when no other point counts). Ties go to the
     smallest id. A point is settled for a rule once its best candidate is
-    provably nearer than anything outside the searched radius.
+    provably nearer than anything outside the searched radius. The first
+    radius sits just above the 35-mile isolation test, so facilities with a
+    close neighbour settle in one round and only isolated ones search wider.
     """
     spark = points.sparkSession
     work_dir(spark)

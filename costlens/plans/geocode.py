@@ -182,23 +182,19 @@ def geocode_worklist(
     return spark.read.parquet(path)
 
 
-def calls_used(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
-    """One row: the run month ('yyyyMM') and the distinct calls logged in it.
+def calls_used(spark: SparkSession, folder: str, month: str | None = None) -> tuple[str | None, int]:
+    """The run month ('yyyyMM') and the distinct calls logged in it.
 
     The month defaults to that of the latest logged call. Repeated log rows
-    share a call id and count once.
+    share a call id and count once. Two one-row aggregates.
     """
     calls = _read(spark, folder, "geocode_calls").select(
         "call_id", F.date_format("called_at", "yyyyMM").alias("month")
     )
     if month is None:
-        run = calls.agg(F.max("month").alias("run_month"))
-    else:
-        run = spark.range(1).select(F.lit(month).alias("run_month"))
-    used = calls.join(F.broadcast(run), calls["month"] == run["run_month"]).agg(
-        F.count_distinct("call_id").alias("used")
-    )
-    return run.crossJoin(used)
+        month = calls.agg(F.max("month")).first()[0]
+    used = calls.where(F.col("month") == F.lit(month)).agg(F.count_distinct("call_id")).first()[0]
+    return month, int(used or 0)
 
 
 def geocode_budget(
@@ -215,8 +211,8 @@ def geocode_budget(
     ``max_calls``. A dry run selects the same rows; neither variant calls the
     provider here (see :func:`geocode_lookup`).
     """
-    used = calls_used(spark, folder, month).first()["used"] or 0
-    remaining = max(0, budget - int(used))
+    _, used = calls_used(spark, folder, month)
+    remaining = max(0, budget - used)
     if max_calls is not None:
         remaining = min(remaining, max_calls)
     work = worklist(spark, folder).select("ccn", "full_address")
@@ -255,10 +251,10 @@ def geocode_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(is_work & (F.col("called") == 1)).alias("called"),
         F.count_if(is_work & (F.col("called") == 1) & F.col("succeeded")).alias("succeeded"),
     )
-    cache_rows = _candidates(spark, folder).agg(F.count_distinct("ccn").alias("cache_rows"))
-    return counts.crossJoin(cache_rows).select(
+    cache_rows = _candidates(spark, folder).agg(F.count_distinct("ccn")).first()[0]
+    return counts.select(
         "facilities", "skipped_empty", "cache_hits", "candidates", "called", "succeeded",
-        (F.col("called") - F.col("succeeded")).alias("failed"), "cache_rows",
+        (F.col("called") - F.col("succeeded")).alias("failed"), F.lit(cache_rows).cast("long").alias("cache_rows"),
     )
 
 

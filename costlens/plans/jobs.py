@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from costlens.operators import trends as T
 from costlens.plans.history import current_snapshot
-from costlens.plans.reports import financial_screen_latest, reports
+from pyspark import StorageLevel
+
+from costlens.functions import finance
+from costlens.plans.reports import latest_reports, reports
+from costlens.session import output_dir
+from costlens.sources import store
 from costlens.plans.spatial import _SNAP_POINTS, cah_screening_run, screen_snapshot
 from costlens.plans.reports import report_ctes_sql
 
@@ -38,29 +43,40 @@ def merge_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def prospect_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """One prospecting row per facility: latest screens, trend signals and rural eligibility."""
-    rep = reports(spark, folder)
-    latest = financial_screen_latest(spark, folder).select(
-        "ccn", "report_id", "year", "hospital_name", "flags_passed"
-    )
-    built = T.just_built(rep)
-    ready = T.ready_to_build(rep).select("ccn", "ready_to_build")
-    turned = T.newly_positive(rep)
-    elig = screen_snapshot(current_snapshot(spark, folder), spark, folder).select("ccn", "eligible_for_cah")
-    out = (
-        latest.join(built, "ccn", "left")
-        .join(ready, "ccn", "left")
-        .join(turned, "hospital_name", "left")
-        .join(elig, "ccn", "left")
-    )
-    return out.select(
-        "ccn", "report_id", "year", "flags_passed",
-        F.coalesce("just_built", F.lit(0)).cast("int").alias("just_built"),
-        F.coalesce("ready_to_build", F.lit(0)).cast("int").alias("ready_to_build"),
-        F.coalesce("newly_positive", F.lit(0)).cast("int").alias("newly_positive"),
-        F.col("eligible_for_cah").cast("int").alias("eligible_for_cah"),
-    )
+def prospect_signals(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """One prospecting row per facility: latest screens, trend signals and rural eligibility.
+
+    The report table feeds four signals, so it is built once and kept
+    (memory, spilling to disk) while they run; the combined result is
+    written, the kept table released, and the written result returned.
+    """
+    root = out_root or output_dir(spark)
+    rep = reports(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cols = ["ccn", "report_id", "year", "hospital_name", *finance.FLAGS]
+        latest = latest_reports(rep.select(*cols)).select(
+            "ccn", "report_id", "year", "hospital_name", finance.flags_passed().alias("flags_passed")
+        )
+        built = T.just_built(rep)
+        ready = T.ready_to_build(rep).select("ccn", "ready_to_build")
+        turned = T.newly_positive(rep)
+        elig = screen_snapshot(current_snapshot(spark, folder), spark, folder).select("ccn", "eligible_for_cah")
+        out = (
+            latest.join(built, "ccn", "left")
+            .join(ready, "ccn", "left")
+            .join(turned, "hospital_name", "left")
+            .join(elig, "ccn", "left")
+        ).select(
+            "ccn", "report_id", "year", "flags_passed",
+            F.coalesce("just_built", F.lit(0)).cast("int").alias("just_built"),
+            F.coalesce("ready_to_build", F.lit(0)).cast("int").alias("ready_to_build"),
+            F.coalesce("newly_positive", F.lit(0)).cast("int").alias("newly_positive"),
+            F.col("eligible_for_cah").cast("int").alias("eligible_for_cah"),
+        )
+        path = store.write_table(out, root, "prospect_signals")
+    finally:
+        rep.unpersist()
+    return spark.read.parquet(path)
 
 
 RUN_SUMMARY_SQL = f"""WITH {report_ctes_sql()}, {_SNAP_POINTS}

@@ -31,6 +31,9 @@ from costlens.sources import store
 # Live random forest: 300 trees, grown until pure (Spark's depth cap is 30),
 # minimum split of 4 rows (at least 2 per child), seed 42.
 FOREST = dict(numTrees=300, maxDepth=30, minInstancesPerNode=2, featureSubsetStrategy="sqrt", seed=42)
+# Training settings that change speed, not the model: cache each row's node
+# id between levels and let one pass over the data split more nodes at once.
+TREE_TRAINING = dict(cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
 # Archived boosted trees: 300 rounds, rate 0.05, depth 6, 0.8 row and column sampling.
 BOOSTED = dict(maxIter=300, stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
 # Oldest in-sample model: 200 rounds of depth 5.
@@ -208,7 +211,7 @@ def capital_project_model(spark: SparkSession, folder: str):
     _, snap, train, cats, nums = _prepared(spark, folder)
     fills = X.fills_as_dict(X.fit_fills(train, cats, nums))
     train = X.apply_fills(train, fills).withColumn("label", F.col("built_10m").cast("double"))
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", **FOREST)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", **FOREST, **TREE_TRAINING)
     model = _fit(train.select("label", *cats, *nums), feature_pipeline(cats, nums) + [forest])
     return model, fills, cats, nums, snap
 
@@ -240,7 +243,7 @@ def _archived_training(spark: SparkSession, folder: str):
     train = X.apply_fills(train, fills, archived).withColumn(
         "weight", F.when(F.col("label") == 1, F.lit(weight)).otherwise(F.lit(1.0))
     )
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", **BOOSTED)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", **BOOSTED, **TREE_TRAINING)
     model = _fit(train.select("label", "weight", *cats, *nums), feature_pipeline(cats, nums) + [gbt])
     prep = (fills, archived, cats, nums)
     return split, choice, model, prep, sides
@@ -301,7 +304,7 @@ def heuristic_target_model(spark: SparkSession, folder: str) -> DataFrame:
                            F.lit(float(stats["mean"] or 0.0)).alias("build_odds"))
     nums = X.numeric_candidates(_report_features(rep), exclude=("report_id", "year"))
     filled = rows.fillna(0, subset=nums).withColumn("label", F.col("target").cast("double"))
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", **HEURISTIC)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", **HEURISTIC, **TREE_TRAINING)
     model = _fit(filled.select("label", *nums), [VectorAssembler(inputCols=nums, outputCol="features"), gbt])
     scored = model.transform(filled)
     return scored.select("report_id", "year", "ccn", "target", class_one().alias("build_odds"))

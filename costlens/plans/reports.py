@@ -12,7 +12,7 @@ from costlens.operators.reports import REPORT_COLUMNS, derive_reports
 from costlens.operators.reshape import NETWORK_MARK, pivot_cells
 from costlens.session import output_dir
 from costlens.sources import store
-from costlens.sources.cells import current_cells, read_cell_table, year_from_file
+from costlens.sources.cells import current_cells, delivered_files, read_cell_table
 
 PIVOT_COLUMNS = ("report_id", "year") + tuple(f.name for f in catalog.FIELDS)
 FIRST_YEAR = 2015
@@ -36,17 +36,14 @@ def reports(spark: SparkSession, folder: str, keep_parts: bool = False) -> DataF
 
 
 def missing_years(spark: SparkSession, folder: str, first_year: int = FIRST_YEAR) -> list[int]:
-    """Years from ``first_year`` to the newest delivered that lack a file of either kind."""
-    found = {}
-    for kind in ("alpha", "nmrc"):
-        rows = (
-            read_cell_table(spark, folder, kind)
-            .select(year_from_file(F.col("file_name")).alias("year"))
-            .where(F.col("year").isNotNull())
-            .distinct()
-            .collect()
-        )
-        found[kind] = {r["year"] for r in rows}
+    """Years from ``first_year`` to the newest delivered that lack a file of either kind.
+
+    Read from the per-file delivery listing (one row per file), not the cells.
+    """
+    found = {
+        kind: {r["year"] for r in delivered_files(read_cell_table(spark, folder, kind)) if r["year"] is not None}
+        for kind in ("alpha", "nmrc")
+    }
     every = found["alpha"] | found["nmrc"]
     if not every:
         return []

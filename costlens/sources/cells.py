@@ -151,9 +151,20 @@ def keep_files(cells: DataFrame, files: list) -> DataFrame:
     return keyed.withColumn("col", pad_left(F.col("col"), 5))
 
 
+_FILES_SEEN: dict = {}
+
+
 def delivered_files(cells: DataFrame) -> list:
-    """Every delivered file (year, file_name, landed_at, rows), collected: one row per file."""
-    return deliveries(cells).collect()
+    """Every delivered file (year, file_name, landed_at, rows), collected: one row per file.
+
+    The listing is remembered per plan and set of input files, so the
+    several report builds of one job scan the delivery columns once; a newly
+    landed file changes the set and forces a fresh listing.
+    """
+    key = (cells.semanticHash(), tuple(sorted(cells.inputFiles())))
+    if key not in _FILES_SEEN:
+        _FILES_SEEN[key] = deliveries(cells).collect()
+    return _FILES_SEEN[key]
 
 
 def keep_deliveries(cells: DataFrame, chosen: DataFrame) -> DataFrame:

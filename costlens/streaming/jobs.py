@@ -2,8 +2,10 @@
 
 Each job reads its table(s) as a file stream, keeps its progress in a
 checkpoint under the shared work folder, and writes through ``foreachBatch``
-into folders keyed by the micro-batch id, overwritten on replay, so a batch
-retried after a failure replaces its own output instead of adding to it.
+into write-once folders keyed by the micro-batch id and a run version
+(``batch=<id>/run=<version>``). A batch replayed after a failure writes a
+newer run, and readers take the newest run of every batch, so a replay
+supersedes its earlier output instead of adding to it; nothing is deleted.
 Running a job again with no new files processes nothing and leaves the result
 unchanged; the result is read from what the batches wrote.
 
@@ -80,9 +82,13 @@ def stream_home(spark: SparkSession, job: str, *sources: str) -> str:
     return f"{work_dir(spark)}/streams/{job}-{key}"
 
 
-def _batch_writer(home: str, table: str, mode: str = "overwrite"):
+def _batch_path(home: str, table: str, batch_id: int) -> str:
+    return f"{home}/{table}/batch={batch_id}/run={store.new_version()}"
+
+
+def _batch_writer(home: str, table: str):
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode(mode).parquet(f"{home}/{table}/batch={batch_id}")
+        df.write.mode("errorifexists").parquet(_batch_path(home, table, batch_id))
     return write
 
 
@@ -93,10 +99,15 @@ def run_available(stream_writer, checkpoint: str) -> None:
 
 
 def _read_batches(spark: SparkSession, home: str, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of every batch of ``table``, each batch from its newest written run."""
     path = f"{home}/{table}"
+    fields = [f for f in schema.fields if f.name not in ("batch", "run")]
     if not _is_dir(spark, path):
-        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
-    return spark.read.schema(schema).parquet(path)
+        empty = T.StructType(fields + [T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())])
+        return spark.createDataFrame([], empty)
+    rows = spark.read.schema(T.StructType(fields)).parquet(path)
+    newest = rows.groupBy("batch").agg(F.max("run").alias("run"))
+    return rows.join(newest, ["batch", "run"])
 
 
 # ---------------------------------------------------------------------------
@@ -123,7 +134,6 @@ def monthly_usage_stream(spark: SparkSession, folder: str, home: str | None = No
     run_available(writer, f"{home}/checkpoint")
     out = _read_batches(spark, home, "usage", T.StructType([
         T.StructField("month", T.StringType()), T.StructField("calls", T.LongType()),
-        T.StructField("batch", T.LongType()),
     ]))
     newest = out.agg(F.max("batch").alias("batch"))
     return out.join(newest, "batch").select("month", F.col("calls").cast("long"))
@@ -168,7 +178,7 @@ def reply_cache_stream(spark: SparkSession, folder: str, home: str | None = None
         merged = batch
         if previous is not None:
             merged = previous.join(batch.select("ccn"), "ccn", "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{home}/cache/batch={batch_id}")
+        merged.write.mode("errorifexists").parquet(_batch_path(home, "cache", batch_id))
 
     writer = latest.writeStream.outputMode("update").foreachBatch(upsert)
     run_available(writer, f"{home}/checkpoint")
@@ -179,23 +189,27 @@ def reply_cache_stream(spark: SparkSession, folder: str, home: str | None = None
 
 
 def _latest_version(spark: SparkSession, home: str, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest batch folder's rows (optionally the newest strictly before ``before``)."""
+    """The newest completed run of the newest batch (optionally the newest batch before ``before``)."""
     path = f"{home}/{table}"
     if not _is_dir(spark, path):
         return None
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids_ = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            b = int(name.split("=", 1)[1])
-            if before is None or b < before:
-                ids_.append(b)
-    if not ids_:
-        return None
-    return spark.read.schema(CACHE_SCHEMA).parquet(f"{path}/batch={max(ids_)}")
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def children(folder: str, prefix: str) -> list[str]:
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+    batches = sorted(int(b) for b in children(path, "batch=") if before is None or int(b) < before)
+    for b in reversed(batches):
+        runs = sorted(
+            r for r in children(f"{path}/batch={b}", "run=")
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/batch={b}/run={r}/_SUCCESS"))
+        )
+        if runs:
+            return spark.read.schema(CACHE_SCHEMA).parquet(f"{path}/batch={b}/run={runs[-1]}")
+    return None
 
 
 # ---------------------------------------------------------------------------
@@ -226,9 +240,9 @@ def cell_delivery_stream(spark: SparkSession, folder: str, home: str | None = No
             parts = keyed.groupBy("file_name", "landed_at").agg(
                 F.count(F.lit(1)).alias("rows"), F.count_if(hit).alias("catalog_cells")
             )
-            parts.write.mode("overwrite").parquet(f"{home}/{kind}/counts/batch={batch_id}")
+            parts.write.mode("errorifexists").parquet(_batch_path(home, f"{kind}/counts", batch_id))
             reports_ = keyed.select("file_name", "landed_at", "report_id").distinct()
-            reports_.write.mode("overwrite").parquet(f"{home}/{kind}/reports/batch={batch_id}")
+            reports_.write.mode("errorifexists").parquet(_batch_path(home, f"{kind}/reports", batch_id))
 
         writer = cells.writeStream.foreachBatch(per_batch)
         run_available(writer, f"{home}/{kind}/checkpoint")
@@ -298,7 +312,7 @@ def refresh_on_arrival(spark: SparkSession, folder: str, home: str | None = None
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         seen = batch.where(F.col("year").isNotNull()).distinct()
-        seen.write.mode("overwrite").parquet(f"{home}/deliveries/batch={batch_id}")
+        seen.write.mode("errorifexists").parquet(_batch_path(home, "deliveries", batch_id))
         log = spark_.read.schema(DELIVERY_SCHEMA).parquet(f"{home}/deliveries")
         # The log holds one row per delivery and batch: tiny, so collected.
         touched = {r["year"] for r in seen.select("year").distinct().collect()}

@@ -56,6 +56,12 @@ LIVE_RULE = NeighborRule("live")
 ARCHIVED_RULE = NeighborRule("archived", radius=3958.795, rounded=False, inclusive=True)
 CANDIDATE_RULE = NeighborRule("candidates", radius=3958.7613, rounded=False, inclusive=True)
 
+# First search radius of the nearest-neighbour rounds: just above the 35-mile
+# isolation test for up to SPARSE_POINTS points, shrinking with density beyond.
+SPARSE_START_MILES = 36.0
+SPARSE_POINTS = 2000
+MIN_START_MILES = 0.5
+
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
@@ -107,7 +113,7 @@ def pairs_within(points: DataFrame, max_miles: float, radius: float = EARTH_RADI
 def nearest(
     points: DataFrame,
     rules: tuple[NeighborRule, ...] = (LIVE_RULE,),
-    start_miles: float = 36.0,
+    start_miles: float | None = None,
     growth: float = 8.0,
 ) -> DataFrame:
     """Per located point and rule: nearest counting neighbour and its distance.
@@ -115,13 +121,19 @@ def nearest(
     Output columns: ``id`` and, per rule, ``nearest_<name>`` and
     ``distance_<name>`` (null when no other point counts). Ties go to the
     smallest id. A point is settled for a rule once its best candidate is
-    provably nearer than anything outside the searched radius. The first
-    radius sits just above the 35-mile isolation test, so facilities with a
-    close neighbour settle in one round and only isolated ones search wider.
+    provably nearer than anything outside the searched radius.
+
+    The first radius shrinks as points get denser, so a cube never holds
+    much more than a point's neighbourhood: up to ``SPARSE_POINTS`` points it
+    sits just above the 35-mile isolation test (most points settle in one
+    round), and it falls with the square root of the point count beyond.
     """
     spark = points.sparkSession
     work_dir(spark)
     pts = points.cache()
+    if start_miles is None:
+        n = pts.count()
+        start_miles = max(MIN_START_MILES, SPARSE_START_MILES * math.sqrt(SPARSE_POINTS / max(n, SPARSE_POINTS)))
     query = pts
     radius_ref = max(r.radius for r in rules)
     angle = start_miles / radius_ref

@@ -82,3 +82,42 @@ def propagate_columns(
     ]).select(key, *[F.col(f"{c}.v").alias(c) for c in todo])
     base = target.drop(*[c for c in todo if c in target.columns])
     return base.join(picks, key, "left")
+
+
+def next_in_order(
+    df: DataFrame, key: str, order: list[str], value: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same ``key`` in ``order`` (null for the last).
+
+    A skew-safe ``lead``: rows are range-partitioned by (key, order), so a key
+    holding a third of all rows spreads over many tasks instead of one window
+    partition. The next row is looked up inside each range; the last row of a
+    range takes the first row of the next non-empty range when the key
+    continues there (a table of one row per range, broadcast). The ranged rows
+    are checkpointed to the shared folder so both uses see the same ranges.
+    Rows with a null key are dropped.
+    """
+    from pyspark.sql import Window
+
+    from costlens.session import work_dir
+
+    spark = df.sparkSession
+    work_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.where(F.col(key).isNotNull())
+        .repartitionByRange(n, key, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    firsts = ranged.groupBy("_range").agg(F.min(F.struct(key, *order, value)).alias("_first"))
+    following = firsts.select(
+        "_range", F.lead("_first").over(Window.orderBy("_range")).alias("_next_first")
+    )
+    within = Window.partitionBy("_range").orderBy(key, *order)
+    step = ranged.withColumn("_after", F.lead(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))).over(within))
+    step = step.join(F.broadcast(following), "_range", "left")
+    same_in_range = F.col("_after").isNotNull() & (F.col("_after.k") == F.col(key))
+    last_in_range = F.col("_after").isNull() & (F.col(f"_next_first.{key}") == F.col(key))
+    nxt = F.when(same_in_range, F.col("_after.v")).when(last_in_range, F.col(f"_next_first.{value}"))
+    return step.withColumn(name, nxt).drop("_range", "_after", "_next_first")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.operators.grouping import next_in_order
+
 
 def year_axis(rows: DataFrame) -> DataFrame:
     """(year, pos): position of each year present anywhere, from 1.
@@ -106,8 +108,7 @@ def forward_label(
     current value gives 0.
     """
     thresholds = thresholds or {"built_10m": 10_000_000.0, "built_20m": 20_000_000.0}
-    w = Window.partitionBy(entity).orderBy("year", "report_id")
-    nxt = rows.where(F.col(entity).isNotNull()).withColumn("ltl_next", F.lead(value).over(w))
+    nxt = next_in_order(rows, entity, ["year", "report_id"], value, "ltl_next")
     nxt = nxt.where(F.col("ltl_next").isNotNull())
     for name, t in thresholds.items():
         rise = F.col("ltl_next") - F.col(value) >= t

@@ -118,3 +118,56 @@ __all__ = [
     "read_cells", "read_cell_years", "cell_rows_by_year", "cell_profile", "top_worksheets",
     "with_cell_keys",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the same results from plain scans, windows and unions.
+
+def _reference_sql():
+    from costlens.plans.reports import _cell_sql
+
+    year = ("TRY_CAST(NULLIF(regexp_extract(regexp_extract(file_name, '[^/]*$'), "
+            "'(?i)hosp10_([0-9]{4})', 1), '') AS INTEGER)")
+    col5 = "CASE WHEN length(col) < 5 THEN lpad(col, 5, '0') ELSE col END"
+    read_cells = f"""
+SELECT 'alpha' AS kind, report_id, {year} AS year, worksheet, line, {col5} AS col, value AS text_value,
+       CAST(NULL AS DOUBLE) AS num_value, worksheet || ',' || CAST(line AS VARCHAR) || ',' || {col5} AS form_id,
+       file_name, landed_at FROM cost_alpha
+UNION ALL
+SELECT 'nmrc', report_id, {year}, worksheet, line, {col5}, CAST(NULL AS VARCHAR),
+       CASE WHEN isnan(value) THEN NULL ELSE value END, worksheet || ',' || CAST(line AS VARCHAR) || ',' || {col5},
+       file_name, landed_at FROM cost_nmrc"""
+    current = "WITH " + _cell_sql("alpha") + "," + _cell_sql("nmrc")
+    rows_by_year = f"""{current}
+SELECT 'alpha' AS kind, year, count(*) AS rows, count(DISTINCT report_id) AS reports FROM alpha_cur GROUP BY year
+UNION ALL
+SELECT 'nmrc', year, count(*), count(DISTINCT report_id) FROM nmrc_cur GROUP BY year"""
+    profile = f"""{current}
+SELECT count(*) AS rows, count(DISTINCT year) AS years, count(DISTINCT report_id) AS reports,
+  count(DISTINCT worksheet) AS worksheets,
+  count(DISTINCT worksheet || ',' || CAST(line AS VARCHAR) || ',' || col) AS form_ids,
+  avg(value) AS value_mean, median(value) AS value_median, min(value) AS value_min, max(value) AS value_max,
+  count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM nmrc_cur"""
+    top = f"""{current},
+    c AS (SELECT worksheet, count(*) AS cells FROM nmrc_cur GROUP BY worksheet)
+SELECT CAST(row_number() OVER (ORDER BY cells DESC, worksheet) AS INTEGER) AS rank, worksheet, cells
+FROM c ORDER BY cells DESC, worksheet LIMIT 10"""
+    years = f"""WITH d AS (
+  SELECT 'alpha' AS kind, {year} AS year, file_name, landed_at, count(*) AS n FROM cost_alpha GROUP BY ALL
+  UNION ALL
+  SELECT 'nmrc', {year}, file_name, landed_at, count(*) FROM cost_nmrc GROUP BY ALL),
+d2 AS (SELECT * FROM d WHERE year IS NOT NULL),
+spine AS (SELECT k.kind, y.year FROM (VALUES ('alpha'), ('nmrc')) k(kind),
+          (SELECT unnest(range({FIRST_YEAR}, (SELECT max(year) FROM d2) + 1)) AS year) y),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY kind, year
+          ORDER BY landed_at DESC, file_name DESC, n DESC) AS rn FROM d2) WHERE rn = 1),
+cnt AS (SELECT kind, year, count(*) AS deliveries FROM d2 GROUP BY kind, year)
+SELECT s.kind, CAST(s.year AS INTEGER) AS year, coalesce(c.deliveries, 0) AS deliveries,
+  cur.file_name AS current_file, cur.landed_at AS current_landed_at, cur.n AS current_rows,
+  CASE WHEN coalesce(c.deliveries, 0) > 0 THEN 1 ELSE 0 END AS present
+FROM spine s LEFT JOIN cnt c USING (kind, year) LEFT JOIN cur USING (kind, year)"""
+    return read_cells, rows_by_year, profile, top, years
+
+
+READ_CELLS_SQL, CELL_ROWS_BY_YEAR_SQL, CELL_PROFILE_SQL, TOP_WORKSHEETS_SQL, READ_CELL_YEARS_SQL = _reference_sql()

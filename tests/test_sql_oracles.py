@@ -26,6 +26,11 @@ PAIRS = [
     ("fields", "backfill_ebitdar", "BACKFILL_EBITDAR_SQL"),
     ("fields", "debt_expense_totals", "DEBT_EXPENSE_TOTALS_SQL"),
     ("fields", "propagate_descriptors", "PROPAGATE_DESCRIPTORS_SQL"),
+    ("cells", "read_cells", "READ_CELLS_SQL"),
+    ("cells", "read_cell_years", "READ_CELL_YEARS_SQL"),
+    ("cells", "cell_rows_by_year", "CELL_ROWS_BY_YEAR_SQL"),
+    ("cells", "cell_profile", "CELL_PROFILE_SQL"),
+    ("cells", "top_worksheets", "TOP_WORKSHEETS_SQL"),
 ]
 
 

@@ -247,3 +247,38 @@ FROM y ORDER BY year DESC LIMIT 2"""
 CLEAN_YEAR_BATCH_SQL = f"""WITH {report_ctes_sql("batch", "b_")}
 SELECT report_id, year, ccn, hospital_name FROM b_flagged
 WHERE year = (SELECT max(year) FROM b_flagged) AND (ccn IS NOT NULL OR hospital_name IS NOT NULL)"""
+
+
+def _per_delivery_sql() -> str:
+    """CTE ``dwide``: one row per (report_id, year, landed_at) built from that delivery's cells alone."""
+    from costlens import catalog
+
+    year = ("TRY_CAST(NULLIF(regexp_extract(regexp_extract(file_name, '[^/]*$'), "
+            "'(?i)hosp10_([0-9]{4})', 1), '') AS INTEGER)")
+    col5 = "CASE WHEN length(col) < 5 THEN lpad(col, 5, '0') ELSE col END"
+    cells = f"""dcells AS (
+      SELECT 'alpha' AS kind, report_id, {year} AS year, landed_at, worksheet, line, {col5} AS col,
+             value AS tv, CAST(NULL AS DOUBLE) AS nv FROM cost_alpha
+      UNION ALL
+      SELECT 'nmrc', report_id, {year}, landed_at, worksheet, line, {col5}, CAST(NULL AS VARCHAR),
+             CASE WHEN isnan(value) THEN NULL ELSE value END FROM cost_nmrc)"""
+    hits = " OR ".join(
+        f"(kind = '{f.kind}' AND worksheet = '{f.worksheet}' AND line = {f.line} AND col = '{f.col}')"
+        for f in catalog.FIELDS
+    )
+    fields = ", ".join(
+        f"max({'tv' if f.kind == 'alpha' else 'nv'}) FILTER (WHERE kind = '{f.kind}' AND worksheet = '{f.worksheet}' "
+        f"AND line = {f.line} AND col = '{f.col}') AS {f.name}"
+        for f in catalog.FIELDS
+    )
+    return f"""{cells},
+    dwide AS (SELECT report_id, year, landed_at, {fields} FROM dcells
+              WHERE year IS NOT NULL AND ({hits}) GROUP BY report_id, year, landed_at)"""
+
+
+UNION_YEARS_SQL = f"WITH {_per_delivery_sql()}\nSELECT DISTINCT {', '.join(PIVOT_COLUMNS)} FROM dwide"
+
+DEDUPE_REPORTS_SQL = f"""WITH {_per_delivery_sql()}
+SELECT {', '.join(PIVOT_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_id, year ORDER BY landed_at DESC) AS rn FROM dwide)
+WHERE rn = 1"""

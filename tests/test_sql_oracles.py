@@ -31,6 +31,8 @@ PAIRS = [
     ("cells", "cell_rows_by_year", "CELL_ROWS_BY_YEAR_SQL"),
     ("cells", "cell_profile", "CELL_PROFILE_SQL"),
     ("cells", "top_worksheets", "TOP_WORKSHEETS_SQL"),
+    ("history", "union_years", "UNION_YEARS_SQL"),
+    ("history", "dedupe_reports", "DEDUPE_REPORTS_SQL"),
 ]
 
 

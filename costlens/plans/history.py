@@ -282,3 +282,29 @@ DEDUPE_REPORTS_SQL = f"""WITH {_per_delivery_sql()}
 SELECT {', '.join(PIVOT_COLUMNS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY report_id, year ORDER BY landed_at DESC) AS rn FROM dwide)
 WHERE rn = 1"""
+
+
+def _replace_year_sql() -> str:
+    from costlens import catalog
+
+    def hits(kind):
+        return " OR ".join(
+            f"(worksheet = '{f.worksheet}' AND line = {f.line} AND col = '{f.col}')" for f in catalog.fields_of(kind)
+        )
+
+    def landed(p):
+        return f"""{p}landed AS (SELECT report_id, year, max(landed_at) AS source_landed_at FROM (
+          SELECT report_id, year, landed_at FROM {p}alpha_cur WHERE {hits('alpha')}
+          UNION ALL SELECT report_id, year, landed_at FROM {p}nmrc_cur WHERE {hits('nmrc')}) GROUP BY report_id, year)"""
+
+    return f"""WITH {report_ctes_sql("batch", "b_")}, {report_ctes_sql("before", "h_")},
+    {landed("b_")}, {landed("h_")},
+    y AS (SELECT max(year) AS y FROM b_flagged)
+SELECT f.report_id, f.year, f.ccn, f.long_term_liabilities, l.source_landed_at
+FROM h_flagged f JOIN h_landed l USING (report_id, year) WHERE f.year <> (SELECT y FROM y)
+UNION ALL
+SELECT f.report_id, f.year, f.ccn, f.long_term_liabilities, l.source_landed_at
+FROM b_flagged f JOIN b_landed l USING (report_id, year)"""
+
+
+REPLACE_YEAR_SQL = _replace_year_sql()

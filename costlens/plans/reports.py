@@ -114,11 +114,12 @@ def _cell_sql(kind: str, select: str = "current", p: str = "") -> str:
     if select == "batch":
         return keyed + f"""
     {p}{kind}_cur AS (SELECT * FROM {p}{kind}_keyed WHERE year IS NOT NULL AND landed_at = {newest})"""
+    before = f"AND landed_at < {newest}" if select == "before" else ""
     return keyed + f"""
     {p}{kind}_cur AS (
       SELECT * FROM (
         SELECT *, max(landed_at) OVER (PARTITION BY year) AS newest FROM {p}{kind}_keyed
-        WHERE year IS NOT NULL) WHERE landed_at = newest)"""
+        WHERE year IS NOT NULL {before}) WHERE landed_at = newest)"""
 
 
 def _pivot_sql(p: str = "") -> str:

@@ -33,6 +33,7 @@ PAIRS = [
     ("cells", "top_worksheets", "TOP_WORKSHEETS_SQL"),
     ("history", "union_years", "UNION_YEARS_SQL"),
     ("history", "dedupe_reports", "DEDUPE_REPORTS_SQL"),
+    ("history", "replace_year", "REPLACE_YEAR_SQL"),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from costlens.session import output_dir
 from costlens.sources import store
 from costlens.sources.cells import current_cells, delivered_files, read_cell_table
 
+log = logging.getLogger(__name__)
+
 PIVOT_COLUMNS = ("report_id", "year") + tuple(f.name for f in catalog.FIELDS)
 FIRST_YEAR = 2015
 
@@ -63,6 +67,8 @@ def full_refresh(spark: SparkSession, folder: str, out_root: str | None = None)
     """
     root = out_root or output_dir(spark)
     gaps = missing_years(spark, folder)
+    if gaps:
+        log.warning("full_refresh: no file of one or both kinds for years %s", gaps)
     spark.sparkContext.setJobDescription(f"full_refresh: missing years {gaps}")
     path = store.write_table(reports(spark, folder), root, "reports", partition_by=["year"])
     return spark.read.parquet(path).select(*REPORT_COLUMNS)

@@ -10,6 +10,8 @@ models are ``pyspark.ml`` pipelines.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -197,10 +199,19 @@ def class_one(probability: str = "probability") -> F.Column:
     return vector_to_array(F.col(probability))[1]
 
 
+# Tree learners run several jobs per level and round, each with one task per
+# input partition; small training sets are packed into fewer partitions so the
+# per-task overhead does not dominate, large ones keep one per this many rows.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
 def _fit(train: DataFrame, stages: list):
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = Pipeline(stages=stages).fit(cached)
+        rows = cached.count()
+        wanted = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
+        data = cached.coalesce(wanted) if wanted < cached.rdd.getNumPartitions() else cached
+        model = Pipeline(stages=stages).fit(data)
     finally:
         cached.unpersist()
     return model
@@ -286,28 +297,47 @@ def attach_build_odds(spark: SparkSession, folder: str) -> DataFrame:
     return rep.join(scored, "ccn", "left").select("report_id", "year", "ccn", "build_odds")
 
 
-def heuristic_target_model(spark: SparkSession, folder: str) -> DataFrame:
+def heuristic_target_model(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Fit boosted trees to the ready-to-build signal (else just-built) and score in-sample.
 
-    This reproduces a rule from its own inputs; it is not a forecast.
+    This reproduces a rule from its own inputs; it is not a forecast. The
+    report rows with both signals are kept for the run (they feed the class
+    counts, the fit and the scoring); the scores are written and the written
+    table is returned.
     """
+    root = out_root or output_dir(spark)
     rep = reports(spark, folder).where(F.col("ccn").isNotNull())
     ready = T.ready_to_build(rep).select("ccn", F.col("ready_to_build").alias("_ready"))
     built = T.just_built(rep).select("ccn", F.col("just_built").alias("_built"))
-    rows = rep.join(ready, "ccn", "left").join(built, "ccn", "left")
-    ready_classes = rows.agg(F.count_distinct(F.coalesce(F.col("_ready"), F.lit(0)))).first()[0]
-    target_col = "_ready" if ready_classes > 1 else "_built"
-    rows = rows.withColumn("target", F.coalesce(F.col(target_col), F.lit(0)).cast("int"))
-    stats = rows.agg(F.count_distinct("target").alias("k"), F.avg("target").alias("mean")).first()
-    if stats["k"] < 2:
-        return rows.select("report_id", "year", "ccn", "target",
-                           F.lit(float(stats["mean"] or 0.0)).alias("build_odds"))
-    nums = X.numeric_candidates(_report_features(rep), exclude=("report_id", "year"))
-    filled = rows.fillna(0, subset=nums).withColumn("label", F.col("target").cast("double"))
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", **HEURISTIC, **TREE_TRAINING)
-    model = _fit(filled.select("label", *nums), [VectorAssembler(inputCols=nums, outputCol="features"), gbt])
-    scored = model.transform(filled)
-    return scored.select("report_id", "year", "ccn", "target", class_one().alias("build_odds"))
+    rows = rep.join(ready, "ccn", "left").join(built, "ccn", "left").withColumns({
+        "_ready": F.coalesce(F.col("_ready"), F.lit(0)).cast("int"),
+        "_built": F.coalesce(F.col("_built"), F.lit(0)).cast("int"),
+    }).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = rows.agg(
+            F.count_distinct("_ready").alias("k_ready"), F.avg("_ready").alias("m_ready"),
+            F.count_distinct("_built").alias("k_built"), F.avg("_built").alias("m_built"),
+        ).first()
+        target_col, k, mean = (
+            ("_ready", stats["k_ready"], stats["m_ready"]) if stats["k_ready"] > 1
+            else ("_built", stats["k_built"], stats["m_built"])
+        )
+        rows_t = rows.withColumn("target", F.col(target_col))
+        if k < 2:
+            out = rows_t.select("report_id", "year", "ccn", "target",
+                                F.lit(float(mean or 0.0)).alias("build_odds"))
+        else:
+            nums = X.numeric_candidates(_report_features(rep), exclude=("report_id", "year"))
+            filled = rows_t.fillna(0, subset=nums).withColumn("label", F.col("target").cast("double"))
+            gbt = GBTClassifier(labelCol="label", featuresCol="features", **HEURISTIC, **TREE_TRAINING)
+            model = _fit(filled.select("label", *nums),
+                         [VectorAssembler(inputCols=nums, outputCol="features"), gbt])
+            out = model.transform(filled).select("report_id", "year", "ccn", "target",
+                                                 class_one().alias("build_odds"))
+        path = store.write_table(out, root, "heuristic_odds")
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------------------

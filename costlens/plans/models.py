@@ -10,8 +10,6 @@ models are ``pyspark.ml`` pipelines.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -199,19 +197,11 @@ def class_one(probability: str = "probability") -> F.Column:
     return vector_to_array(F.col(probability))[1]
 
 
-# Tree learners run several jobs per level and round, each with one task per
-# input partition; small training sets are packed into fewer partitions so the
-# per-task overhead does not dominate, large ones keep one per this many rows.
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
 def _fit(train: DataFrame, stages: list):
+    """Fit ``stages`` on ``train`` kept in memory (spilling to disk) for the duration of the fit."""
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = cached.count()
-        wanted = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
-        data = cached.coalesce(wanted) if wanted < cached.rdd.getNumPartitions() else cached
-        model = Pipeline(stages=stages).fit(data)
+        model = Pipeline(stages=stages).fit(cached)
     finally:
         cached.unpersist()
     return model

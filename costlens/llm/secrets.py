@@ -1,0 +1,285 @@
+"""Finding credentials by known patterns and by formats learned from what those found.
+
+Patterns catch credentials with a telling name or prefix. Their values then teach a
+grammar: values of one kind form a prefix tree, states whose outgoing frequencies do not
+differ significantly are merged, and the probabilistic automaton that remains gives any
+string a likelihood. Strings elsewhere that are as likely under such a format as known
+credentials are, and likelier than under ordinary strings, are reported as ``learned``.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from collections import Counter, deque
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from costlens.llm.batches import map_texts, slices
+from costlens.llm.scratch import stored
+
+KINDS = ("assign", "access", "hex", "learned")
+TAUGHT_VALUES = 2_000  # different values of each kind that a format is learned from
+CONFIDENCE = 0.05  # chance of keeping apart two states that are really alike
+CALIBRATION = 0.02  # share of known credentials allowed to look less likely than the threshold
+
+_ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    re.ASCII | re.IGNORECASE,
+)
+_ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
+_HEX = re.compile(r"[0-9a-f]{32,}")
+# Strings without a digit are words; ordinary text holds very few of the others.
+_DIGIT = re.compile(r"[0-9]+")
+_NAMES = (b"passw", b"secret", b"token", b"apikey", b"api_key")
+_OTHER_BYTES = bytes(set(range(256)) - set(b"0123456789"))
+_HEX_RUN = b"0" * 32
+_AS_ZERO = bytes.maketrans(b"123456789abcdef", b"0" * 15)
+_JOINED = re.compile(r"[A-Za-z0-9+/_=-]*")
+SHORTEST = 12
+
+
+class Span(NamedTuple):
+    start: int
+    end: int
+    kind: str
+    value: str
+
+
+def known_spans(text: str) -> list[Span]:
+    """Matches of the patterns, from left to right and without overlap within a kind.
+
+    A pattern only runs over texts that hold the bytes it cannot do without.
+    """
+    raw, found = text.encode(), []
+    if (b"=" in raw or b":" in raw) and any(name in raw.lower() for name in _NAMES):
+        matches = (m for m in _ASSIGN.finditer(text) if len(m[2]) >= 8)
+        found += [Span(m.start(), m.end(), "assign", m[2]) for m in matches]
+    if b"AKIA" in raw:
+        found += [Span(m.start(), m.end(), "access", m[0]) for m in _ACCESS.finditer(text)]
+    if _HEX_RUN in raw.translate(_AS_ZERO):
+        found += [Span(m.start(), m.end(), "hex", m[0]) for m in _HEX.finditer(text)]
+    return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
+
+
+def other_strings(text: str, known: list[Span]) -> list[Span]:
+    """Strings with a digit, of ``SHORTEST`` characters at least, that touch no known span."""
+    found, done = [], 0
+    if not text.encode().translate(None, _OTHER_BYTES):
+        return found
+    for digits in _DIGIT.finditer(text):
+        if digits.start() < done:
+            continue
+        start = digits.start()
+        while start > done and _JOINED.fullmatch(text, start - 1, start):
+            start -= 1
+        done = _JOINED.match(text, digits.end()).end()
+        if done - start >= SHORTEST and not any(s.start < done and start < s.end for s in known):
+            found.append(Span(start, done, "learned", text[start:done]))
+    return found
+
+
+def _classes(value: str) -> str:
+    """Letters and digits by class, other characters as they are."""
+    return "".join(
+        "0" if c.isdigit() else "A" if c.isupper() else "f" if c in "abcdef" else "z" if c.isalpha() else c
+        for c in value
+    )
+
+
+_CLASS_SIZE = {"0": 10, "A": 26, "f": 6, "z": 20}
+
+
+class Automaton:
+    """A probabilistic automaton; each state counts what follows and how often strings end."""
+
+    def __init__(self, values: Iterable[str]):
+        self.next: list[dict[str, int]] = [{}]
+        self.uses: list[Counter] = [Counter()]
+        for value in values:
+            state = 0
+            for symbol in _classes(value):
+                self.uses[state][symbol] += 1
+                if symbol not in self.next[state]:
+                    self.next[state][symbol] = len(self.next)
+                    self.next.append({})
+                    self.uses.append(Counter())
+                state = self.next[state][symbol]
+            self.uses[state]["end"] += 1
+        self._merge_states()
+        shared: Counter = sum(self.uses, Counter())
+        total = shared.total()
+        self._shared = {s: n / total for s, n in shared.items()}
+
+    def _merge_states(self) -> None:
+        """Go through the tree from its root; each state joins the first kept one like it."""
+        kept, edges = {0: None}, deque((0, s) for s in self.next[0])
+        while edges:
+            parent, symbol = edges.popleft()
+            state = self.next[parent][symbol]
+            if state in kept:
+                continue
+            twin = next((k for k in kept if self._alike(k, state)), None)
+            if twin is None:
+                kept[state] = None
+                edges += [(state, s) for s in self.next[state]]
+            else:
+                self.next[parent][symbol] = twin
+                edges += [(k, s) for k, s in self._fold(twin, state) if k in kept]
+
+    def _alike(self, a: int, b: int) -> bool:
+        """Whether two states, and those reached from both, differ by no more than chance."""
+        open_ = [(a, b)]
+        while open_:
+            a, b = open_.pop()
+            n, m = self.uses[a].total(), self.uses[b].total()
+            if not n or not m:
+                continue
+            bound = math.sqrt(math.log(2 / CONFIDENCE) / 2) * (n**-0.5 + m**-0.5)
+            for symbol in self.uses[a].keys() | self.uses[b].keys():
+                if abs(self.uses[a][symbol] / n - self.uses[b][symbol] / m) > bound:
+                    return False
+            # The second state still roots a tree, so this ends.
+            open_ += [(self.next[a][s], to) for s, to in self.next[b].items() if s in self.next[a]]
+        return True
+
+    def _fold(self, into: int, tree: int) -> list[tuple[int, str]]:
+        """Add the counts of a tree to a state and those after it; returns the edges this adds."""
+        open_, added = [(into, tree)], []
+        while open_:
+            into, tree = open_.pop()
+            self.uses[into] += self.uses[tree]
+            for symbol, to in self.next[tree].items():
+                if symbol in self.next[into]:
+                    open_.append((self.next[into][symbol], to))
+                else:
+                    self.next[into][symbol] = to
+                    added.append((into, symbol))
+        return added
+
+    def likelihood(self, value: str) -> float:
+        """Mean log-probability of the characters of a string, its end included."""
+        state, total = 0, 0.0
+        for symbol in [*_classes(value), "end"]:
+            uses = self.uses[state] if state is not None else Counter()
+            share = (uses[symbol] + self._shared.get(symbol, 1e-6)) / (uses.total() + 1)
+            total += math.log(share / _CLASS_SIZE.get(symbol, 1))
+            state = self.next[state].get(symbol) if state is not None else None
+        return total / (len(value) + 1)
+
+
+class Formats(NamedTuple):
+    """Learned formats with the least likelihood each asks for, and ordinary strings."""
+
+    secret: list[tuple[Automaton, float]]
+    ordinary: Automaton
+
+    def accepts(self, value: str) -> bool:
+        usual = self.ordinary.likelihood(value)
+        return any((p := a.likelihood(value)) >= least and p > usual for a, least in self.secret)
+
+
+def learn_formats(df: DataFrame, text: str) -> Formats:
+    """Learn the formats of credentials from all texts.
+
+    All texts are searched; of each kind the ``TAUGHT_VALUES`` different values with the
+    smallest hashes are taught, so the choice depends neither on order nor on partitions.
+    """
+
+    def make():
+        def values(keys, texts):
+            rows = set()
+            for content in texts:
+                known = known_spans(content)
+                rows |= {(s.kind, s.value) for s in known + other_strings(content, known)}
+            return {"kind": [k for k, _ in rows], "value": [v for _, v in rows]}
+
+        return values
+
+    found = map_texts(df.withColumn("_row", F.lit(0)), "_row", text, make, "kind string, value string")
+    taught = stored(found.distinct().withColumn("order", F.xxhash64("value")), "values")
+    values = {}
+    for kind in KINDS:  # each a distributed top-k
+        rows = taught.where(F.col("kind") == kind).orderBy("order", "value").limit(TAUGHT_VALUES)
+        values[kind] = [r["value"] for r in rows.select("value").collect()]
+    secret = []
+    for kind in KINDS[:-1]:
+        if values[kind]:
+            automaton = Automaton(values[kind])
+            known = [automaton.likelihood(v) for v in values[kind]]
+            secret.append((automaton, float(np.quantile(known, CALIBRATION))))
+    return Formats(secret, Automaton(values["learned"] or [""]))
+
+
+def spans(text: str, formats: Formats) -> list[Span]:
+    """All credentials of a text by start: known ones, and strings of a learned format."""
+    known = known_spans(text)
+    learned = [s for s in other_strings(text, known) if formats.accepts(s.value)]
+    return sorted(known + learned, key=lambda s: (s.start, KINDS.index(s.kind)))
+
+
+def scan(df: DataFrame, key: str, text: str, formats: Formats) -> DataFrame:
+    """``key`` and its ``spans`` (kind, start, end in code points, end exclusive) for every row.
+
+    A null or empty text has no spans; repeated rows are scanned each; other columns are ignored.
+    """
+
+    def make():
+        def find(keys, texts):
+            rows = [spans(t, formats) for t in texts]
+            return {
+                "key": keys,
+                "spans": [[{"kind": s.kind, "start": s.start, "end": s.end} for s in r] for r in rows],
+            }
+
+        return find
+
+    kind = df.schema[key].dataType.simpleString()
+    schema = f"key {kind}, spans array<struct<kind:string,start:bigint,end:bigint>>"
+    return map_texts(df, key, text, make, schema).withColumnRenamed("key", key)
+
+
+def span_digests(found: DataFrame, key: str) -> DataFrame:
+    """Counts of each known kind, a digest of the known spans and the list of all spans."""
+    known = F.filter("spans", lambda s: s["kind"] != "learned")
+
+    def listed(column):
+        return F.array_join(
+            F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        key, *map(count, KINDS[:-1]), F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def redact(df: DataFrame, text: str, formats: Formats, mark: str = "[secret]") -> DataFrame:
+    """Replace the value of each credential in ``text``; all columns and null texts stay."""
+
+    def clean(content: str | None) -> str | None:
+        if content is None:
+            return None
+        parts, done = [], 0
+        for span in spans(content, formats):
+            start = max(span.end - len(span.value), done)
+            if span.end > done:
+                parts += [content[done:start], mark] if start > done or not parts else []
+                done = span.end
+        return "".join([*parts, content[done:]])
+
+    def run(batches):
+        for batch in slices(batches, text):
+            at = batch.schema.get_field_index(text)
+            texts = pa.array([clean(t) for t in batch.column(text).to_pylist()], pa.string())
+            yield batch.set_column(at, text, texts)
+
+    return df.mapInArrow(run, df.schema)

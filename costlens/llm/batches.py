@@ -55,3 +55,19 @@ def _arrow_fields(df: DataFrame, schema: str) -> list[pa.Field]:
     from pyspark.sql.types import StructType
 
     return list(to_arrow_schema(StructType.fromDDL(schema)))
+
+
+def filter_texts(df: DataFrame, text: str, make: Callable[[], Callable]) -> DataFrame:
+    """The rows of ``df``, all columns included, whose text passes.
+
+    ``make`` runs once in each task and returns ``f(texts) -> array of booleans``; a null text
+    arrives as an empty string.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = make()
+        for batch in slices(batches, text):
+            texts = [t or "" for t in batch.column(text).to_pylist()]
+            yield batch.filter(pa.array(passes(texts), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

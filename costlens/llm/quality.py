@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from costlens.llm.batches import map_texts
+from costlens.llm.batches import filter_texts, map_texts
 from costlens.llm.labelled import labelled_sample
 
 FITTED_ROWS = 10_000  # labelled documents of each class that the forest and threshold are fitted on
@@ -150,6 +150,19 @@ def fit(df: DataFrame, labels: DataFrame, key: str, text: str, good: str) -> Rul
     return Rules(forest, float(tried[np.argmax(caught - 5 * lost)]))
 
 
+def _verdicts(texts: list[str], rules: Rules) -> dict[str, np.ndarray]:
+    both = [measures(t) for t in texts]
+    counts = np.array([c for c, _ in both], np.int64).reshape(-1, len(STATISTICS))
+    words, repeated = counts[:, 0], counts[:, -1]
+    failed = (words < LEAST_WORDS) | (repeated > MOST_REPEATED * words)
+    paths = np.full(len(texts), np.inf)
+    if rules.forest is not None:
+        paths = rules.forest.path_lengths(np.array([f for _, f in both]))
+    return dict(zip(STATISTICS, counts.T)) | {
+        "base_failed": failed, "path_length": paths, "kept": ~failed & (paths >= rules.shortest_path),
+    }
+
+
 def judge(df: DataFrame, key: str, text: str, rules: Rules) -> DataFrame:
     """``key``, the ``STATISTICS``, ``base_failed``, ``path_length`` and ``kept`` of every row.
 
@@ -158,22 +171,14 @@ def judge(df: DataFrame, key: str, text: str, rules: Rules) -> DataFrame:
     """
 
     def make():
-        def apply(keys, texts):
-            both = [measures(t) for t in texts]
-            counts = np.array([c for c, _ in both], np.int64).reshape(-1, len(STATISTICS))
-            words, repeated = counts[:, 0], counts[:, -1]
-            failed = (words < LEAST_WORDS) | (repeated > MOST_REPEATED * words)
-            paths = np.full(len(keys), np.inf)
-            if rules.forest is not None:
-                paths = rules.forest.path_lengths(np.array([f for _, f in both]))
-            return {
-                "key": keys, **dict(zip(STATISTICS, counts.T)), "base_failed": failed,
-                "path_length": paths, "kept": ~failed & (paths >= rules.shortest_path),
-            }
-
-        return apply
+        return lambda keys, texts: {"key": keys} | _verdicts(texts, rules)
 
     kind = df.schema[key].dataType.simpleString()
     counts = ", ".join(f"{name} bigint" for name in STATISTICS)
     schema = f"key {kind}, {counts}, base_failed boolean, path_length double, kept boolean"
     return map_texts(df, key, text, make, schema).withColumnRenamed("key", key)
+
+
+def keep_good(df: DataFrame, text: str, rules: Rules) -> DataFrame:
+    """The rows of ``df``, with all columns, whose texts ``judge`` would keep."""
+    return filter_texts(df, text, lambda: lambda texts: _verdicts(texts, rules)["kept"])

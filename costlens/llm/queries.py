@@ -4,9 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from costlens.llm import packing, pieces, token_store
+from costlens.llm import (
+    credentials,
+    embeddings,
+    language_model,
+    near_duplicates,
+    packing,
+    pieces,
+    quality,
+    token_store,
+    toxicity,
+)
 from costlens.llm.scratch import folder
 
 END_ID = 2
@@ -40,3 +51,48 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
         END_ID, folder(spark, "tokens"),
     )
     return token_store.read_documents(shards).withColumnRenamed("key", "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words."""
+    return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents"), "doc_id", "text", words=4)
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return embeddings.near_embeddings(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality statistics of all documents and whether each is kept."""
+    documents, labels = (_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    rules = quality.fit(documents, labels, "doc_id", "text", "quality")
+    return quality.judge(documents, "doc_id", "text", rules)
+
+
+def held_out(key: str) -> Column:
+    """A fifth of the documents, by a checksum of the key, whose labels are only for evaluation."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of all documents, learned without the labels of held-out ones."""
+    documents, labels = (_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    grammar = toxicity.fit(documents, labels.where(~held_out("doc_id")), "doc_id", "text", "toxic")
+    return toxicity.score(documents, "doc_id", "text", grammar).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), *toxicity.READINGS,
+    )
+
+
+def credential_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts, digest and list of the credentials in all documents."""
+    documents = _table(spark, sf_dir, "documents")
+    found = credentials.scan(documents, "doc_id", "text", credentials.learn_formats(documents, "text"))
+    return credentials.span_digests(found, "doc_id")
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely the words of each document are between their neighbours."""
+    documents = _table(spark, sf_dir, "documents")
+    return language_model.score(documents, "doc_id", "text", language_model.fit(documents, "text"))

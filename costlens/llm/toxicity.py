@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.batches import map_texts
+from costlens.llm.batches import filter_texts, map_texts
 from costlens.llm.labelled import labelled_sample
 
 FITTED_ROWS = 5_000  # labelled documents of each class that stems and weights are fitted on
@@ -218,3 +218,13 @@ def score(df: DataFrame, key: str, text: str, grammar: Grammar) -> DataFrame:
     kind = df.schema[key].dataType.simpleString()
     schema = f"key {kind}, {', '.join(f'{r} bigint' for r in READINGS)}, score double"
     return map_texts(df, key, text, make, schema).withColumnRenamed("key", key)
+
+
+def keep_harmless(df: DataFrame, text: str, grammar: Grammar) -> DataFrame:
+    """The rows of ``df``, with all columns, whose texts score below one half."""
+
+    def make():
+        reader = Reader(grammar.stems)
+        return lambda texts: _probability(grammar.weights, np.array([reader.counts(t) for t in texts])) < 0.5
+
+    return filter_texts(df, text, make)

@@ -14,7 +14,7 @@ def facility_type(ccn: Column) -> Column:
 def whole_number(c: Column) -> Column:
     """Trimmed text read as a whole number; unreadable or fractional gives null."""
     d = F.trim(c.cast("string")).try_cast("double")
-    return F.when(d == F.floor(d), d.cast("int"))
+    return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def control_type(code_text: Column) -> Column:

@@ -1,90 +1,65 @@
-"""Bring derived tables written by other tools back to the report schema.
-
-Files written by earlier runs or by hand carry display headers ("Net Income",
-" Hospital Name"), text where numbers belong, extra display-only columns and
-missing columns; merges leave ``_x``/``_y`` twins and several score columns.
-These functions repair all of it with one ``select`` each.
-"""
+"""Bring tables that people or other tools have edited back to a known schema."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Columns that belong only in map and chart outputs, by normalized name.
-DISPLAY_COLUMNS = ("latitude", "longitude", "potential_cah_google", "min_distance_miles", "full_address")
-
 
-def normalize_name(name: str) -> str:
-    """Trimmed, spaces to underscores, lower case."""
-    return "_".join(name.strip().split(" ")).lower()
+def header_key(header: str) -> str:
+    """What a header says apart from case, punctuation and white space: ' Net  Income' is net_income."""
+    return "_".join(re.findall(r"\w+", header.lower()))
 
 
-def coerce(c: Column, to: T.DataType) -> Column:
-    """Text or number coerced to ``to``; unreadable values become null, never an error.
+def readable(value: Column, kind: T.DataType) -> Column:
+    """``value`` as ``kind``; what cannot be read so, or is out of range, is null.
 
-    Integers go through double first, so '2020.0' reads as 2020; a fraction
-    is not an integer and gives null.
+    Whole numbers may be written with decimals, as in '2020.0'; a fraction is not one.
     """
-    if isinstance(to, (T.IntegerType, T.LongType, T.ShortType)):
-        d = F.trim(c.cast("string")).try_cast("double")
-        return F.when(d == F.floor(d), d.cast(to))
-    if isinstance(to, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return F.trim(c.cast("string")).try_cast(to)
-    if isinstance(to, T.StringType):
-        return c.cast("string")
-    return c.try_cast(to)
+    text = F.trim(value.cast("string"))
+    if isinstance(kind, T.IntegralType):
+        exact = text.try_cast("decimal(38,6)")
+        return F.when(exact == F.floor(exact), exact.try_cast(kind))
+    return (value.cast("string") if isinstance(kind, T.StringType) else text.try_cast(kind))
 
 
-def conform_columns(df: DataFrame, schema: T.StructType, drop=DISPLAY_COLUMNS) -> DataFrame:
-    """``df`` with normalized names, coerced types, missing columns as null, display columns gone.
+def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, found in ``df`` by :func:`header_key` and read as their types.
 
-    Output columns are exactly ``schema``'s, in its order. When two input
-    headers normalize to the same name the first one is used.
+    Columns that ``df`` lacks are null, and those that ``schema`` lacks (kept for display only)
+    are gone. Of several headers with one key the first counts.
     """
-    by_name: dict[str, str] = {}
-    for c in df.columns:
-        by_name.setdefault(normalize_name(c), c)
-    out = []
-    for f in schema.fields:
-        if f.name in drop:
-            continue
-        src = by_name.get(f.name)
-        col = coerce(F.col(f"`{src}`"), f.dataType) if src is not None else F.lit(None).cast(f.dataType)
-        out.append(col.alias(f.name))
-    return df.select(*out)
-
-
-def merge_suffixed_twins(df: DataFrame, left: str = "_x", right: str = "_y") -> DataFrame:
-    """Replace each ``<c>_x``/``<c>_y`` pair by ``<c>``, the left value first."""
-    cols = []
-    done = set()
-    for c in df.columns:
-        if c.endswith(left) and c[: -len(left)] + right in df.columns:
-            base = c[: -len(left)]
-            cols.append(F.coalesce(F.col(c), F.col(base + right)).alias(base))
-            done.update({c, base + right})
-        elif c not in done and not (c.endswith(right) and c[: -len(right)] + left in df.columns):
-            cols.append(F.col(c))
-    return df.select(*cols)
-
-
-def collapse_score_columns(df: DataFrame, prefix: str, name: str | None = None) -> DataFrame:
-    """Keep one score among the columns starting with ``prefix``.
-
-    The column named exactly ``name`` (default ``prefix``) wins; otherwise the
-    one with the most non-null values (first in column order on a tie). One
-    aggregate pass counts them.
+    position = {header_key(name): at for at, name in reversed(list(enumerate(df.columns)))}
+    plain = df.toDF(*(f"c{at}" for at in range(len(df.columns))))  # headers may hold any character
+    return plain.select(
+        *(
+            (readable(F.col(f"c{position[f.name]}"), f.dataType) if f.name in position else F.lit(None))
+            .cast(f.dataType)
+            .alias(f.name)
+            for f in schema
+        )
+    )
+
+
+def merge_suffixed_twins(df: DataFrame, first: str = "_x", second: str = "_y") -> DataFrame:
+    """Join the two halves that a merge leaves of a column; the ``first`` value counts if there is one."""
+    halves = {c.removesuffix(first) for c in df.columns if c.endswith(first)}
+    twins = [name for name in halves if name + second in df.columns]
+    whole = {name: F.coalesce(name + first, name + second) for name in sorted(twins)}
+    return df.withColumns(whole).drop(*(name + end for name in twins for end in (first, second)))
+
+
+def keep_fullest(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Of several ``columns`` that hold the same measure keep one, as ``name``.
+
+    A column already called ``name`` is trusted; otherwise the one with the fewest nulls stays,
+    the earlier of equals.
     """
-    name = name or prefix
-    cands = [c for c in df.columns if c.startswith(prefix)]
-    if not cands:
-        return df
-    if name in cands:
-        chosen = name
-    else:
-        counts = df.agg(*[F.count(F.col(c)).alias(c) for c in cands]).first()
-        chosen = max(cands, key=lambda c: (counts[c], -cands.index(c)))
-    rest = [F.col(c) for c in df.columns if c not in cands]
-    return df.select(*rest, F.col(chosen).alias(name))
+    if name not in columns:
+        nulls = df.agg(*(F.count_if(F.col(c).isNull()) for c in columns)).first()
+        _, fullest = min(zip(nulls, range(len(columns))))
+        df = df.withColumn(name, F.col(columns[fullest]))
+    return df.drop(*(c for c in columns if c != name))

@@ -228,15 +228,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) where component is the smallest id connected to ``id``.
 
-    ``nodes`` has column ``id``; ``edges`` has ``u`` and ``v``. Each round's
+    ``nodes`` has column ``id``; ``edges`` has ``u`` and ``v``. Runs until nothing changes; each round's
     edge list is checkpointed, so lineage stays short however many rounds run.
     """
     work_dir(nodes.sparkSession)
     e = _undirected(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
             e = nxt

@@ -310,7 +310,7 @@ def geocode_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
         F.when(take, F.col("a_lon")).otherwise(F.col("longitude")).alias("longitude"),
         F.when(take, F.lit("provider")).otherwise(F.col("source")).alias("source"),
     )
-    path = store.write_table(cache, root, "geocode_cache")
+    path = store.write_table(cache, root, "refreshed_geocodes")
     return spark.read.parquet(path)
 
 

@@ -184,9 +184,10 @@ def feature_pipeline(categories: list[str], numerics: list[str]) -> list:
     if categories:
         idx = [f"{c}__idx" for c in categories]
         vec = [f"{c}__vec" for c in categories]
+        # Unseen values get the last index, and the encoder has no slot for that one.
         stages.append(StringIndexer(inputCols=categories, outputCols=idx, handleInvalid="keep",
                                     stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep", dropLast=True))
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True))
         vec_cols = vec
     stages.append(VectorAssembler(inputCols=vec_cols + list(numerics), outputCol="features",
                                   handleInvalid="keep"))

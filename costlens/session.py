@@ -62,9 +62,24 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder for what later applications read again.
+
+    Spark gives each application a checkpoint folder of its own below the
+    configured one; tables and stream progress stand beside those, so a
+    restarted job finds them. Without the setting they last as long as the
+    local session's private folder.
+    """
+    work = work_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    return f"{configured.rstrip('/')}/costlens" if configured else work
+
+
 def output_dir(spark: SparkSession) -> str:
-    """Where jobs write their tables: ``costlens.output.dir`` or a folder in the work dir."""
+    """Where jobs write their tables: ``costlens.output.dir`` or a folder in the lasting dir."""
     configured = spark.conf.get("costlens.output.dir", None)
     if configured:
         return configured.rstrip("/")
-    return work_dir(spark) + "/tables"
+    return lasting_dir(spark) + "/tables"

@@ -58,9 +58,10 @@ def _cells_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         reader = csv.reader(io.TextIOWrapper(fh, encoding="utf-8", newline=""))
                         chunk = []
                         for rec in reader:
-                            if len(rec) < 5:
-                                continue
-                            chunk.append((path, member, kind, year, rec[0], rec[1], rec[2], rec[3], rec[4]))
+                            if not rec:
+                                continue  # an empty line
+                            fields = (rec + [None] * 5)[:5]  # a short row lacks its last fields
+                            chunk.append((path, member, kind, year, *fields))
                             if len(chunk) >= CHUNK_ROWS:
                                 yield _frame(chunk, cols)
                                 chunk = []

@@ -154,14 +154,21 @@ def keep_files(cells: DataFrame, files: list) -> DataFrame:
 _FILES_SEEN: dict = {}
 
 
+def _files_state(cells: DataFrame) -> tuple:
+    """Number of input files and a checksum of their paths, sizes and modification times."""
+    files = cells.sparkSession.read.format("binaryFile").load(cells.inputFiles())
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(mark)).first())
+
+
 def delivered_files(cells: DataFrame) -> list:
     """Every delivered file (year, file_name, landed_at, rows), collected: one row per file.
 
-    The listing is remembered per plan and set of input files, so the
-    several report builds of one job scan the delivery columns once; a newly
-    landed file changes the set and forces a fresh listing.
+    The listing is remembered per plan and state of the input files, so the
+    several report builds of one job scan the delivery columns once; a landed
+    or rewritten file changes the state and forces a fresh listing.
     """
-    key = (cells.semanticHash(), tuple(sorted(cells.inputFiles())))
+    key = (cells.semanticHash(), _files_state(cells))
     if key not in _FILES_SEEN:
         _FILES_SEEN[key] = deliveries(cells).collect()
     return _FILES_SEEN[key]

@@ -22,11 +22,12 @@ def read_geocode_cache(spark: SparkSession, path: str) -> DataFrame:
     Rows: ``kind`` ('ccn' or 'address'), ``ccn`` (normalized, for facility
     keys), ``address`` (the record's query for facility keys, the key itself
     for address keys), ``latitude``, ``longitude`` (null after a failed
-    lookup) and ``file``.
+    lookup) and ``file``. A file that is not valid JSON, or is larger than a
+    variant value can be, is an error.
     """
     docs = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"),
-        F.try_parse_json("value").alias("doc"),
+        F.parse_json("value").alias("doc"),
     )
     entries = docs.select(
         "file",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,17 +67,21 @@ def write_table(
     return path
 
 
-def replace_partitions(df: DataFrame, root: str, table: str, column: str) -> str:
+def replace_partitions(df: DataFrame, root: str, table: str, column: str, cleared: Iterable = ()) -> str:
     """Write the partitions present in ``df`` as a new version, leaving the others.
 
     Only the partition values that ``df`` holds become current from the new
-    version; every other partition keeps its current version.
+    version; every other partition keeps its current version. Partition values
+    in ``cleared`` that ``df`` has no rows of become empty.
     """
     spark = df.sparkSession
     version = new_version()
     path = f"{root}/{table}/v={version}"
     df.write.mode("errorifexists").partitionBy(column).parquet(path)
-    written = spark.read.parquet(path).select(column).distinct().collect()
+    written = spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()
+    for value in {str(v) for v in cleared} - {str(r[0]) for r in written}:
+        spark.createDataFrame([], df.drop(column).schema).write.parquet(f"{path}/{column}={value}")
+        written.append((value,))
     rows = [
         (table, str(r[0]), f"{path}/{column}={r[0]}", version)
         for r in written
@@ -133,7 +138,8 @@ def read_table(
         else:
             df = reader.parquet(path)
             if replaced and partition_column:
-                df = df.where(~F.col(partition_column).cast("string").isin(sorted(replaced)))
+                value = F.col(partition_column).cast("string")
+                df = df.where(value.isNull() | ~value.isin(sorted(replaced)))
         frames.append(df)
     out = frames[0]
     for f in frames[1:]:

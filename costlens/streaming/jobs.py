@@ -27,7 +27,7 @@ from costlens.functions import geocode as G
 from costlens.functions import ids
 from costlens.operators.reports import REPORT_COLUMNS, derive_reports
 from costlens.operators.reshape import pivot_cells
-from costlens.session import work_dir
+from costlens.session import lasting_dir
 from costlens.sources import store
 from costlens.sources.cells import SCHEMAS, TABLES, keep_deliveries, read_cell_table, year_from_file
 
@@ -79,7 +79,7 @@ def table_stream(
 def stream_home(spark: SparkSession, job: str, *sources: str) -> str:
     """Stable folder for a job's checkpoint and outputs, one per set of sources."""
     key = hashlib.sha1("|".join(sources).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}-{key}"
+    return f"{lasting_dir(spark)}/streams/{job}-{key}"
 
 
 def _batch_path(home: str, table: str, batch_id: int) -> str:
@@ -124,7 +124,7 @@ def monthly_usage_stream(spark: SparkSession, folder: str, home: str | None = No
     month table (complete mode); the result is the newest batch's table.
     """
     home = home or stream_home(spark, "monthly_usage", folder)
-    calls = table_stream(spark, folder, "geocode_calls", CALLS_SCHEMA, max_files=1)
+    calls = table_stream(spark, folder, "geocode_calls", CALLS_SCHEMA)
     counts = (
         calls.dropDuplicates(["call_id"])
         .groupBy(F.date_format("called_at", "yyyyMM").alias("month"))
@@ -162,7 +162,7 @@ def reply_cache_stream(spark: SparkSession, folder: str, home: str | None = None
     previous one minus the updated facilities, plus the updates.
     """
     home = home or stream_home(spark, "reply_cache", folder)
-    replies = table_stream(spark, folder, "geocode_replies", REPLIES_SCHEMA, max_files=1)
+    replies = table_stream(spark, folder, "geocode_replies", REPLIES_SCHEMA)
     c = G.reply_coordinates(F.col("provider"), F.col("body"))
     ok = replies.select(
         ids.normalize_ccn(F.col("ccn")).alias("ccn"), "reply_id", "received_at",
@@ -217,7 +217,7 @@ def _latest_version(spark: SparkSession, home: str, table: str, before: int | No
 
 
 def _cell_stream(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    return table_stream(spark, folder, TABLES[kind], SCHEMAS[kind], max_files=1)
+    return table_stream(spark, folder, TABLES[kind], SCHEMAS[kind])
 
 
 def cell_delivery_stream(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:

@@ -13,17 +13,21 @@ def test_archive_members_by_name_and_case(spark):
     folder = tempfile.mkdtemp(prefix="costlens-zip-")
     with zipfile.ZipFile(os.path.join(folder, "HOSP10FY2020.ZIP"), "w") as zf:
         zf.writestr("HOSP10_2020_ALPHA.CSV", '100001,S200001,300,200,"011300"\n100002,S200001,300,00200,NAME, INC\n')
-        zf.writestr("sub/hosp10_2020_nmrc.csv", "100001,G000000,5000,100,1234.0\nshort,row\n")
+        zf.writestr("sub/hosp10_2020_nmrc.csv", "100001,G000000,5000,100,1234.0\n100003,G000000\n")
         zf.writestr("README.txt", "not cells\n")
     with zipfile.ZipFile(os.path.join(folder, "other.zip"), "w") as zf:
         zf.writestr("Hosp10_2019_Nmrc.csv", "90001,A700003,300,01100,-5\n")
     rows = sorted(
-        (r["kind"], r["year"], r["report_id"], r["worksheet"], r["line"], r["col"], r["value"])
-        for r in read_cell_archives(spark, folder).collect()
+        (
+            (r["kind"], r["year"], r["report_id"], r["worksheet"], r["line"], r["col"], r["value"])
+            for r in read_cell_archives(spark, folder).collect()
+        ),
+        key=str,
     )
     assert rows == [
         ("alpha", 2020, 100001, "S200001", 300, "00200", "011300"),
         ("alpha", 2020, 100002, "S200001", 300, "00200", "NAME"),
         ("nmrc", 2019, 90001, "A700003", 300, "01100", "-5"),
         ("nmrc", 2020, 100001, "G000000", 5000, "00100", "1234.0"),
+        ("nmrc", 2020, 100003, "G000000", None, None, None),
     ]

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, data_dir
+from sql_compare import assert_matches_sql, data_dir
 from costlens.functions import geocode as GF
 from costlens.plans import geocode as G
 

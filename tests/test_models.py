@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, data_dir
+from sql_compare import assert_matches_sql, data_dir
 from costlens.operators import features as X
 from costlens.operators import metrics as M
 from costlens.operators.stats import exact_median

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from sql_compare import assert_matches_sql, data_dir
 from costlens.plans import reports as R
 
 

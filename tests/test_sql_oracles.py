@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from sql_compare import assert_matches_sql, data_dir
 
 PAIRS = [
     ("trends", "entity_year_matrix", "ENTITY_YEAR_MATRIX_SQL"),

@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from sql_compare import assert_matches_sql, data_dir
 from costlens.plans import reports as R
 from costlens.streaming import jobs as S
 

@@ -4,7 +4,8 @@ Patterns catch credentials with a telling name or prefix. Their values then teac
 grammar: values of one kind form a prefix tree, states whose outgoing frequencies do not
 differ significantly are merged, and the probabilistic automaton that remains gives any
 string a likelihood. Strings elsewhere that are as likely under such a format as known
-credentials are, and likelier than under ordinary strings, are reported as ``learned``.
+credentials are, no less and no more, and likelier than among ordinary strings, are reported
+as ``learned``.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from costlens.llm.scratch import stored
 
 KINDS = ("assign", "access", "hex", "learned")
 TAUGHT_VALUES = 2_000  # different values of each kind that a format is learned from
+LEAST_VALUES = 20  # fewer values show no format
 CONFIDENCE = 0.05  # chance of keeping apart two states that are really alike
-CALIBRATION = 0.02  # share of known credentials allowed to look less likely than the threshold
+CALIBRATION = 0.02  # share of known credentials allowed beyond each end of a format's range
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -92,9 +94,6 @@ def _classes(value: str) -> str:
     )
 
 
-_CLASS_SIZE = {"0": 10, "A": 26, "f": 6, "z": 20}
-
-
 class Automaton:
     """A probabilistic automaton; each state counts what follows and how often strings end."""
 
@@ -163,25 +162,25 @@ class Automaton:
         return added
 
     def likelihood(self, value: str) -> float:
-        """Mean log-probability of the characters of a string, its end included."""
+        """Mean log-probability of the character classes of a string, its end included."""
         state, total = 0, 0.0
         for symbol in [*_classes(value), "end"]:
             uses = self.uses[state] if state is not None else Counter()
             share = (uses[symbol] + self._shared.get(symbol, 1e-6)) / (uses.total() + 1)
-            total += math.log(share / _CLASS_SIZE.get(symbol, 1))
+            total += math.log(share)
             state = self.next[state].get(symbol) if state is not None else None
         return total / (len(value) + 1)
 
 
 class Formats(NamedTuple):
-    """Learned formats with the least likelihood each asks for, and ordinary strings."""
+    """Learned formats with the likelihoods that their credentials have, and ordinary strings."""
 
-    secret: list[tuple[Automaton, float]]
+    secret: list[tuple[Automaton, float, float]]
     ordinary: Automaton
 
     def accepts(self, value: str) -> bool:
         usual = self.ordinary.likelihood(value)
-        return any((p := a.likelihood(value)) >= least and p > usual for a, least in self.secret)
+        return any(max(low, usual) <= a.likelihood(value) <= high for a, low, high in self.secret)
 
 
 def learn_formats(df: DataFrame, text: str) -> Formats:
@@ -209,10 +208,11 @@ def learn_formats(df: DataFrame, text: str) -> Formats:
         values[kind] = [r["value"] for r in rows.select("value").collect()]
     secret = []
     for kind in KINDS[:-1]:
-        if values[kind]:
+        if len(values[kind]) >= LEAST_VALUES:
             automaton = Automaton(values[kind])
             known = [automaton.likelihood(v) for v in values[kind]]
-            secret.append((automaton, float(np.quantile(known, CALIBRATION))))
+            low, high = np.quantile(known, [CALIBRATION, 1 - CALIBRATION])
+            secret.append((automaton, float(low) - 1e-9, float(high) + 1e-9))
     return Formats(secret, Automaton(values["learned"] or [""]))
 
 

@@ -133,10 +133,10 @@ def fit(df: DataFrame, labels: DataFrame, key: str, text: str, good: str) -> Rul
 
     sample = labelled_sample(df, labels, key, text, good, FITTED_ROWS)
     rows = map_texts(sample, "label", "text", make, "label int, features array<double>").toPandas()
-    features = np.array(rows["features"].tolist()).reshape(len(rows), -1)
     is_good = rows["label"].to_numpy() == 1
     if not is_good.any():
         return Rules(None, 0.0)
+    features = np.array(rows["features"].tolist())
     order = np.lexsort(features.T)  # the same forest however the rows arrive
     features, is_good = features[order], is_good[order]
     forest = Forest.grow(features[is_good], np.ptp(features, axis=0) * MARGIN)

@@ -4,8 +4,9 @@ Many universal hash functions give each document a signature of minima; document
 agree in a whole band of it share a bucket. Equal sets count once. Comparing all members
 of a bucket would be quadratic in a group of copies, so first each is compared with the
 member that shares most buckets with others, usually the original. Only members that are
-still in different components afterwards are compared with each other, by signature and in
-blocks, and each pair that looks similar enough is confirmed on the sets themselves.
+still in different components afterwards are compared with each other, in blocks: by
+signature, then by the lowest hashes of their sets, which are the whole set of most documents.
+Each pair that still looks similar enough is confirmed on the sets themselves.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ WORDS = 5
 SIMILAR = 80  # per cent of the union that two sets share at least
 BANDS, ROWS = 40, 6  # misses a pair at the threshold once in 200,000 times
 LIKELY = 0.65  # signature agreement below this means less than SIMILAR, by five deviations
-BLOCK = 1_000  # bucket members compared in one group
+LOWEST = 512  # lowest hashes of a set that are kept as a sample of it
+LIKELY_LOWEST = 0.7  # agreement of such samples below this means less than SIMILAR, by five deviations
+BLOCK = 1_000  # bucket members on either side of one comparison
 
 _random = np.random.default_rng(20_011)
 _FACTORS = _random.integers(2**31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -75,12 +78,13 @@ def _signed(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
                 "size": [len(s) for s in sets],
                 "content": [xxh3_128_digest(s.tobytes()) for s in sets],
                 "bands": list(bands),
-                "signature": [row.tobytes() for row in low.astype(np.uint16)],
+                "signature": [row.tobytes() for row in low.astype(np.uint8)],
+                "lowest": [(s[:LOWEST] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets],
             }
 
         return sign
 
-    schema = "key bigint, size bigint, content binary, bands array<bigint>, signature binary"
+    schema = "key bigint, size bigint, content binary, bands array<bigint>, signature binary, lowest binary"
     return map_texts(df, key, text, make, schema)
 
 
@@ -102,51 +106,85 @@ def _towards_hubs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
 
 
+class _Samples:
+    """The lowest hashes of many sets, to compare one set with others at once."""
+
+    def __init__(self, lowest: list[bytes]):
+        rows = [np.frombuffer(b, np.uint32) for b in lowest]
+        self._length = np.array([len(r) for r in rows])
+        self._rows = np.full((len(rows), self._length.max(initial=1)), 2**32 - 1, np.uint32)
+        for row, values in zip(self._rows, rows):
+            row[: len(values)] = values
+        self._whole = self._length < LOWEST
+        # Up to this value a sample holds all of its set.
+        self._known = np.where(self._whole, 2**32 - 2, self._rows[:, -1])
+
+    def alike(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Which others may be similar to one; two hashes that fall together don't rule a pair out."""
+        own, rows = self._rows[one, : self._length[one]], self._rows[others]
+        known = np.minimum(self._known[one], self._known[others])
+        inside = rows <= known[:, None]
+        at = np.minimum(np.searchsorted(own, rows), len(own) - 1)
+        shared = ((own[at] == rows) & inside).sum(1)
+        union = inside.sum(1) + np.searchsorted(own, known, "right") - shared
+        whole = self._whole[one] & self._whole[others]
+        return shared + 1 >= np.where(whole, SIMILAR / 100, LIKELY_LOWEST) * (union - 1)
+
+
 def _across(shared: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of one bucket but different components whose signatures look similar.
+    """Pairs of one bucket but different components whose signatures and samples look similar.
 
-    A bucket is dealt into blocks. Members of its largest component stay in their own block,
-    the others visit all blocks, so each pair meets and no task gets a whole bucket.
+    All members of a bucket are dealt into columns; those outside its largest component are also
+    dealt into rows, and each meets every column. A task gets one row and one column at a time,
+    so each pair meets and no task gets a whole bucket.
     """
     members = shared.join(groups, shared["key"] == groups["node"], "left").select(
         "band", "key", F.coalesce("component", "key").alias("component")
     )
     by_component = members.groupBy("band", "component").agg(F.count("*").alias("n"))
     open_ = by_component.groupBy("band").agg(
-        F.sum("n").alias("total"), F.count("*").alias("parts"),
-        F.max(F.struct("n", "component"))["component"].alias("main"),
+        F.sum("n").alias("total"), F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main")
+    )
+    columns = F.ceil(F.col("total") / BLOCK).cast("int")
+    rows = F.ceil((F.col("total") - F.col("main.n")) / BLOCK).cast("int")
+    open_ = open_.where("parts > 1").select(
+        "band", F.col("main.component").alias("main"), columns.alias("columns"), rows.alias("rows")
     )
-    blocks = F.ceil(F.col("total") / BLOCK).cast("int")
+    column, row = F.col("own_column"), F.col("own_row")
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: F.struct(r.alias("row"), column.alias("column")))
+    along = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: F.struct(row.alias("row"), c.alias("column")))
     dealt = (
-        members.join(open_.where("parts > 1").withColumn("blocks", blocks), "band")
-        .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-        .withColumn("visits", F.col("component") != F.col("main"))
-        .withColumn(
-            "block",
-            F.explode(
-                F.when(F.col("visits"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
-            ),
+        members.join(open_, "band")
+        .withColumn("own_column", F.pmod(F.xxhash64("key"), F.col("columns")).cast("int"))
+        .withColumn("own_row", F.pmod(F.xxhash64("key", F.lit("row")), F.col("rows")).cast("int"))
+        .withColumn("outside", F.col("component") != F.col("main"))
+        .withColumn("block", F.explode(F.when(F.col("outside"), F.array_union(down, along)).otherwise(down)))
+        .select(
+            "band", "block.row", "block.column", "key", "component",
+            (F.col("outside") & (F.col("block.row") == row)).alias("visits"),
+            (F.col("block.column") == column).alias("home"),
         )
-        .select("band", "block", "key", "component", "visits", (F.col("own") == F.col("block")).alias("home"))
-        .join(signed.select("key", "size", "signature"), "key")
+        .join(signed.select("key", "size", "signature", "lowest"), "key")
     )
 
     def compare(table: pa.Table) -> pa.Table:
         key, component, size = (table[c].to_numpy() for c in ("key", "component", "size"))
-        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16)
+        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8)
         signature = signature.reshape(len(key), -1)
+        samples = _Samples(table["lowest"].to_pylist())
         home = np.flatnonzero(table["home"].to_numpy(zero_copy_only=False))
         found = []
-        for row in np.flatnonzero(table["visits"].to_numpy(zero_copy_only=False)):
-            near = home[component[home] != component[row]]
-            low, high = np.minimum(size[near], size[row]), np.maximum(size[near], size[row])
+        for one in np.flatnonzero(table["visits"].to_numpy(zero_copy_only=False)):
+            near = home[component[home] != component[one]]
+            low, high = np.minimum(size[near], size[one]), np.maximum(size[near], size[one])
             near = near[100 * low >= SIMILAR * high]
-            near = near[(signature[near] == signature[row]).mean(1) >= LIKELY]
-            found.append(np.stack([np.minimum(key[near], key[row]), np.maximum(key[near], key[row])]))
+            near = near[(signature[near] == signature[one]).mean(1) >= LIKELY]
+            near = near[samples.alike(one, near)]
+            found.append(np.stack([np.minimum(key[near], key[one]), np.maximum(key[near], key[one])]))
         a, b = np.unique(np.hstack(found), axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": a, "b": b})
 
-    return dealt.groupBy("band", "block").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return dealt.groupBy("band", "row", "column").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(df: DataFrame, key: str, text: str, words: int = WORDS) -> DataFrame:

@@ -1,125 +1,175 @@
 """Scoring documents by how well each word fits between its neighbours.
 
-A small network sees the words on both sides of a hidden one and predicts its class;
-corpus counts say how likely the word is within its class. The sum of these conditional
-log-probabilities over all words is the document's pseudo-likelihood.
-
-Words are hashed to slots, and slots have counts over all documents. The most frequent
-slots are classes of their own, the others share classes with slots about as frequent. The
-network is trained in numpy where the documents are: each task trains a copy on an even
-share of the positions of all its documents, and the copies are averaged by what they saw.
+A small network sees the words on both sides of a hidden one and predicts that word: first
+its class, then the word within the class, both from the same hidden layer. The sum of these
+conditional log-probabilities over all words is the document's pseudo-likelihood.
+
+The vocabulary holds the most frequent words of all documents and grows with them. All other
+words are one word to the network, and a model of their letters says how likely each one is
+among them. The network is trained in numpy where the documents are: each task trains a copy
+on an even share of the positions of all its documents, and the copies are averaged by what
+they saw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from costlens.llm.batches import map_texts, slices
+from costlens.llm.scratch import stored
 
-SLOTS, CLASSES, HIDDEN = 2**16, 64, 32
-OFFSETS = (-2, -1, 1, 2)
+LEAST_SIZE, SIZE_FACTOR = 2**14, 4  # words kept: so many, or the factor times the root of all words
+LEAST_COUNT = 2  # words seen once stand for those never seen
+HELD_WORDS = 300_000  # different words that a task counts before it passes them on
+HIDDEN = 32
+OFFSETS = np.array([-2, -1, 1, 2])
 TRAINED_SHARE = 8  # one position in so many, in every document
-STEP, POSITIONS = 0.05, 512
+STEP, POSITIONS = 0.1, 4_096
+PIECE = 4_096  # weights in a row when copies are averaged
+RARE = 0  # the number of all words outside the vocabulary
 
 
 class Vocabulary(NamedTuple):
-    """The class of each slot and the log-probability of the slot within its class."""
+    """Words by falling count, numbered from 1, and how letters follow each other in others."""
 
-    classes: np.ndarray
-    within: np.ndarray
+    words: list[bytes]
+    counts: np.ndarray  # of all numbers, ``RARE`` first
+    letters: np.ndarray  # log-probability of each byte after each other; a space ends a word
 
-    @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
-        """Half of the classes hold one slot each, the others equal numbers of slots."""
-        counts = counts + 0.5  # words never counted keep a small probability
-        order, classes = np.argsort(-counts, kind="stable"), np.zeros(SLOTS, np.int64)
-        own = CLASSES // 2
-        classes[order[:own]] = np.arange(own)
-        classes[order[own:]] = own + np.arange(SLOTS - own) * (CLASSES - own) // (SLOTS - own)
-        return cls(classes, np.log(counts / np.bincount(classes, counts)[classes]).astype(np.float32))
+    @property
+    def classes(self) -> np.ndarray:
+        """Where each class starts, and the end: equal shares of the roots of the counts.
 
+        Frequent words thus have small classes, which are quick to predict, and ``RARE`` its own.
+        """
+        upto = np.cumsum(np.sqrt(self.counts[1:]))
+        wanted = int(len(self.counts) ** 0.5 / 2) + 1
+        cuts = np.searchsorted(upto, np.arange(wanted) / wanted * upto[-1]) if len(upto) else []
+        return np.unique([0, *(np.asarray(cuts, int) + 1), len(self.counts)])
 
-def slots(text: str) -> np.ndarray:
-    """The slot of each word; words end at ASCII white space, and A-Z count as a-z."""
-    words = text.encode().lower().split()
-    return (np.array([xxh3_64_intdigest(w) for w in words], np.uint64) % np.uint64(SLOTS)).astype(np.int64)
+    def spelling(self, words: list[bytes]) -> float:
+        """The log-probability of the letters of words outside the vocabulary."""
+        codes = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
+        return float(self.letters[codes[:-1], codes[1:]].sum()) if words else 0.0
+
+
+def split(text: str) -> list[bytes]:
+    """Words end at ASCII white space, and A-Z count as a-z."""
+    return text.encode().lower().split()
+
+
+def _numbers(index: dict[bytes, int], words: list[bytes]) -> np.ndarray:
+    return np.array([index.get(w, RARE) for w in words], np.int32)
 
 
 class Network:
-    """One hidden layer over the classes of the neighbours; class ``CLASSES`` is beyond the text."""
-
-    def __init__(self, weights: np.ndarray | None = None):
-        shapes = [(len(OFFSETS) * (CLASSES + 1), HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
-        sizes = [int(np.prod(s)) for s in shapes]
-        if weights is None:
-            weights = np.random.default_rng(0).normal(0, 0.1, sum(sizes))
-        self.weights = weights.astype(np.float32)
-        parts = np.split(self.weights, np.cumsum(sizes)[:-1])
-        self.inputs, self.outputs, self.bias = (p.reshape(s) for p, s in zip(parts, shapes))
-        self._slopes = [np.full(s, 1e-3, np.float32) for s in shapes]
-
-    @staticmethod
-    def neighbours(classes: np.ndarray) -> np.ndarray:
-        """For each position, the rows of ``inputs`` that its neighbours select."""
-        padded = np.pad(classes, 2, constant_values=CLASSES)
-        return np.stack(
-            [padded[2 + o : len(padded) - 2 + o] + k * (CLASSES + 1) for k, o in enumerate(OFFSETS)], 1
-        )
-
-    def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = self.inputs[rows[:, 0]]
-        for column in rows.T[1:]:
-            hidden += self.inputs[column]
-        np.maximum(hidden, 0, out=hidden)
-        scores = hidden @ self.outputs + self.bias
-        scores -= scores.max(1, keepdims=True)
-        return hidden, scores
-
-    def log_probabilities(self, documents: list[np.ndarray]) -> np.ndarray:
-        """The log-probability of each class given its neighbours, for all documents in a row."""
-        gap, wide = np.full(2, CLASSES), CLASSES + 1
+    """The neighbours' vectors, one hidden layer, and scores of classes and of words in them."""
+
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
+        self.edge = size = len(vocabulary.counts)  # the number of what is beyond the text
+        self.starts = vocabulary.classes
+        self.class_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        wide = len(OFFSETS) * HIDDEN
+        classes = len(self.starts) - 1
+        shapes = [(size + 1, HIDDEN), (wide, HIDDEN), (classes, HIDDEN), (size, HIDDEN), (classes, 1), (size, 1)]
+        cuts = np.cumsum([int(np.prod(s)) for s in shapes])
+        fresh = weights is None
+        self.weights = np.zeros(cuts[-1], np.float32) if fresh else weights.astype(np.float32)
+        parts = [p.reshape(s) for p, s in zip(np.split(self.weights, cuts[:-1]), shapes)]
+        self.vectors, self.mix, self.classes, self.words, self.class_bias, self.word_bias = parts
+        if fresh:  # starts as the plain frequencies of all documents
+            random = np.random.default_rng(0)
+            self.vectors[:] = random.normal(0, 0.3, self.vectors.shape)
+            self.mix[:] = random.normal(0, wide**-0.5, self.mix.shape)
+            counts = vocabulary.counts + 0.5
+            sums = np.add.reduceat(counts, self.starts[:-1])
+            self.class_bias[:, 0] = np.log(sums / sums.sum())
+            self.word_bias[:, 0] = np.log(counts / sums[self.class_of])
+        self._past = {id(p): np.ones((len(p), 1), np.float32) for p in parts}
+
+    def contexts(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours of each word, and the words, of all documents in a row."""
+        gap = np.full(2, self.edge, np.int32)
         padded = np.concatenate([part for d in documents for part in (gap, d)] + [gap])
-        at = np.flatnonzero(padded != CLASSES)
-        targets = padded[at]
-        before, after = padded[at - 2] * wide + padded[at - 1], padded[at + 1] * wide + padded[at + 2]
-        # Two neighbours on one side select one row of a table of their sums.
-        far, near, next_, last = self.inputs.reshape(len(OFFSETS), wide, HIDDEN)
-        left = (far[:, None] + near).reshape(-1, HIDDEN)
-        right = (next_[:, None] + last).reshape(-1, HIDDEN)
-        out = np.empty(len(at), np.float32)
-        for start in range(0, len(at), 2_048):
-            own = slice(start, start + 2_048)
-            hidden = left.take(before[own], 0)
-            hidden += right.take(after[own], 0)
-            np.maximum(hidden, 0, out=hidden)
-            scores = hidden @ self.outputs
-            scores += self.bias
-            out[own] = scores[np.arange(len(scores)), targets[own]]
-            out[own] -= np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
+        at = np.flatnonzero(padded != self.edge)
+        return padded[at[:, None] + OFFSETS], padded[at]
+
+    def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seen = self.vectors.take(around.ravel(), 0).reshape(len(around), -1)
+        return seen, np.maximum(seen @ self.mix, 0)
+
+    def _runs(self, kinds: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """For positions in order of class: those of each class, and its words."""
+        edges = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            kind = kinds[start]
+            yield slice(start, end), slice(int(self.starts[kind]), int(self.starts[kind + 1]))
+
+    def log_probabilities(self, around: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log-probability of each word given its neighbours."""
+        order, out = np.argsort(self.class_of[targets], kind="stable"), np.empty(len(targets))
+        for start in range(0, len(order), POSITIONS):
+            own = order[start : start + POSITIONS]
+            _, hidden = self._hidden(around[own])
+            kinds, fits = self.class_of[targets[own]], np.empty(len(own), np.float32)
+            fits[:] = _log_share(hidden @ self.classes.T + self.class_bias.T, kinds)
+            for rows, words in self._runs(kinds):
+                if words.stop - words.start > 1:
+                    scores = hidden[rows] @ self.words[words].T + self.word_bias[words].T
+                    fits[rows] += _log_share(scores, targets[own[rows]] - words.start)
+            out[own] = fits
         return out
 
-    def train(self, rows: np.ndarray, targets: np.ndarray) -> None:
-        """One step, each weight at a rate that falls with its past slopes."""
-        hidden, scores = self._forward(rows)
-        error = np.exp(scores)
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(targets)), targets] -= 1
-        error /= len(targets)
-        back = (error @ self.outputs.T) * (hidden > 0)
-        inputs = np.zeros_like(self.inputs)
-        for column in rows.T:
-            np.add.at(inputs, column, back)
-        slopes = inputs, hidden.T @ error, error.sum(0)
-        for weight, slope, past in zip((self.inputs, self.outputs, self.bias), slopes, self._slopes):
-            past += slope**2
-            weight -= STEP * slope / np.sqrt(past)
+    def train(self, around: np.ndarray, targets: np.ndarray) -> None:
+        """One step, each row of weights at a rate that falls with its past slopes."""
+        order = np.argsort(self.class_of[targets], kind="stable")
+        around, targets = around[order], targets[order]
+        kinds = self.class_of[targets]
+        seen, hidden = self._hidden(around)
+        error = _error(hidden @ self.classes.T + self.class_bias.T, kinds)
+        back = error @ self.classes
+        self._move(self.classes, slice(None), error.T @ hidden)
+        self._move(self.class_bias, slice(None), error.sum(0)[:, None])
+        for rows, words in self._runs(kinds):
+            if words.stop - words.start > 1:
+                own = hidden[rows]
+                error = _error(own @ self.words[words].T + self.word_bias[words].T, targets[rows] - words.start)
+                back[rows] += error @ self.words[words]
+                self._move(self.words, words, error.T @ own)
+                self._move(self.word_bias, words, error.sum(0)[:, None])
+        back *= hidden > 0
+        slopes = (back @ self.mix.T).reshape(-1, HIDDEN)
+        self._move(self.mix, slice(None), seen.T @ back)
+        order = np.argsort(around.ravel(), kind="stable")
+        numbers, starts = np.unique(around.ravel()[order], return_index=True)
+        self._move(self.vectors, numbers, np.add.reduceat(slopes.take(order, 0), starts, 0))
+
+    def _move(self, part: np.ndarray, rows: slice | np.ndarray, slope: np.ndarray) -> None:
+        past = self._past[id(part)]
+        past[rows] += np.einsum("ij,ij->i", slope, slope)[:, None] / slope.shape[1]
+        part[rows] -= slope * (STEP / np.sqrt(past[rows]))
+
+
+def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    scores -= scores.max(1, keepdims=True)
+    own = scores[np.arange(len(scores)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(1))
+
+
+def _error(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Predicted shares less the true ones."""
+    scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    scores[np.arange(len(scores)), chosen] -= 1
+    return scores
 
 
 class Model(NamedTuple):
@@ -127,61 +177,111 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
-def _counts(df: DataFrame, text: str) -> np.ndarray:
-    """How often each slot occurs in all texts."""
+def _texts(df: DataFrame, text: str) -> DataFrame:
+    return df.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+
+def learn_vocabulary(df: DataFrame, text: str) -> Vocabulary:
+    """Count the words of all texts and keep the most frequent ones.
+
+    All words of the same count are kept or left out together, so no order decides.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(SLOTS, np.int64)
-        for batch in slices(batches, "text"):
-            found = np.concatenate([slots(content) for content in batch["text"].to_pylist()])
-            totals += np.bincount(found, minlength=SLOTS)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["slot", "n"])
+        def rows():
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], names=["word", "n"]
+            )
 
-    texts = df.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts, found = np.zeros(SLOTS), rows.toPandas()  # SLOTS rows at most
-    counts[found["slot"]] = found["n"]
-    return counts
+        held: Counter[bytes] = Counter()
+        for batch in slices(batches, "text"):
+            for content in batch["text"].to_pylist():
+                held.update(split(content))
+            if len(held) > HELD_WORDS:
+                yield rows()
+                held.clear()
+        yield rows()
+
+    counted = _texts(df, text).mapInArrow(count, "word binary, n bigint")
+    counted = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    sizes = {r["n"]: r["count"] for r in counted.groupBy("n").count().collect()}  # few different counts
+    total = sum(n * words for n, words in sizes.items())
+    room, least = max(LEAST_SIZE, int(SIZE_FACTOR * total**0.5)), max(sizes, default=0) + 1
+    for n in sorted(sizes, reverse=True):
+        room -= sizes[n]
+        if room < 0 or n < LEAST_COUNT:
+            break
+        least = n
+    kept = sorted(((r["n"], r["word"]) for r in counted.where(F.col("n") >= least).collect()), reverse=True)
+
+    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(2**16)
+        for batch in batches:
+            words, n = batch["word"].to_pylist(), batch["n"].to_numpy()
+            codes = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.int64)
+            times = np.repeat(n, [len(w) + 1 for w in words])
+            pairs += np.bincount(codes[:-1] * 256 + codes[1:], times, 2**16) if words else 0
+        used = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(pairs[used])], names=["pair", "n"])
+
+    rare = counted.where(F.col("n") < least).mapInArrow(follow, "pair bigint, n double")
+    pairs = np.full(2**16, 0.01)  # letters never seen together keep a small probability
+    for row in rare.groupBy("pair").agg(F.sum("n").alias("n")).collect():  # 65,536 rows at most
+        pairs[row["pair"]] += row["n"]
+    pairs = pairs.reshape(256, 256)
+    counts = np.array([total - sum(n for n, _ in kept), *(n for n, _ in kept)], float)
+    letters = np.log(pairs / pairs.sum(1, keepdims=True)).astype(np.float32)
+    return Vocabulary([bytes(w) for _, w in kept], counts, letters)
+
+
+def _index(vocabulary: Vocabulary) -> dict[bytes, int]:
+    return {word: number for number, word in enumerate(vocabulary.words, 1)}
 
 
 def fit(df: DataFrame, text: str) -> Model:
     """Count the words of all documents and train the network on all of them."""
-    vocabulary = Vocabulary.of(_counts(df, text))
+    vocabulary = learn_vocabulary(df, text)
+
+    def pieces(sums: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        rows = [(k, seen, total.astype(np.float32).tobytes()) for k, (seen, total) in sums.items()]
+        columns = [[r[i] for r in rows] for i in range(3)]
+        kinds = (pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds)], names=["piece", "seen", "mean"])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, random, seen = Network(), np.random.default_rng(0), 0
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        network, index, random, seen = Network(vocabulary), _index(vocabulary), np.random.default_rng(0), 0
+        around, targets = network.contexts([])
         for batch in slices(batches, "text"):
-            for content in batch["text"].to_pylist():
-                classes = vocabulary.classes[slots(content)]
-                own = np.arange(random.integers(TRAINED_SHARE), len(classes), TRAINED_SHARE)
-                waiting.append((network.neighbours(classes)[own], classes[own]))
-            rows, targets = (np.concatenate(part) for part in zip(*waiting))
+            found = network.contexts([_numbers(index, split(t)) for t in batch["text"].to_pylist()])
+            own = slice(random.integers(TRAINED_SHARE), None, TRAINED_SHARE)
+            around, targets = (np.concatenate([a, b[own]]) for a, b in zip((around, targets), found))
             order = random.permutation(len(targets))
             whole = len(order) - len(order) % POSITIONS
             for start in range(0, whole, POSITIONS):
                 step = order[start : start + POSITIONS]
-                network.train(rows[step], targets[step])
-            waiting = [(rows[order[whole:]], targets[order[whole:]])]
+                network.train(around[step], targets[step])
+            around, targets = around[order[whole:]], targets[order[whole:]]
             seen += whole
-        if waiting and len(waiting[0][1]):
-            network.train(*waiting[0])
-            seen += len(waiting[0][1])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.arange(len(network.weights))),
-                pa.array(network.weights.astype(float) * seen),
-                pa.array(np.full(len(network.weights), seen)),
-            ],
-            names=["weight", "total", "seen"],
-        )
-
-    texts = df.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    copies = texts.mapInArrow(train, "weight bigint, total double, seen bigint").where("seen > 0")
-    mean = copies.groupBy("weight").agg((F.sum("total") / F.sum("seen")).alias("value"))
-    found = mean.orderBy("weight").toPandas()  # as many rows as the network has weights
-    return Model(vocabulary, found["value"].to_numpy() if len(found) else Network().weights)
+        if len(targets):
+            network.train(around, targets)
+            seen += len(targets)
+        if seen:
+            cuts = range(PIECE, len(network.weights), PIECE)
+            yield pieces({k: (seen, part) for k, part in enumerate(np.split(network.weights, cuts))})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for piece, seen, mean in zip(*(c.to_pylist() for c in batch.columns)):
+                before, total = sums.get(piece, (0, 0.0))
+                sums[piece] = before + seen, total + seen * np.frombuffer(mean, np.float32).astype(float)
+        yield pieces({k: (seen, total / seen) for k, (seen, total) in sums.items()})
+
+    schema = "piece bigint, seen bigint, mean binary"
+    copies = _texts(df, text).mapInArrow(train, schema)
+    found = copies.repartition("piece").mapInArrow(average, schema).collect()  # one network in all
+    parts = [np.frombuffer(r["mean"], np.float32) for r in sorted(found, key=lambda r: r["piece"])]
+    return Model(vocabulary, np.concatenate(parts) if parts else Network(vocabulary).weights)
 
 
 def score(df: DataFrame, key: str, text: str, model: Model) -> DataFrame:
@@ -193,15 +293,15 @@ def score(df: DataFrame, key: str, text: str, model: Model) -> DataFrame:
     """
 
     def make():
-        network = Network(model.weights)
+        network, index = Network(model.vocabulary, model.weights), _index(model.vocabulary)
 
         def apply(keys, texts):
-            words = [slots(t) for t in texts]
-            sizes, every = [len(w) for w in words], np.concatenate(words)
-            fits = network.log_probabilities([model.vocabulary.classes[w] for w in words])
-            upto = np.cumsum(np.append(0.0, fits.astype(float) + model.vocabulary.within[every]))
+            words = [split(t) for t in texts]
+            sizes, numbers = [len(w) for w in words], [_numbers(index, w) for w in words]
+            upto = np.cumsum(np.append(0.0, network.log_probabilities(*network.contexts(numbers))))
             ends = np.cumsum([0, *sizes])
-            sums = (upto[ends[1:]] - upto[ends[:-1]]).tolist()
+            spelled = [model.vocabulary.spelling([w for w in d if w not in index]) for d in words]
+            sums = (upto[ends[1:]] - upto[ends[:-1]] + spelled).tolist()
             return {
                 "key": keys, "n_words": sizes, "log_likelihood": sums,
                 "mean_log_likelihood": [s / n if n else None for s, n in zip(sums, sizes)],

@@ -7,8 +7,7 @@ conditional log-probabilities over all words is the document's pseudo-likelihood
 The vocabulary holds the most frequent words of all documents and grows with them. All other
 words are one word to the network, and a model of their letters says how likely each one is
 among them. The network is trained in numpy where the documents are: each task trains a copy
-on an even share of the positions of all its documents, and the copies are averaged by what
-they saw.
+on every word of all its documents, and the copies are averaged by what they saw.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ LEAST_COUNT = 2  # words seen once stand for those never seen
 HELD_WORDS = 300_000  # different words that a task counts before it passes them on
 HIDDEN = 32
 OFFSETS = np.array([-2, -1, 1, 2])
-TRAINED_SHARE = 8  # one position in so many, in every document
 STEP, POSITIONS = 0.1, 4_096
 PIECE = 4_096  # weights in a row when copies are averaged
 RARE = 0  # the number of all words outside the vocabulary
@@ -175,6 +173,7 @@ def _error(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 class Model(NamedTuple):
     vocabulary: Vocabulary
     weights: np.ndarray
+    trained_words: int  # words that the network learned to predict
 
 
 def _texts(df: DataFrame, text: str) -> DataFrame:
@@ -253,8 +252,7 @@ def fit(df: DataFrame, text: str) -> Model:
         around, targets = network.contexts([])
         for batch in slices(batches, "text"):
             found = network.contexts([_numbers(index, split(t)) for t in batch["text"].to_pylist()])
-            own = slice(random.integers(TRAINED_SHARE), None, TRAINED_SHARE)
-            around, targets = (np.concatenate([a, b[own]]) for a, b in zip((around, targets), found))
+            around, targets = (np.concatenate(both) for both in zip((around, targets), found))
             order = random.permutation(len(targets))
             whole = len(order) - len(order) % POSITIONS
             for start in range(0, whole, POSITIONS):
@@ -281,7 +279,9 @@ def fit(df: DataFrame, text: str) -> Model:
     copies = _texts(df, text).mapInArrow(train, schema)
     found = copies.repartition("piece").mapInArrow(average, schema).collect()  # one network in all
     parts = [np.frombuffer(r["mean"], np.float32) for r in sorted(found, key=lambda r: r["piece"])]
-    return Model(vocabulary, np.concatenate(parts) if parts else Network(vocabulary).weights)
+    if not parts:
+        return Model(vocabulary, Network(vocabulary).weights, 0)
+    return Model(vocabulary, np.concatenate(parts), found[0]["seen"])
 
 
 def score(df: DataFrame, key: str, text: str, model: Model) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter, deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,7 @@ from costlens.llm.scratch import stored
 
 KINDS = ("assign", "access", "hex", "learned")
 TAUGHT_VALUES = 2_000  # different values of each kind that a format is learned from
+REMEMBERED = 200_000  # verdicts that a task keeps
 LEAST_VALUES = 20  # fewer values show no format
 CONFIDENCE = 0.05  # chance of keeping apart two states that are really alike
 CALIBRATION = 0.02  # share of known credentials allowed beyond each end of a format's range
@@ -36,14 +39,13 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-# Strings without a digit are words; ordinary text holds very few of the others.
-_DIGIT = re.compile(r"[0-9]+")
 _NAMES = (b"passw", b"secret", b"token", b"apikey", b"api_key")
-_OTHER_BYTES = bytes(set(range(256)) - set(b"0123456789"))
 _HEX_RUN = b"0" * 32
 _AS_ZERO = bytes.maketrans(b"123456789abcdef", b"0" * 15)
-_JOINED = re.compile(r"[A-Za-z0-9+/_=-]*")
-SHORTEST = 12
+_JOINED = re.compile(r"[A-Za-z0-9+/_=-]+")
+_CLASSES = str.maketrans(
+    string.digits + string.ascii_uppercase + string.ascii_lowercase, "0" * 10 + "A" * 26 + "f" * 6 + "z" * 20
+)
 
 
 class Span(NamedTuple):
@@ -70,28 +72,24 @@ def known_spans(text: str) -> list[Span]:
 
 
 def other_strings(text: str, known: list[Span]) -> list[Span]:
-    """Strings with a digit, of ``SHORTEST`` characters at least, that touch no known span."""
-    found, done = [], 0
-    if not text.encode().translate(None, _OTHER_BYTES):
-        return found
-    for digits in _DIGIT.finditer(text):
-        if digits.start() < done:
-            continue
-        start = digits.start()
-        while start > done and _JOINED.fullmatch(text, start - 1, start):
-            start -= 1
-        done = _JOINED.match(text, digits.end()).end()
-        if done - start >= SHORTEST and not any(s.start < done and start < s.end for s in known):
-            found.append(Span(start, done, "learned", text[start:done]))
+    """All joined strings, words included, that touch no known span."""
+    found, at, reach = [], 0, 0
+    for match in _JOINED.finditer(text):
+        while at < len(known) and known[at].start < match.end():
+            reach = max(reach, known[at].end)
+            at += 1
+        if reach <= match.start():
+            found.append(Span(match.start(), match.end(), "learned", match[0]))
     return found
 
 
+def _other_values(text: str, known: list[Span]) -> set[str]:
+    return {s.value for s in other_strings(text, known)} if known else set(_JOINED.findall(text))
+
+
 def _classes(value: str) -> str:
     """Letters and digits by class, other characters as they are."""
-    return "".join(
-        "0" if c.isdigit() else "A" if c.isupper() else "f" if c in "abcdef" else "z" if c.isalpha() else c
-        for c in value
-    )
+    return value.translate(_CLASSES)
 
 
 class Automaton:
@@ -114,6 +112,7 @@ class Automaton:
         shared: Counter = sum(self.uses, Counter())
         total = shared.total()
         self._shared = {s: n / total for s, n in shared.items()}
+        self._totals = [uses.total() for uses in self.uses]
 
     def _merge_states(self) -> None:
         """Go through the tree from its root; each state joins the first kept one like it."""
@@ -165,10 +164,9 @@ class Automaton:
         """Mean log-probability of the character classes of a string, its end included."""
         state, total = 0, 0.0
         for symbol in [*_classes(value), "end"]:
-            uses = self.uses[state] if state is not None else Counter()
-            share = (uses[symbol] + self._shared.get(symbol, 1e-6)) / (uses.total() + 1)
-            total += math.log(share)
-            state = self.next[state].get(symbol) if state is not None else None
+            seen, uses = (0, 0) if state is None else (self.uses[state][symbol], self._totals[state])
+            total += math.log((seen + self._shared.get(symbol, 1e-6)) / (uses + 1))
+            state = None if state is None else self.next[state].get(symbol)
         return total / (len(value) + 1)
 
 
@@ -176,18 +174,24 @@ class Formats(NamedTuple):
     """Learned formats with the likelihoods that their credentials have, and ordinary strings."""
 
     secret: list[tuple[Automaton, float, float]]
-    ordinary: Automaton
+    ordinary: list[Automaton]
 
     def accepts(self, value: str) -> bool:
-        usual = self.ordinary.likelihood(value)
-        return any(max(low, usual) <= a.likelihood(value) <= high for a, low, high in self.secret)
+        fits = [f for a, low, high in self.secret if low <= (f := a.likelihood(value)) <= high]
+        return bool(fits) and max(fits) >= max(a.likelihood(value) for a in self.ordinary)
+
+    def by_classes(self) -> Callable[[str], bool]:
+        """``accepts`` for many strings; those with the same character classes are judged once."""
+        judged = lru_cache(REMEMBERED)(self.accepts)
+        return lambda value: judged(_classes(value))  # which has these classes itself
 
 
 def learn_formats(df: DataFrame, text: str) -> Formats:
-    """Learn the formats of credentials from all texts.
+    """Learn the formats of credentials, and of ordinary strings, from all texts.
 
     All texts are searched; of each kind the ``TAUGHT_VALUES`` different values with the
     smallest hashes are taught, so the choice depends neither on order nor on partitions.
+    Words and strings with a digit each teach an automaton of ordinary strings.
     """
 
     def make():
@@ -195,31 +199,35 @@ def learn_formats(df: DataFrame, text: str) -> Formats:
             rows = set()
             for content in texts:
                 known = known_spans(content)
-                rows |= {(s.kind, s.value) for s in known + other_strings(content, known)}
+                rows |= {(s.kind, s.value) for s in known}
+                rows |= {("word" if v.isalpha() else "other", v) for v in _other_values(content, known)}
             return {"kind": [k for k, _ in rows], "value": [v for _, v in rows]}
 
         return values
 
     found = map_texts(df.withColumn("_row", F.lit(0)), "_row", text, make, "kind string, value string")
     taught = stored(found.distinct().withColumn("order", F.xxhash64("value")), "values")
-    values = {}
-    for kind in KINDS:  # each a distributed top-k
+
+    def chosen(kind: str) -> list[str]:  # a distributed top-k
         rows = taught.where(F.col("kind") == kind).orderBy("order", "value").limit(TAUGHT_VALUES)
-        values[kind] = [r["value"] for r in rows.select("value").collect()]
+        return [r["value"] for r in rows.select("value").collect()]
+
     secret = []
     for kind in KINDS[:-1]:
-        if len(values[kind]) >= LEAST_VALUES:
-            automaton = Automaton(values[kind])
-            known = [automaton.likelihood(v) for v in values[kind]]
+        values = chosen(kind)
+        if len(values) >= LEAST_VALUES:
+            automaton = Automaton(values)
+            known = [automaton.likelihood(v) for v in values]
             low, high = np.quantile(known, [CALIBRATION, 1 - CALIBRATION])
             secret.append((automaton, float(low) - 1e-9, float(high) + 1e-9))
-    return Formats(secret, Automaton(values["learned"] or [""]))
+    return Formats(secret, [Automaton(chosen(kind) or [""]) for kind in ("word", "other")])
 
 
-def spans(text: str, formats: Formats) -> list[Span]:
+def spans(text: str, accepts: Callable[[str], bool]) -> list[Span]:
     """All credentials of a text by start: known ones, and strings of a learned format."""
     known = known_spans(text)
-    learned = [s for s in other_strings(text, known) if formats.accepts(s.value)]
+    values = {v for v in _other_values(text, known) if accepts(v)}
+    learned = [s for s in other_strings(text, known) if s.value in values] if values else []
     return sorted(known + learned, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
@@ -230,8 +238,10 @@ def scan(df: DataFrame, key: str, text: str, formats: Formats) -> DataFrame:
     """
 
     def make():
+        accepts = formats.by_classes()
+
         def find(keys, texts):
-            rows = [spans(t, formats) for t in texts]
+            rows = [spans(t, accepts) for t in texts]
             return {
                 "key": keys,
                 "spans": [[{"kind": s.kind, "start": s.start, "end": s.end} for s in r] for r in rows],
@@ -265,11 +275,11 @@ def span_digests(found: DataFrame, key: str) -> DataFrame:
 def redact(df: DataFrame, text: str, formats: Formats, mark: str = "[secret]") -> DataFrame:
     """Replace the value of each credential in ``text``; all columns and null texts stay."""
 
-    def clean(content: str | None) -> str | None:
+    def clean(content: str | None, accepts: Callable[[str], bool]) -> str | None:
         if content is None:
             return None
         parts, done = [], 0
-        for span in spans(content, formats):
+        for span in spans(content, accepts):
             start = max(span.end - len(span.value), done)
             if span.end > done:
                 parts += [content[done:start], mark] if start > done or not parts else []
@@ -277,9 +287,10 @@ def redact(df: DataFrame, text: str, formats: Formats, mark: str = "[secret]") -
         return "".join([*parts, content[done:]])
 
     def run(batches):
+        accepts = formats.by_classes()
         for batch in slices(batches, text):
             at = batch.schema.get_field_index(text)
-            texts = pa.array([clean(t) for t in batch.column(text).to_pylist()], pa.string())
+            texts = pa.array([clean(t, accepts) for t in batch.column(text).to_pylist()], pa.string())
             yield batch.set_column(at, text, texts)
 
     return df.mapInArrow(run, df.schema)

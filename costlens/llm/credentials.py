@@ -20,10 +20,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.batches import map_texts, slices
+from costlens.llm.batches import filter_texts, map_texts, slices
 from costlens.llm.scratch import stored
 
 KINDS = ("assign", "access", "hex", "learned")
@@ -189,38 +189,57 @@ class Formats(NamedTuple):
 def learn_formats(df: DataFrame, text: str) -> Formats:
     """Learn the formats of credentials, and of ordinary strings, from all texts.
 
-    All texts are searched; of each kind the ``TAUGHT_VALUES`` different values with the
-    smallest hashes are taught, so the choice depends neither on order nor on partitions.
-    Words and strings with a digit each teach an automaton of ordinary strings.
+    All texts are searched; of each kind ``TAUGHT_VALUES`` different values are taught. Hashes
+    draw them, so the choice depends neither on order nor on partitions. Words and other
+    strings each teach an automaton of ordinary strings. These are drawn with a chance that
+    grows with the documents that hold them, and none looks like a credential: bare keys would
+    otherwise pass for ordinary where a source holds many.
     """
 
     def make():
         def values(keys, texts):
-            rows = set()
+            rows: Counter = Counter()
             for content in texts:
                 known = known_spans(content)
-                rows |= {(s.kind, s.value) for s in known}
-                rows |= {("word" if v.isalpha() else "other", v) for v in _other_values(content, known)}
-            return {"kind": [k for k, _ in rows], "value": [v for _, v in rows]}
+                rows.update({(s.kind, s.value) for s in known})
+                rows.update(("word" if v.isalpha() else "other", v) for v in _other_values(content, known))
+            return {"kind": [k for k, _ in rows], "value": [v for _, v in rows], "documents": list(rows.values())}
 
         return values
 
-    found = map_texts(df.withColumn("_row", F.lit(0)), "_row", text, make, "kind string, value string")
-    taught = stored(found.distinct().withColumn("order", F.xxhash64("value")), "values")
+    schema = "kind string, value string, documents bigint"
+    found = map_texts(df.withColumn("_row", F.lit(0)), "_row", text, make, schema)
+    found = stored(found.groupBy("kind", "value").agg(F.sum("documents").alias("documents")), "values")
+    even = (F.pmod(F.xxhash64("value"), F.lit(2**40)) + 0.5) / 2**40  # between 0 and 1
 
-    def chosen(kind: str) -> list[str]:  # a distributed top-k
-        rows = taught.where(F.col("kind") == kind).orderBy("order", "value").limit(TAUGHT_VALUES)
+    def chosen(rows: DataFrame, order: Column) -> list[str]:  # a distributed top-k
+        rows = rows.orderBy(order, "value").limit(TAUGHT_VALUES)
         return [r["value"] for r in rows.select("value").collect()]
 
     secret = []
     for kind in KINDS[:-1]:
-        values = chosen(kind)
+        values = chosen(found.where(F.col("kind") == kind), even)
         if len(values) >= LEAST_VALUES:
             automaton = Automaton(values)
             known = [automaton.likelihood(v) for v in values]
             low, high = np.quantile(known, [CALIBRATION, 1 - CALIBRATION])
             secret.append((automaton, float(low) - 1e-9, float(high) + 1e-9))
-    return Formats(secret, [Automaton(chosen(kind) or [""]) for kind in ("word", "other")])
+
+    def unlike_secrets():
+        @lru_cache(REMEMBERED)
+        def unlike(classes: str) -> bool:
+            # Twice as far from the middle as known credentials: their rarer forms count as well.
+            return not any(
+                low - (high - low) / 2 <= a.likelihood(classes) <= high + (high - low) / 2 for a, low, high in secret
+            )
+
+        return lambda values: [unlike(_classes(v)) for v in values]
+
+    ordinary = []
+    for kind in ("word", "other"):
+        rows = filter_texts(found.where(F.col("kind") == kind), "value", unlike_secrets)
+        ordinary.append(Automaton(chosen(rows, -F.log(even) / F.col("documents")) or [""]))
+    return Formats(secret, ordinary)
 
 
 def spans(text: str, accepts: Callable[[str], bool]) -> list[Span]:

@@ -2,10 +2,12 @@
 
 A first transducer finds abusive stems in a text; which stems are abusive is learned from
 labelled documents, so any language with labels is covered. Only clauses with such a stem
-are read further: each of their words becomes a symbol (insult, threat, target, negation,
-reported speech), and a second machine walks over the symbols and says how each insult
-stands: plain, aimed at someone, threatening, negated or reported. Weights for these
-readings are fitted on labelled documents and give the document's probability.
+or a threat are read further: each of their words becomes a symbol (insult, threat, target,
+negation, reported speech), and a second machine walks over the symbols and says how each
+insult stands: plain, aimed at someone, threatening, negated or reported. A threat against
+someone needs no insult and is a reading of its own, unless it is negated or reported.
+Weights for these readings are fitted on labelled documents and give the document's
+probability.
 """
 
 from __future__ import annotations
@@ -27,22 +29,23 @@ LEAST_GAIN = 14  # log-likelihood ratio against a stem that ignores the label
 LEAST_VARIETY = 0.3  # different words before a stem, for each toxic document with it
 END = "\n"  # after a stem: the word must end there
 
-READINGS = ("plain", "aimed", "threat", "negated", "reported")
+READINGS = ("plain", "aimed", "threat", "negated", "reported", "threat_alone")
 # Function words of the machine, in English, German, French and Spanish.
-TARGET = "you your yours they them du dein deine ihr euch tu ton vous votre tú tus usted ustedes"
+TARGET = "you your yours they them du dein deine ihr tu ton votre tú tus usted ustedes"
+OBJECT = "dich dir euch te toi vous"  # targets that may also stand before the verb
 THREAT = "kill hurt destroy burn beat töten schlagen verbrennen tuer frapper brûler matar golpear quemar"
 NEGATION = "not never isn't aren't don't nicht kein keine nie jamais aucun nunca tampoco"
 REPORTED = "said says wrote called claimed sagte schrieb nannte disait écrit appelé dijo escribió llamó"
 SYMBOLS = {
     word: symbol
-    for symbol, words in zip("TKNR", (TARGET, THREAT, NEGATION, REPORTED))
+    for symbol, words in zip("TOKNR", (TARGET, OBJECT, THREAT, NEGATION, REPORTED))
     for word in words.split()
 }
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")
 _CLAUSE_END = re.compile(r"[.!?;\n]")
 # What a clause has shown so far -> after each symbol; an insult is read as the state says.
 _NEXT = {
-    ("plain", "T"): "aimed", ("plain", "K"): "threat", ("aimed", "K"): "threat",
+    ("plain", "T"): "aimed", ("plain", "O"): "aimed", ("plain", "K"): "threat", ("aimed", "K"): "threat",
     ("plain", "N"): "negated", ("aimed", "N"): "negated", ("threat", "N"): "negated",
 } | {(state, "R"): "reported" for state in READINGS}
 
@@ -53,15 +56,24 @@ class Grammar(NamedTuple):
 
 
 def readings(symbols: str) -> list[str]:
-    """How each insult ``I`` in the symbols of a clause stands; a target may also follow it."""
+    """How each insult ``I`` in the symbols of a clause stands; a target may also follow it.
+
+    Without an insult, a threat with a target counts if no negation or report comes before it.
+    """
     state, found = "plain", []
     for symbol in symbols:
         if symbol == "I":
             found.append(state)
         state = _NEXT.get((state, symbol), state)
-        if symbol == "T" and found and found[-1] == "plain":
+        if symbol in "TO" and found and found[-1] == "plain":
             found[-1] = "aimed"
-    return found
+    return found or ["threat_alone"] * _threatens(symbols)
+
+
+def _threatens(symbols: str) -> bool:
+    meant = re.split("[NR]", symbols, maxsplit=1)[0]
+    first, last = meant.find("K"), meant.rfind("K")
+    return first >= 0 and ("O" in meant[:last] or "T" in symbols[first:] or "O" in symbols[first:])
 
 
 class Reader:
@@ -71,28 +83,29 @@ class Reader:
         import ahocorasick
 
         self._stems = ahocorasick.Automaton()
+        for word in THREAT.split():
+            self._stems.add_word(word, (len(word), True, False))
         for stem in stems:
-            self._stems.add_word(stem.removesuffix(END), (len(stem.removesuffix(END)), stem.endswith(END)))
+            start = stem.removesuffix(END)
+            self._stems.add_word(start, (len(start), stem.endswith(END), True))
         self._stems.make_automaton()
 
-    def _insults(self, text: str) -> set[int]:
-        """Where words start that begin with a stem."""
-        if not len(self._stems):
-            return set()
-        return {
-            end + 1 - length
-            for end, (length, whole) in self._stems.iter(text)
-            if not text[end - length : end - length + 1].isalpha()
-            and not (whole and text[end + 1 : end + 2].isalpha())
-        }
+    def _found(self, text: str) -> tuple[set[int], set[int]]:
+        """Where words start that are threats, and those that begin with a stem."""
+        found: tuple[set[int], set[int]] = set(), set()
+        for end, (length, whole, insult) in self._stems.iter(text):
+            if not text[end - length : end - length + 1].isalpha() and not (whole and text[end + 1 : end + 2].isalpha()):
+                found[insult].add(end + 1 - length)
+        return found
 
     def counts(self, text: str) -> np.ndarray:
         text = " " + text.lower()
-        insults, out, done = self._insults(text), np.zeros(len(READINGS)), 0
-        for at in sorted(insults):
+        threats, insults = self._found(text)
+        out, done = np.zeros(len(READINGS)), 0
+        for at in sorted(threats | insults):
             if at < done:
                 continue
-            start = max(text.rfind(mark, 0, at) for mark in ".!?;\n") + 1
+            start = max(text.rfind(mark, done, at) for mark in ".!?;\n") + 1
             end = _CLAUSE_END.search(text, at)
             done = end.start() if end else len(text)
             words = _WORD.finditer(text, start, done)
@@ -188,13 +201,16 @@ def fit(df: DataFrame, labels: DataFrame, key: str, text: str, toxic: str) -> Gr
     features, target = _features(counts), rows["label"].to_numpy(float)
     # Both classes weigh the same; a reading never seen keeps the weight of a plain insult.
     share = np.where(target == 1, 0.5 / max(target.sum(), 1), 0.5 / max((1 - target).sum(), 1))
-    prior = np.array([-3.0, 4.0, 5.0, 6.0, 1.0, 1.0])
+    prior = np.array([-3.0, 4.0, 5.0, 6.0, 1.0, 1.0, 6.0])
     weights = prior.copy()
     for _ in range(50):  # Newton steps towards the best weights near the prior ones
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
         slope = features.T @ (share * (p - target)) + 1e-3 * (weights - prior)
         curve = (features * (share * p * (1 - p))[:, None]).T @ features + 1e-3 * np.eye(len(weights))
         weights = weights - np.clip(np.linalg.solve(curve, slope), -1, 1)
+    alone = READINGS.index("threat_alone")
+    if not counts[:, alone].any():  # labels say nothing: one threat is enough, if any text is toxic
+        weights[1 + alone] = (1 - weights[0]) / np.log(2) if target.any() else 0
     return Grammar(stems, weights)
 
 

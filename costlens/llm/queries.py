@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm import (
+    alignment,
     credentials,
     embeddings,
+    exact_duplicates,
     language_model,
+    manifest,
     near_duplicates,
     packing,
     pieces,
@@ -70,11 +73,16 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.judge(documents, "doc_id", "text", rules)
 
 
-def held_out(key: str) -> Column:
-    """A fifth of the documents, by a checksum of the key, whose labels are only for evaluation."""
+def _fifth(key: str) -> Column:
+    """A fifth of the rows, by a checksum of the key."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
+def held_out(key: str) -> Column:
+    """The documents whose labels are only for evaluation."""
+    return _fifth(key)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of all documents, learned without the labels of held-out ones."""
     documents, labels = (_table(spark, sf_dir, name) for name in ("documents", "labels"))
@@ -96,3 +104,24 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely the words of each document are between their neighbours."""
     documents = _table(spark, sf_dir, "documents")
     return language_model.score(documents, "doc_id", "text", language_model.fit(documents, "text"))
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with the one that stays of those with equal texts."""
+    return exact_duplicates.exact_duplicates(_table(spark, sf_dir, "documents"), "doc_id", "text")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of all documents line up."""
+    return alignment.aligned_documents(
+        _table(spark, sf_dir, "documents"), "doc_id", "text",
+        _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"),
+    )
+
+
+def manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, and whether it notices that a fifth of them changed."""
+    return manifest.audited(
+        _table(spark, sf_dir, "documents"), "doc_id", "source", ["doc_id", "source", "lang", "n_chars"], "text",
+        tampered=_fifth("doc_id"),
+    )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from costlens.plans.reports import PIVOT_COLUMNS, report_ctes_sql, reports
 from costlens.session import output_dir
 from costlens.sources import store
 from costlens.sources.cells import (
+    KINDS,
     catalog_filter,
     delivered_files,
     keep_files,
@@ -58,37 +61,72 @@ def dedupe_reports(spark: SparkSession, folder: str) -> DataFrame:
     return picked.select(*PIVOT_COLUMNS)
 
 
-def batch_and_history(spark: SparkSession, folder: str, history_before_batch: bool):
-    """Cells of the newest-landed delivery pair, of every year's current delivery, and the batch year.
+def _chosen_files(spark: SparkSession, folder: str, history_before_batch: bool):
+    """The files of the newest-landed delivery and those of history, by kind, and the batch year.
 
-    The delivered files of both kinds are listed once (one row per file).
-    The batch is every file with the greatest landed_at; its year is the
-    batch year. With ``history_before_batch`` each year's history is its
-    latest delivery that landed before the batch, otherwise its latest one.
+    The delivered files of both kinds are listed once (one row per file). The batch is every file
+    with the greatest landed_at; its year is the batch year. With ``history_before_batch`` each
+    year's history is its latest delivery that landed before the batch, otherwise its latest one.
     """
+    files = {k: delivered_files(c) for k, c in zip(KINDS, _cells(spark, folder))}
+    dated = {k: [r for r in files[k] if r["year"] is not None] for k in KINDS}
+    every = [r for k in KINDS for r in dated[k]]
+    newest = max((r["landed_at"] for r in every), default=None)
+    year = max((r["year"] for r in every if r["landed_at"] == newest), default=None)
+    batch = {k: [r for r in dated[k] if r["landed_at"] == newest] for k in KINDS}
+    history = {
+        k: latest_files([r for r in dated[k] if not history_before_batch or r["landed_at"] < newest]) for k in KINDS
+    }
+    return batch, history, year
+
+
+def cells_of(spark: SparkSession, folder: str, files: dict) -> tuple[DataFrame, DataFrame]:
+    """The text and the numeric cells of the given files of either kind."""
     alpha, nmrc = _cells(spark, folder)
-    files = {"alpha": delivered_files(alpha), "nmrc": delivered_files(nmrc)}
-    dated = [r for k in files for r in files[k] if r["year"] is not None]
-    if not dated:
-        empty = (keep_files(alpha, []), keep_files(nmrc, []))
-        return empty, empty, None
-    newest = max(r["landed_at"] for r in dated)
-    year = max(r["year"] for r in dated if r["landed_at"] == newest)
-
-    def batch(kind):
-        return [r for r in files[kind] if r["year"] is not None and r["landed_at"] == newest]
-
-    def hist(kind):
-        pool = [r for r in files[kind] if not history_before_batch or r["landed_at"] < newest]
-        return latest_files(pool)
-
-    return (
-        (keep_files(alpha, batch("alpha")), keep_files(nmrc, batch("nmrc"))),
-        (keep_files(alpha, hist("alpha")), keep_files(nmrc, hist("nmrc"))),
-        year,
+    return keep_files(alpha, files["alpha"]), keep_files(nmrc, files["nmrc"])
+
+
+def batch_and_history(spark: SparkSession, folder: str, history_before_batch: bool):
+    """Cells of the newest-landed delivery pair, of every year's current delivery, and the batch year."""
+    batch, history, year = _chosen_files(spark, folder, history_before_batch)
+    return cells_of(spark, folder, batch), cells_of(spark, folder, history), year
+
+
+def made_from(files: dict, year: int) -> str:
+    """The deliveries that a year's rows come from: kind, landing time and rows of each file."""
+    return "; ".join(
+        sorted(f"{k} {r['landed_at']} {r['file_name']} {r['rows']}" for k in KINDS for r in files[k] if r["year"] == year)
     )
 
 
+def _years(files: dict) -> set[int]:
+    return {r["year"] for k in KINDS for r in files[k]}
+
+
+def history_path(root: str, table: str, folder: str) -> str:
+    """The lasting yearly table that belongs to one folder of cell tables."""
+    return f"{root}/{table}-{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def keep_history(
+    spark: SparkSession, folder: str, path: str, build: Callable[[DataFrame, DataFrame], DataFrame],
+    history_before_batch: bool,
+) -> int | None:
+    """Bring the stored history up to the newest delivery and return the year of that batch.
+
+    A year is built again only if its delivery is not the one that its stored rows were made from,
+    so a monthly run builds the delivered year and leaves all other partitions as they are.
+    """
+    batch, history, year = _chosen_files(spark, folder, history_before_batch)
+    stored = store.year_sources(spark, path)
+    for files in ({k: [r for r in history[k] if r["year"] not in _years(batch)] for k in KINDS}, batch):
+        new = {y: made_from(files, y) for y in _years(files) if stored.get(y) != made_from(files, y)}
+        if new:
+            chosen = {k: [r for r in files[k] if r["year"] in new] for k in KINDS}
+            store.replace_years(build(*cells_of(spark, folder, chosen)), path, new)
+    return year
+
+
 def newest_report_year(alpha: DataFrame, nmrc: DataFrame, exclude: int | None = None) -> int | None:
     """Greatest year having a report, from cells at catalog coordinates (no pivot needed).
 
@@ -104,29 +142,21 @@ def newest_report_year(alpha: DataFrame, nmrc: DataFrame, exclude: int | None =
 
 
 def replace_year(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Replace the newly delivered year in the written history with that delivery's reports.
+    """Replace the newly delivered year in the stored history with that delivery's reports.
 
-    The history as it stood before the batch is written first; then only the
-    batch year's partition gets a new version. Applying the batch again writes
-    the same partition again, so the result does not change.
+    The history is one lasting table; only partitions of years with another delivery than before
+    are written. Applying the batch again changes nothing.
     """
-    root = out_root or output_dir(spark)
-    (ba, bn), (ha, hn), _ = batch_and_history(spark, folder, history_before_batch=True)
     cols = ["report_id", "year", "ccn", "long_term_liabilities", "source_landed_at"]
 
-    def shape(a, n):
-        piv = pivot_cells(a, n, keep_network_mark=True, keep_landed_at=True)
-        rep = derive_reports(piv, keep_parts=True)
-        return rep.withColumnRenamed("landed_at", "source_landed_at").select(*cols)
-
-    table = f"history_{store.new_version()}"
-    store.write_table(shape(ha, hn), root, table, partition_by=["year"])
-    batch = shape(ba, bn)
-    store.replace_partitions(batch, root, table, "year")
-    return store.read_table(spark, root, table, partition_column="year").select(
-        F.col("report_id").cast("long"), F.col("year").cast("int"), "ccn",
-        "long_term_liabilities", "source_landed_at",
-    )
+    def build(alpha: DataFrame, nmrc: DataFrame) -> DataFrame:
+        pivoted = pivot_cells(alpha, nmrc, keep_network_mark=True, keep_landed_at=True)
+        return derive_reports(pivoted, keep_parts=True).withColumnRenamed("landed_at", "source_landed_at").select(*cols)
+
+    path = history_path(out_root or output_dir(spark), "history", folder)
+    if keep_history(spark, folder, path, build, history_before_batch=True) is None:
+        return build(*batch_and_history(spark, folder, True)[0])
+    return store.read_years(spark, path).select(*cols)
 
 
 def clean_year_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,20 +185,23 @@ def snapshot_from(
     return top_per_key(batch, "ccn", ["report_id"], smallest=True)
 
 
+def monthly_reports(alpha: DataFrame, nmrc: DataFrame) -> DataFrame:
+    """Reports as a monthly run builds them: average net income per year and hospital name."""
+    pivoted = pivot_cells(alpha, nmrc, keep_network_mark=True)
+    return derive_reports(pivoted, income_avg_keys=("year", "hospital_name"))
+
+
 def monthly_parts(spark: SparkSession, folder: str):
     """(history without the batch year, batch reports, batch year, newest history year).
 
     The batch is the newest-landed delivery pair; history holds every other
-    year from its latest delivery. Average net income is taken per year and
-    hospital name.
+    year from its latest delivery.
     """
-    (ba, bn), (ha, hn), year = batch_and_history(spark, folder, history_before_batch=False)
-    keys = ("year", "hospital_name")
-    batch = derive_reports(pivot_cells(ba, bn, keep_network_mark=True), income_avg_keys=keys)
-    history = derive_reports(pivot_cells(ha, hn, keep_network_mark=True), income_avg_keys=keys)
+    batch, (ha, hn), year = batch_and_history(spark, folder, history_before_batch=False)
+    history = monthly_reports(ha, hn)
     if year is not None:
         history = history.where(F.col("year") != F.lit(year))
-    return history, batch, year, newest_report_year(ha, hn, exclude=year)
+    return history, monthly_reports(*batch), year, newest_report_year(ha, hn, exclude=year)
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,27 +218,26 @@ def monthly_snapshot(
 ) -> DataFrame:
     """Month-end step: replace the batch year in history, keep a dated copy, build the snapshot.
 
-    Writes the history with the batch year's partition replaced, a dated copy
-    named by the run month (``history_MM_YYYY``) and the snapshot table.
+    The history is one lasting table of which only the delivered year is replaced. Its dated copy is
+    named by the run month (``history_MM_YYYY``); copy and snapshot are written anew each time.
     """
     root = out_root or output_dir(spark)
     run_date = run_date or _dt.date.today()
-    history, batch, year, newest = monthly_parts(spark, folder)
-    table = f"monthly_history_{store.new_version()}"
-    store.write_table(history, root, table, partition_by=["year"])
-    if year is not None:
-        store.replace_partitions(batch, root, table, "year")
-    written = store.read_table(spark, root, table, partition_column="year")
-    written = written.withColumn("year", F.col("year").cast("int")).select(*REPORT_COLUMNS)
-    store.write_table(written, root, f"history_{run_date:%m_%Y}", partition_by=["year"])
+    path = history_path(root, "monthly_history", folder)
+    year = keep_history(spark, folder, path, monthly_reports, history_before_batch=False)
     if year is None:
-        snap = written.limit(0)
-    else:
-        snap = snapshot_from(
-            written.where(F.col("year") != F.lit(year)), written.where(F.col("year") == F.lit(year)), year, newest
-        )
-    path = store.write_table(snap.select(*REPORT_COLUMNS), root, "snapshot")
-    return spark.read.parquet(path)
+        return current_snapshot(spark, folder)
+    history = store.read_years(spark, path).select(*REPORT_COLUMNS)
+    copy = store.write_table(history, root, f"history_{run_date:%m_%Y}", partition_by=["year"])
+    snapshot = snapshot_of(spark.read.parquet(copy).select(*REPORT_COLUMNS), year)
+    return spark.read.parquet(store.write_table(snapshot, root, "snapshot"))
+
+
+def snapshot_of(history: DataFrame, year: int) -> DataFrame:
+    """The snapshot of a history that already holds the batch of ``year``."""
+    others = history.where(F.col("year") != year)
+    newest = others.agg(F.max("year")).first()[0]
+    return snapshot_from(others, history.where(F.col("year") == year), year, newest)
 
 
 __all__ = [

@@ -1,31 +1,20 @@
-"""Versioned Parquet tables.
-
-Plain Parquet has no atomic replace, and overwriting a path that a running plan
-still reads corrupts the result. Every write here goes to a new version folder;
-a small append-only manifest (itself Parquet) records which version holds each
-table, or each partition of a table, and readers follow the newest entry.
-Nothing is ever deleted, so a failed job leaves the previous version current and
-a retried task simply rewrites its own files.
+"""Tables that jobs write, as plain Parquet folders.
+
+A result table gets a new folder for each run, so nothing overwrites rows that a running plan still
+reads. A yearly table is one lasting folder, partitioned by year and run: replacing a year appends
+its new rows under a new run, and readers take each year from its newest run, which partition
+pruning turns into a scan of those folders alone. Nothing is ever deleted, so a failed job leaves
+the earlier rows current.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("table", T.StringType(), False),
-        T.StructField("part", T.StringType(), True),  # partition value, null = whole table
-        T.StructField("path", T.StringType(), False),
-        T.StructField("version", T.StringType(), False),
-    ]
-)
 
 
 def new_version() -> str:
@@ -33,119 +22,49 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _manifest(root: str) -> str:
-    return f"{root}/_manifest"
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file system has a folder of this name."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
-def _record(spark: SparkSession, root: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _manifest(root)
-    )
+def write_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to a new folder of ``table`` and return its path."""
+    path = f"{root}/{table}/v={new_version()}"
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    return path
 
 
-def _entries(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    try:
-        man = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest(root))
-    except Exception as exc:  # no manifest yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return man.where(F.col("table") == table)
+def replace_years(df: DataFrame, path: str, made_from: Mapping[int | None, str]) -> None:
+    """Make ``df`` the content of the years that ``made_from`` names; all other years stay.
 
+    ``made_from`` says for each year what its rows were made from (see :func:`year_sources`). It is
+    kept in a row of its own, so a year without rows in ``df`` becomes empty.
+    """
+    marks = df.sparkSession.createDataFrame(list(made_from.items()), "year int, made_from string")
+    rows = df.withColumn("year", F.col("year").cast("int")).unionByName(marks, allowMissingColumns=True)
+    rows.withColumn("run", F.lit(new_version())).write.partitionBy("year", "run").mode("append").parquet(path)
 
-def write_table(
-    df: DataFrame, root: str, table: str, partition_by: list[str] | None = None
-) -> str:
-    """Write ``df`` as a new version of ``table`` and make it current."""
-    version = new_version()
-    path = f"{root}/{table}/v={version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    _record(df.sparkSession, root, [(table, None, path, version)])
-    return path
 
+def _newest_runs(table: DataFrame) -> list:
+    """Each year with its newest run and what it was made from: one row for each year."""
+    marks = table.where(F.col("made_from").isNotNull())
+    return marks.groupBy("year").agg(F.max(F.struct("run", "made_from")).alias("last")).select("year", "last.*").collect()
 
-def replace_partitions(df: DataFrame, root: str, table: str, column: str, cleared: Iterable = ()) -> str:
-    """Write the partitions present in ``df`` as a new version, leaving the others.
 
-    Only the partition values that ``df`` holds become current from the new
-    version; every other partition keeps its current version. Partition values
-    in ``cleared`` that ``df`` has no rows of become empty.
-    """
-    spark = df.sparkSession
-    version = new_version()
-    path = f"{root}/{table}/v={version}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(path)
-    written = spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()
-    for value in {str(v) for v in cleared} - {str(r[0]) for r in written}:
-        spark.createDataFrame([], df.drop(column).schema).write.parquet(f"{path}/{column}={value}")
-        written.append((value,))
-    rows = [
-        (table, str(r[0]), f"{path}/{column}={r[0]}", version)
-        for r in written
-        if r[0] is not None
-    ]
-    if rows:
-        _record(spark, root, rows)
-    return path
+def year_sources(spark: SparkSession, path: str) -> dict[int | None, str]:
+    """What the current rows of each year were made from; empty if the table was never written."""
+    if not is_folder(spark, path):
+        return {}
+    return {r["year"]: r["made_from"] for r in _newest_runs(spark.read.parquet(path))}
 
 
-def current_paths(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Paths that make up the current content of ``table`` (empty if never written)."""
-    entries = _entries(spark, root, table)
-    if entries is None:
-        return []
-    latest_whole = entries.where(F.col("part").isNull()).agg(F.max("version")).first()[0]
-    parts = entries.where(F.col("part").isNotNull())
-    if latest_whole is not None:
-        parts = parts.where(F.col("version") > latest_whole)
-    newest = (
-        parts.groupBy("part")
-        .agg(F.max(F.struct("version", "path")).alias("v"))
-        .select("part", "v.path")
-        .collect()
-    )
-    replaced = {r["part"] for r in newest}
-    paths = []
-    if latest_whole is not None:
-        whole = entries.where(
-            F.col("part").isNull() & (F.col("version") == latest_whole)
-        ).first()["path"]
-        paths.append((whole, replaced))
-    paths.extend((r["path"], None) for r in newest)
-    return paths
-
-
-def read_table(
-    spark: SparkSession, root: str, table: str, schema: T.StructType | None = None,
-    partition_column: str | None = None,
-) -> DataFrame | None:
-    """The current content of ``table``, or None if it was never written."""
-    entries = current_paths(spark, root, table)
-    if not entries:
-        return None
-    frames = []
-    for path, replaced in entries:
-        reader = spark.read
-        if schema is not None and partition_column is None:
-            reader = reader.schema(schema)
-        if replaced is None and partition_column:
-            # a single partition folder: restore its column from the folder name
-            value = path.rsplit("=", 1)[1]
-            df = reader.parquet(path).withColumn(partition_column, F.lit(value))
-        else:
-            df = reader.parquet(path)
-            if replaced and partition_column:
-                value = F.col(partition_column).cast("string")
-                df = df.where(value.isNull() | ~value.isin(sorted(replaced)))
-        frames.append(df)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    if schema is not None:
-        out = out.select(
-            [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
-    return out
+def read_years(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a yearly table that :func:`replace_years` wrote."""
+    table = spark.read.parquet(path)
+    current = F.lit(False)
+    for r in _newest_runs(table):
+        current = current | (F.col("year").eqNullSafe(F.lit(r["year"])) & (F.col("run") == r["run"]))
+    rows = table.where(current & F.col("made_from").isNull()).drop("run", "made_from")
+    return rows.withColumn("year", F.col("year").cast("int"))

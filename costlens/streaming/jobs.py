@@ -52,13 +52,6 @@ REPLIES_SCHEMA = T.StructType([
 # Plumbing
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def table_stream(
     spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
@@ -71,7 +64,7 @@ def table_stream(
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _is_dir(spark, path):
+    if store.is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -102,7 +95,7 @@ def _read_batches(spark: SparkSession, home: str, table: str, schema: T.StructTy
     """Rows of every batch of ``table``, each batch from its newest written run."""
     path = f"{home}/{table}"
     fields = [f for f in schema.fields if f.name not in ("batch", "run")]
-    if not _is_dir(spark, path):
+    if not store.is_folder(spark, path):
         empty = T.StructType(fields + [T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())])
         return spark.createDataFrame([], empty)
     rows = spark.read.schema(T.StructType(fields)).parquet(path)
@@ -191,7 +184,7 @@ def reply_cache_stream(spark: SparkSession, folder: str, home: str | None = None
 def _latest_version(spark: SparkSession, home: str, table: str, before: int | None = None) -> DataFrame | None:
     """The newest completed run of the newest batch (optionally the newest batch before ``before``)."""
     path = f"{home}/{table}"
-    if not _is_dir(spark, path):
+    if not store.is_folder(spark, path):
         return None
     jvm = spark.sparkContext._jvm
     fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -295,13 +288,13 @@ def refresh_on_arrival(spark: SparkSession, folder: str, home: str | None = None
     Both cell tables stream in landing order. Each micro-batch logs the
     deliveries it saw (kind, year, landed_at); every year touched by the batch
     whose both kinds have landed is rebuilt from the latest-landed delivery
-    of each kind and written as a new version of that year's partition, so a
+    of each kind and replaces that year in the stored table, so a
     late re-delivery of an old year replaces that year only. The average net
     income, which spans years, and the flag that uses it are computed over the
     assembled table when it is read.
     """
     home = home or stream_home(spark, "refresh_on_arrival", folder)
-    root = f"{home}/tables"
+    path = f"{home}/tables/reports"
     both = None
     for kind in ("alpha", "nmrc"):
         s = _cell_stream(spark, folder, kind).select(
@@ -329,17 +322,16 @@ def refresh_on_arrival(spark: SparkSession, folder: str, home: str | None = None
         alpha = keep_deliveries(read_cell_table(spark_, folder, "alpha"), chosen["alpha"])
         nmrc = keep_deliveries(read_cell_table(spark_, folder, "nmrc"), chosen["nmrc"])
         rows = derive_reports(pivot_cells(alpha, nmrc, keep_network_mark=True))
-        store.replace_partitions(rows.drop("net_income_avg", "flag_low_debt"), root, "reports", "year")
+        landed = {y: "; ".join(f"{k} {current[(k, y)]}" for k in ("alpha", "nmrc")) for y in ready}
+        store.replace_years(rows.drop("net_income_avg", "flag_low_debt"), path, landed)
 
     writer = both.writeStream.foreachBatch(rebuild)
     run_available(writer, f"{home}/checkpoint")
-    table = store.read_table(spark, root, "reports", partition_column="year")
-    if table is None:
+    if not store.is_folder(spark, path):
         from costlens.plans.reports import reports
 
         return reports(spark, folder).limit(0)
-    table = table.withColumn("year", F.col("year").cast("int"))
-    return with_income_average(table).select(*REPORT_COLUMNS)
+    return with_income_average(store.read_years(spark, path)).select(*REPORT_COLUMNS)
 
 
 def with_income_average(table: DataFrame) -> DataFrame:

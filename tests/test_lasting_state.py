@@ -49,13 +49,15 @@ def test_a_long_chain_is_one_component(spark):
     assert [tuple(r) for r in found.groupBy("component").count().collect()] == [(0, 301)]
 
 
-def test_partitions_are_cleared_and_null_ones_stay(spark, tmp_path):
-    root = str(tmp_path)
+def test_years_are_cleared_and_null_ones_stay(spark, tmp_path):
+    path = str(tmp_path / "t")
     first = spark.createDataFrame([(1, 2020), (2, 2021), (3, None)], "id int, year int")
-    store.write_table(first, root, "t", ["year"])
-    store.replace_partitions(first.where("id > 9"), root, "t", "year", cleared=[2021])
-    left = store.read_table(spark, root, "t", first.schema, "year")
+    store.replace_years(first, path, {2020: "first", 2021: "first", None: "first"})
+    store.replace_years(first.where("id > 9"), path, {2021: "second"})
+    left = store.read_years(spark, path)
+    assert left.columns == ["id", "year"]
     assert sorted(r["id"] for r in left.collect()) == [1, 3]
+    assert store.year_sources(spark, path) == {2020: "first", 2021: "second", None: "first"}
 
 
 def test_a_huge_control_code_has_no_label(spark):

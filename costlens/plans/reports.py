@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import catalog
@@ -14,6 +14,7 @@ from costlens.operators.reports import REPORT_COLUMNS, derive_reports
 from costlens.operators.reshape import NETWORK_MARK, pivot_cells
 from costlens.session import output_dir
 from costlens.sources import store
+from costlens.sources.archives import read_records
 from costlens.sources.cells import current_cells, delivered_files, read_cell_table
 
 log = logging.getLogger(__name__)
@@ -39,39 +40,58 @@ def reports(spark: SparkSession, folder: str, keep_parts: bool = False) -> DataF
     return derive_reports(current_pivot(spark, folder), keep_parts=keep_parts)
 
 
-def missing_years(spark: SparkSession, folder: str, first_year: int = FIRST_YEAR) -> list[int]:
+def missing_years(alpha: DataFrame, nmrc: DataFrame, first_year: int = FIRST_YEAR) -> list[int]:
     """Years from ``first_year`` to the newest delivered that lack a file of either kind.
 
     Read from the per-file delivery listing (one row per file), not the cells.
     """
-    found = {
-        kind: {r["year"] for r in delivered_files(read_cell_table(spark, folder, kind)) if r["year"] is not None}
-        for kind in ("alpha", "nmrc")
-    }
-    every = found["alpha"] | found["nmrc"]
-    if not every:
-        return []
-    return [
-        y for y in range(first_year, max(every) + 1)
-        if y not in found["alpha"] or y not in found["nmrc"]
-    ]
+    found = [{r["year"] for r in delivered_files(cells) if r["year"] is not None} for cells in (alpha, nmrc)]
+    newest = max(found[0] | found[1], default=first_year - 1)
+    return [y for y in range(first_year, newest + 1) if y not in found[0] & found[1]]
 
 
-def full_refresh(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+def write_reports(alpha: DataFrame, nmrc: DataFrame, root: str) -> DataFrame:
     """Build the report table from every year's current cells and write it by year.
 
-    The new table is written as a new version partitioned by ``year`` and
-    replaces the previous one; the returned frame reads the written table, so
-    later steps start from the files instead of recomputing the pivot. Years
-    without a file of both kinds are logged in the job description.
+    The returned frame reads the written table, so later steps start from the files instead of
+    recomputing the pivot. Years without a file of both kinds are logged.
     """
-    root = out_root or output_dir(spark)
-    gaps = missing_years(spark, folder)
+    spark = alpha.sparkSession
+    gaps = missing_years(alpha, nmrc)
     if gaps:
-        log.warning("full_refresh: no file of one or both kinds for years %s", gaps)
-    spark.sparkContext.setJobDescription(f"full_refresh: missing years {gaps}")
-    path = store.write_table(reports(spark, folder), root, "reports", partition_by=["year"])
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+        log.warning("no cell file of one or both kinds for years %s", gaps)
+    spark.sparkContext.setJobDescription(f"report table, missing years {gaps}")
+    built = derive_reports(pivot_cells(current_cells(alpha), current_cells(nmrc), keep_network_mark=True))
+    path = store.write_table(built, root, "reports", partition_by=["year"])
+    return spark.read.schema(built.schema).parquet(path).select(*REPORT_COLUMNS)
+
+
+def full_refresh(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Build the report table from the cell tables and write it by year (see :func:`write_reports`)."""
+    alpha, nmrc = (read_cell_table(spark, folder, kind) for kind in ("alpha", "nmrc"))
+    return write_reports(alpha, nmrc, out_root or output_dir(spark))
+
+
+def refresh_from_files(spark: SparkSession, landing: str, out_root: str | None = None) -> DataFrame:
+    """Build the report table straight from landed cell files, zipped or plain CSV, and write it by year.
+
+    All records are written once, by kind, with rejected ones in a partition of their own that keeps
+    their file names. Empty text counts as null, since CSV files don't tell them apart.
+    """
+    root = out_root or output_dir(spark)
+    records = read_records(spark, landing).withColumn("is_cell", F.col("rejected").isNull())
+    path = store.write_table(records, root, "landed_records", partition_by=["is_cell", "kind"])
+    landed = spark.read.schema(records.schema).parquet(path)
+    rejected = landed.where("NOT is_cell").groupBy("file_name").count().collect()  # at most one row for each file
+    for row in rejected:
+        log.warning("%s: %s records are no cells and stand in %s", row["file_name"], row["count"], path)
+    value = F.when(F.col("value") != "", F.col("value"))
+
+    def cells(kind: str, value: Column) -> DataFrame:
+        columns = ["report_id", "worksheet", "line", "col", value.alias("value"), "file_name", "landed_at"]
+        return landed.where(F.col("is_cell") & (F.col("kind") == kind)).select(*columns)
+
+    return write_reports(cells("alpha", value), cells("nmrc", value.try_cast("double")), root)
 
 
 def latest_reports(rep: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Yearly ZIP archives of cost-report cells.
-
-Each archive holds CSV members named ``hosp10_<year>_alpha.csv`` and
-``hosp10_<year>_nmrc.csv`` (any letter case): headerless rows of report id,
-worksheet, line, column and value. A ZIP cannot be split, so each archive is
-one task: the archive list is spread one per partition, and each task streams
-its members in row chunks into typed cell rows. Archive bytes are read inside
-the task (through Arrow's file systems), never shipped through a shuffle.
+"""Landed cell files: yearly ZIP archives and plain CSV files.
+
+Files are named ``hosp10_<year>_alpha.csv`` and ``hosp10_<year>_nmrc.csv`` (any letter case), plain or
+as members of archives: headerless records of report id, worksheet, line, column and value. A record
+that has another number of fields, or no number where one belongs, is no cell; it is kept as it came,
+with the name of its file, so nothing is lost without a trace.
+
+An archive cannot be split, and text values may hold line breaks, so each of these files is one task
+that streams it in chunks. Plain numeric files, by far the largest, are split like any CSV table.
 """
 
 from __future__ import annotations
@@ -16,25 +17,18 @@ import re
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MEMBER = re.compile(r"hosp10_(\d{4})_(alpha|nmrc)\.csv$", re.IGNORECASE)
+from costlens.sources.cells import pad_left
+
+NAME = re.compile(r"hosp10_(\d{4})_(alpha|nmrc)\.csv$", re.IGNORECASE)
+FIELDS = ("report_id", "worksheet", "line", "col", "value")
 CHUNK_ROWS = 50_000
 
-ARCHIVE_CELLS = T.StructType([
-    T.StructField("archive", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("report_id", T.LongType()),
-    T.StructField("worksheet", T.StringType()),
-    T.StructField("line", T.IntegerType()),
-    T.StructField("col", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
+_TEXT = ("archive", "file_name", "landed_at", *FIELDS, "rejected")
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in _TEXT)
 
 
 def _open(path: str):
@@ -44,55 +38,81 @@ def _open(path: str):
     return filesystem.open_input_file(inner)
 
 
-def _cells_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in ARCHIVE_CELLS.fields]
-    for pdf in batches:
-        for path in pdf["path"]:
-            with _open(path) as raw, zipfile.ZipFile(raw) as zf:
-                for member in zf.namelist():
-                    m = MEMBER.search(member.rsplit("/", 1)[-1])
-                    if not m:
-                        continue
-                    year, kind = int(m.group(1)), m.group(2).lower()
-                    with zf.open(member) as fh:
-                        reader = csv.reader(io.TextIOWrapper(fh, encoding="utf-8", newline=""))
-                        chunk = []
-                        for rec in reader:
-                            if not rec:
-                                continue  # an empty line
-                            fields = (rec + [None] * 5)[:5]  # a short row lacks its last fields
-                            chunk.append((path, member, kind, year, *fields))
-                            if len(chunk) >= CHUNK_ROWS:
-                                yield _frame(chunk, cols)
-                                chunk = []
-                        if chunk:
-                            yield _frame(chunk, cols)
-
-
-def _frame(chunk: list[tuple], cols: list[str]) -> pd.DataFrame:
-    pdf = pd.DataFrame(chunk, columns=cols)
-    pdf["report_id"] = pd.to_numeric(pdf["report_id"], errors="coerce").astype("Int64")
-    pdf["line"] = pd.to_numeric(pdf["line"], errors="coerce").astype("Int32")
-    pdf["year"] = pdf["year"].astype("int32")
-    return pdf
+def _members(path: str) -> Iterator[tuple[str, io.BufferedIOBase]]:
+    """The cell files in an archive, or the file itself."""
+    with _open(path) as raw:
+        if not path.lower().endswith(".zip"):
+            yield path, raw
+            return
+        with zipfile.ZipFile(raw) as archive:
+            for name in archive.namelist():
+                if NAME.search(name):
+                    with archive.open(name) as member:
+                        yield name, member
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunk(columns: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=list(_TEXT))
+
+    for batch in batches:
+        for path, landed_at in zip(*(batch.column(c).to_pylist() for c in ("path", "landed_at"))):
+            for name, member in _members(path):
+                rows = []
+                for record in csv.reader(io.TextIOWrapper(member, encoding="utf-8", newline="")):
+                    if len(record) == len(FIELDS):
+                        rows.append((path, name, landed_at, *record, None))
+                    elif record:  # not an empty line
+                        rows.append((path, name, landed_at, *[None] * len(FIELDS), ",".join(record)))
+                    if len(rows) == CHUNK_ROWS:
+                        yield chunk(list(zip(*rows)))
+                        rows = []
+                if rows:
+                    yield chunk(list(zip(*rows)))
+
+
+def _landing_time(path: Column, modified: Column) -> Column:
+    """From a folder named like ``20240411T062000`` above the file, else when the file was written."""
+    stamp = F.try_to_timestamp(F.regexp_extract(path, r"/(\d{8}T\d{6})/", 1), F.lit("yyyyMMdd'T'HHmmss"))
+    return F.coalesce(stamp, modified).cast("timestamp_ntz").cast("string")
+
+
+def read_records(spark: SparkSession, path: str, glob: str = "*.{zip,ZIP,Zip,csv,CSV,Csv}") -> DataFrame:
+    """Every record of the landed files under ``path``, cells and rejected ones.
+
+    Columns: ``archive`` (the file), ``file_name`` (the member of an archive, else the file), ``kind``,
+    ``year``, ``landed_at``, the five fields (values stay text, column codes get five digits) and
+    ``rejected``, the record as it came where it is no cell, else null.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    files = listing.load(path).select("path", _landing_time(F.col("path"), F.col("modificationTime")).alias("landed_at"))
+    # One row for each yearly delivery.
+    found = [r for r in files.collect() if r["path"].lower().endswith(".zip") or NAME.search(r["path"])]
+    split = [r["path"] for r in found if r["path"].lower().endswith("_nmrc.csv")]
+    whole = [tuple(r) for r in found if r["path"] not in set(split)]
+    one_each = spark.sparkContext.parallelize(whole, max(1, len(whole)))
+    records = spark.createDataFrame(one_each, "path string, landed_at string").mapInArrow(_read_files, _TEXT_SCHEMA)
+    if split:
+        schema = ", ".join(f"{name} string" for name in (*FIELDS, "rejected"))
+        reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", "rejected").option("escape", '"')
+        plain = reader.csv(split)
+        file, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+        records = records.unionByName(plain.select(
+            file.alias("archive"), file.alias("file_name"), _landing_time(file, modified).alias("landed_at"),
+            *FIELDS, "rejected",
+        ))
+    number, line = F.expr("try_cast(report_id AS bigint)"), F.expr("try_cast(line AS int)")
+    as_it_came = F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in FIELDS])
+    rejected = F.coalesce("rejected", F.when(number.isNull() | line.isNull(), as_it_came))
+    name = F.lower("file_name")
+    return records.select(
+        "archive", "file_name", F.regexp_extract(name, r"_(alpha|nmrc)\.csv$", 1).alias("kind"),
+        F.regexp_extract(name, r"hosp10_(\d{4})_\w+\.csv$", 1).cast("int").alias("year"),
+        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), number.alias("report_id"), "worksheet",
+        line.alias("line"), pad_left(F.col("col"), 5).alias("col"), "value", rejected.alias("rejected"),
+    )
 
 
 def read_cell_archives(spark: SparkSession, path: str, glob: str = "*.[zZ][iI][pP]") -> DataFrame:
-    """Raw cells from every CSV member of the ZIP archives under ``path``.
-
-    Values stay text as delivered (numeric members included); column codes
-    are padded to five digits as elsewhere.
-    """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).option(
-        "recursiveFileLookup", "true"
-    ).load(path).select("path")
-    # One row per archive file: the list is as long as the number of yearly
-    # deliveries, so it is collected and laid out one archive per partition.
-    paths = sorted(r["path"] for r in listing.collect())
-    if not paths:
-        return spark.createDataFrame([], ARCHIVE_CELLS)
-    one_each = spark.createDataFrame(
-        spark.sparkContext.parallelize([(p,) for p in paths], len(paths)), "path string"
-    )
-    cells = one_each.mapInPandas(_cells_of, ARCHIVE_CELLS)
-    return cells.withColumn("col", F.when(F.length("col") < 5, F.lpad("col", 5, "0")).otherwise(F.col("col")))
+    """Raw cells from every CSV member of the ZIP archives under ``path``, without rejected records."""
+    return read_records(spark, path, glob).where(F.col("rejected").isNull()).drop("rejected", "landed_at")

@@ -15,7 +15,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,3 +82,50 @@ def record_replies(replies: DataFrame, root: str, table: str = "geocode_replies_
     numbered = replies.withColumn("reply_id", F.monotonically_increasing_id())
     path = store.write_table(numbered, root, table)
     return replies.sparkSession.read.parquet(path)
+
+
+ANSWER_SCHEMA = "ccn string, run_no int, latitude double, longitude double"
+
+
+def _numbered(work: DataFrame, size: int, path: str) -> DataFrame:
+    """Add ``batch``, from 1, to rows in ccn order, sorted in ranges that are saved once."""
+    ranged = work.repartitionByRange("ccn").withColumn("part", F.spark_partition_id())
+    ranged = store.write_once(ranged, f"{path}/sorted")
+    sizes = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("n"))  # one row for each range
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    row = F.row_number().over(Window.partitionBy("part").orderBy("ccn"))
+    ranked = ranged.withColumn("row", row).join(F.broadcast(sizes), "part")
+    return ranked.select(*work.columns, F.ceil((F.col("before") + F.col("row")) / size).cast("int").alias("batch"))
+
+
+def answer_in_batches(
+    work: DataFrame, answer: Callable[[DataFrame], DataFrame], path: str, size: int = 250,
+    most_batches: int | None = None,
+) -> DataFrame:
+    """Answer ``work`` (``ccn``, ``full_address``) batch by batch, each saved before the next begins.
+
+    ``answer`` maps the rows of a batch to ``ccn, latitude, longitude``, a row for each call made. The
+    work list is saved at ``path`` first, in ccn order, so calling again, in this session or another,
+    goes on behind the last saved batch and pays for no call twice; on a finished list it makes none.
+    Stops after ``most_batches`` batches. Returns every saved call with its ``batch`` and ``run_no``,
+    which counts from 1 the times that this function was called with work left.
+    """
+    spark = work.sparkSession
+    listed = store.write_once(_numbered(work.select("ccn", "full_address"), size, path), f"{path}/work")
+    batches = listed.agg(F.max("batch")).first()[0] or 0
+    left = [n for n in range(1, batches + 1) if not store.is_written(spark, f"{path}/answers/batch={n}")]
+
+    def saved() -> DataFrame:
+        schema = f"{ANSWER_SCHEMA}, batch int"
+        if not store.is_folder(spark, f"{path}/answers"):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{path}/answers")
+
+    run_no = (saved().agg(F.max("run_no")).first()[0] or 0) + 1
+    for number in left[:most_batches]:
+        answers = answer(listed.where(F.col("batch") == number)).select(
+            "ccn", F.lit(run_no).alias("run_no"), "latitude", "longitude"
+        )
+        store.write_once(answers, f"{path}/answers/batch={number}")
+    return saved()

@@ -110,6 +110,14 @@ def pairs_within(points: DataFrame, max_miles: float, radius: float = EARTH_RADI
     return cand.where((F.col("id") < F.col("id2")) & (F.col("angle") * radius <= max_miles))
 
 
+def close_neighbors(points: DataFrame, max_miles: float, rule: NeighborRule = LIVE_RULE) -> DataFrame:
+    """The ``id`` of every point with a counting neighbour at most ``max_miles`` away, in one grid round."""
+    slack = 0.1 if rule.rounded else 0.0
+    near = grid_candidates(points, points, (max_miles + slack) / rule.radius)
+    distance = rule.distance(F.col("angle"))
+    return near.where(rule.counts(distance) & (distance <= max_miles)).select("id").distinct()
+
+
 def nearest(
     points: DataFrame,
     rules: tuple[NeighborRule, ...] = (LIVE_RULE,),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions import geocode as G
 from costlens.functions import ids
+from costlens.operators.geocode import answer_in_batches
 from costlens.operators.grouping import top_per_key
 from costlens.plans.reports import latest_reports, reports
 from costlens.session import output_dir
@@ -123,6 +124,11 @@ def merge_geocodes(candidates: DataFrame, policy: str) -> DataFrame:
     return picked.select("ccn", F.lit(policy).alias("policy"), "latitude", "longitude", "source")
 
 
+def merged_geocodes(spark: SparkSession, folder: str, policy: str) -> DataFrame:
+    """The stored cache and all provider answers merged under one policy (not written)."""
+    return merge_geocodes(_candidates(spark, folder), policy)
+
+
 def upsert_geocodes(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Merge provider answers into the cache under the three policies.
 
@@ -314,6 +320,35 @@ def geocode_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
     return spark.read.parquet(path)
 
 
+def resumed_lookup_run(
+    spark: SparkSession, folder: str, size: int = 250, out_root: str | None = None
+) -> DataFrame:
+    """Answer the work list in saved batches, stopped half way and resumed, then merge the answers.
+
+    Each facility's latest status-style reply is its answer; a missing or failed one gives nulls. The
+    merged cache is written as a new version.
+    """
+    root = out_root or output_dir(spark)
+    path = f"{root}/lookup_runs/v={store.new_version()}"
+    replies_ = latest_replies(spark, folder, "status").select("ccn", "latitude", "longitude")
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return batch.join(replies_, "ccn", "left")
+
+    work = spark.read.parquet(store.write_table(worklist(spark, folder), root, "geocode_worklist"))
+    batches = -(-work.count() // size)
+    answer_in_batches(work, answer, path, size, most_batches=-(-batches // 2))
+    calls = answer_in_batches(work, answer, path, size)
+    result = calls.groupBy("ccn").agg(
+        F.min("batch").alias("batch"), F.min("run_no").alias("run_no"), F.count(F.lit(1)).alias("calls"),
+        F.max("latitude").alias("latitude"), F.max("longitude").alias("longitude"),
+    )
+    kept = latest_stored(spark, folder).select("ccn", "latitude", "longitude", "source")
+    answered = result.select("ccn", "latitude", "longitude", F.lit("provider").alias("source"))
+    store.write_table(kept.join(answered, "ccn", "left_anti").unionByName(answered), root, "geocode_cache")
+    return result
+
+
 def valid_patches(spark: SparkSession, folder: str) -> DataFrame:
     """Hand edits read as numbers, range-checked, both halves present; first edit per facility."""
     p = _read(spark, folder, "geocode_patches")

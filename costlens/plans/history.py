@@ -80,6 +80,16 @@ def _chosen_files(spark: SparkSession, folder: str, history_before_batch: bool):
     return batch, history, year
 
 
+def all_deliveries(spark: SparkSession, folder: str) -> list[tuple]:
+    """(landed_at, year, files by kind) of every delivered pair of files, in the order of landing."""
+    pairs: dict = {}
+    for kind, cells in zip(KINDS, _cells(spark, folder)):
+        for file in delivered_files(cells):
+            if file["year"] is not None:
+                pairs.setdefault((file["landed_at"], file["year"]), {k: [] for k in KINDS})[kind].append(file)
+    return [(*pair, pairs[pair]) for pair in sorted(pairs)]
+
+
 def cells_of(spark: SparkSession, folder: str, files: dict) -> tuple[DataFrame, DataFrame]:
     """The text and the numeric cells of the given files of either kind."""
     alpha, nmrc = _cells(spark, folder)

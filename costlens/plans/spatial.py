@@ -158,6 +158,13 @@ def screen_snapshot(
     }).drop("_d")
 
 
+def eligible_facilities(snapshot: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """The facilities that :func:`screen_snapshot` flags as eligible, without their distances."""
+    fits = labels.not_cah(F.col("facility_type")) & labels.is_rural(F.col("rural_urban"))
+    close = S.close_neighbors(S.located(snapshot.select("ccn").join(coordinates, "ccn")), ISOLATION_MILES)
+    return snapshot.where(fits).join(close.withColumnRenamed("id", "ccn"), "ccn", "left_anti")
+
+
 SCREEN_COLUMNS = ["ccn", "report_id", "year", "latitude", "longitude", "min_neighbor_distance",
                   "has_neighbors", "eligible_for_cah"]
 

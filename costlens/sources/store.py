@@ -15,6 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def new_version() -> str:
@@ -29,6 +30,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has written the whole folder: it marks one with ``_SUCCESS`` at its end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """The rows at ``path``, written from ``df`` unless an earlier run has done so."""
+    spark = df.sparkSession
+    if not is_written(spark, path):
+        df.write.mode("append").parquet(path)  # a write that broke off left nothing that readers see
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` to a new folder of ``table`` and return its path."""
     path = f"{root}/{table}/v={new_version()}"
@@ -60,9 +75,16 @@ def year_sources(spark: SparkSession, path: str) -> dict[int | None, str]:
     return {r["year"]: r["made_from"] for r in _newest_runs(spark.read.parquet(path))}
 
 
-def read_years(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a yearly table that :func:`replace_years` wrote."""
-    table = spark.read.parquet(path)
+def read_years(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current rows of a yearly table that :func:`replace_years` wrote.
+
+    With the ``schema`` of the rows no file is opened to find it.
+    """
+    reader = spark.read
+    if schema is not None:
+        kept = T.StructType([f for f in schema if f.name != "year"])
+        reader = reader.schema(kept.add("made_from", "string").add("year", "integer").add("run", "string"))
+    table = reader.parquet(path)
     current = F.lit(False)
     for r in _newest_runs(table):
         current = current | (F.col("year").eqNullSafe(F.lit(r["year"])) & (F.col("run") == r["run"]))

@@ -121,3 +121,46 @@ def next_in_order(
     last_in_range = F.col("_after").isNull() & (F.col(f"_next_first.{key}") == F.col(key))
     nxt = F.when(same_in_range, F.col("_after.v")).when(last_in_range, F.col(f"_next_first.{value}"))
     return step.withColumn(name, nxt).drop("_range", "_after", "_next_first")
+
+
+def latest_before(
+    df: DataFrame, key: str, order: list[str], values: dict[str, str], partitions: int | None = None
+) -> DataFrame:
+    """Add to each row the latest earlier non-null value of its key: an as-of join of mixed events.
+
+    ``values`` maps new columns to the columns they look back on. Rows are sorted in ranges over
+    (key, order), so a key that holds a third of all rows spreads over many tasks; each range looks
+    back on its own rows, and one row for each range carries the last values over its border. The
+    ranged rows are checkpointed to the shared folder so both uses see the same ranges. Rows with a
+    null key are dropped.
+    """
+    from pyspark.sql import Window
+
+    from costlens.session import work_dir
+
+    spark = df.sparkSession
+    work_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.where(F.col(key).isNotNull()).repartitionByRange(n, key, *order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+    def keyed(column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.struct(F.col(key).alias("k"), F.col(column).alias("v")))
+
+    def earlier(by: Column) -> Column:
+        return F.last(by, ignorenulls=True)
+
+    inside = Window.partitionBy("_range").orderBy(key, *order).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy("_range").agg(*[
+        F.max_by(keyed(c), F.when(F.col(c).isNotNull(), F.struct(key, *order))).alias(name) for name, c in values.items()
+    ])
+    carried = ends.select("_range", *[earlier(F.col(name)).over(ranges).alias(f"_carried_{name}") for name in values])
+    looked = ranged.select("*", *[earlier(keyed(c)).over(inside).alias(f"_inside_{name}") for name, c in values.items()])
+    looked = looked.join(F.broadcast(carried), "_range", "left")
+    found = {}
+    for name in values:
+        last = F.coalesce(f"_inside_{name}", f"_carried_{name}")
+        found[name] = F.when(last["k"] == F.col(key), last["v"])
+    helpers = [f"_{part}_{name}" for part in ("inside", "carried") for name in values]
+    return looked.withColumns(found).drop("_range", *helpers)

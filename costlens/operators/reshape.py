@@ -34,6 +34,7 @@ def pivot_cells(
     keep_network_mark: bool = False,
     by_delivery: bool = False,
     keep_landed_at: bool = False,
+    keep_least: bool = False,
 ) -> DataFrame:
     """One row per (report_id, year) with a cell at any catalog coordinate.
 
@@ -43,7 +44,7 @@ def pivot_cells(
     ``keep_network_mark`` a column records whether the network cell exists.
     ``by_delivery`` builds one row per report and delivery (``landed_at`` is
     then part of the key); ``keep_landed_at`` adds the latest ``landed_at`` of
-    the cells a row came from.
+    the cells a row came from; ``keep_least`` adds each field's smallest value as ``least_<field>``.
     """
     keys = list(REPORT_KEY) + (["landed_at"] if by_delivery else [])
     fields = tuple(fields)
@@ -59,6 +60,8 @@ def pivot_cells(
         for f in kind_fields:
             here = (F.col("worksheet") == f.worksheet) & (F.col("line") == f.line) & (F.col("col") == f.col)
             aggs.append(F.max(F.when(here, value)).alias(f.name))
+            if keep_least:
+                aggs.append(F.min(F.when(here, value)).alias(f"least_{f.name}"))
             if kind == "alpha" and keep_network_mark and f.name == "network":
                 aggs.append(F.max(F.when(here, F.lit(1))).alias(NETWORK_MARK))
         if keep_landed_at and not by_delivery:
@@ -77,7 +80,7 @@ def pivot_cells(
     if keep_landed_at and not by_delivery:
         stamps = [F.col(c) for c in ("_landed_alpha", "_landed_nmrc") if c in wide.columns]
         wide = wide.withColumn("landed_at", F.greatest(*stamps) if len(stamps) > 1 else stamps[0])
-    out = keys + [f.name for f in fields]
+    out = keys + [f.name for f in fields] + [f"least_{f.name}" for f in fields if keep_least]
     if keep_network_mark and "network" in {f.name for f in alpha_fields}:
         out.append(NETWORK_MARK)
     if keep_landed_at and not by_delivery:

@@ -123,6 +123,7 @@ def nearest(
     rules: tuple[NeighborRule, ...] = (LIVE_RULE,),
     start_miles: float | None = None,
     growth: float = 8.0,
+    asked: DataFrame | None = None,
 ) -> DataFrame:
     """Per located point and rule: nearest counting neighbour and its distance.
 
@@ -135,6 +136,9 @@ def nearest(
     much more than a point's neighbourhood: up to ``SPARSE_POINTS`` points it
     sits just above the 35-mile isolation test (most points settle in one
     round), and it falls with the square root of the point count beyond.
+
+    ``asked`` limits the search to its points (``id``); each may name another in ``skip`` that does not
+    count, so asking again with the nearest one skipped finds the second nearest.
     """
     spark = points.sparkSession
     work_dir(spark)
@@ -142,13 +146,16 @@ def nearest(
     if start_miles is None:
         n = pts.count()
         start_miles = max(MIN_START_MILES, SPARSE_START_MILES * math.sqrt(SPARSE_POINTS / max(n, SPARSE_POINTS)))
-    query = pts
+    query = pts if asked is None else pts.join(asked.select("id"), "id", "left_semi")
+    skips = asked is not None and "skip" in asked.columns
     radius_ref = max(r.radius for r in rules)
     angle = start_miles / radius_ref
     rounds = []
     while True:
         final = angle >= math.pi
         cand = grid_candidates(query, pts, min(angle, math.pi))
+        if skips:
+            cand = cand.join(asked, "id").where(F.col("id2") != F.col("skip"))
         aggs = []
         for r in rules:
             d = r.distance(F.col("angle"))

@@ -61,7 +61,7 @@ def dedupe_reports(spark: SparkSession, folder: str) -> DataFrame:
     return picked.select(*PIVOT_COLUMNS)
 
 
-def _chosen_files(spark: SparkSession, folder: str, history_before_batch: bool):
+def chosen_files(spark: SparkSession, folder: str, history_before_batch: bool):
     """The files of the newest-landed delivery and those of history, by kind, and the batch year.
 
     The delivered files of both kinds are listed once (one row per file). The batch is every file
@@ -98,7 +98,7 @@ def cells_of(spark: SparkSession, folder: str, files: dict) -> tuple[DataFrame,
 
 def batch_and_history(spark: SparkSession, folder: str, history_before_batch: bool):
     """Cells of the newest-landed delivery pair, of every year's current delivery, and the batch year."""
-    batch, history, year = _chosen_files(spark, folder, history_before_batch)
+    batch, history, year = chosen_files(spark, folder, history_before_batch)
     return cells_of(spark, folder, batch), cells_of(spark, folder, history), year
 
 
@@ -109,7 +109,7 @@ def made_from(files: dict, year: int) -> str:
     )
 
 
-def _years(files: dict) -> set[int]:
+def years_in(files: dict) -> set[int]:
     return {r["year"] for k in KINDS for r in files[k]}
 
 
@@ -127,10 +127,10 @@ def keep_history(
     A year is built again only if its delivery is not the one that its stored rows were made from,
     so a monthly run builds the delivered year and leaves all other partitions as they are.
     """
-    batch, history, year = _chosen_files(spark, folder, history_before_batch)
+    batch, history, year = chosen_files(spark, folder, history_before_batch)
     stored = store.year_sources(spark, path)
-    for files in ({k: [r for r in history[k] if r["year"] not in _years(batch)] for k in KINDS}, batch):
-        new = {y: made_from(files, y) for y in _years(files) if stored.get(y) != made_from(files, y)}
+    for files in ({k: [r for r in history[k] if r["year"] not in years_in(batch)] for k in KINDS}, batch):
+        new = {y: made_from(files, y) for y in years_in(files) if stored.get(y) != made_from(files, y)}
         if new:
             chosen = {k: [r for r in files[k] if r["year"] in new] for k in KINDS}
             store.replace_years(build(*cells_of(spark, folder, chosen)), path, new)

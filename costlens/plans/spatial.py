@@ -181,6 +181,44 @@ def cah_screening_run(spark: SparkSession, folder: str, out_root: str | None = N
     return spark.read.parquet(path).select(*SCREEN_COLUMNS)
 
 
+def closure_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rural hospitals whose only close neighbour keeps them from being eligible.
+
+    Two searches in the widening grid find the nearest and the second nearest counting neighbour; the
+    second one only asks facilities whose nearest is close.
+    """
+    snap = with_coordinates(current_snapshot(spark, folder), spark, folder).select(
+        "ccn", "facility_type", "rural_urban", "latitude", "longitude"
+    )
+    snap = spark.read.parquet(store.write_table(snap, output_dir(spark), "located_snapshot"))
+    points = S.located(snap)
+    asked = snap.where(labels.not_cah(F.col("facility_type")) & labels.is_rural(F.col("rural_urban")))
+    first = S.nearest(points, (S.LIVE_RULE,), asked=asked.select(F.col("ccn").alias("id")))
+    close = first.where(F.col("distance_live") <= ISOLATION_MILES).select(
+        "id", F.col("nearest_live").alias("skip"), F.col("distance_live").alias("neighbor_distance")
+    )
+    close = spark.read.parquet(store.write_table(close, output_dir(spark), "close_neighbors"))
+    second = S.nearest(points, (S.LIVE_RULE,), asked=close.select("id", "skip")).select(
+        "id", F.coalesce("distance_live", F.lit(NO_NEIGHBOR)).alias("next_distance")
+    )
+    return close.join(second, "id").where(F.col("next_distance") > ISOLATION_MILES).select(
+        F.col("id").alias("ccn"), F.col("skip").alias("neighbor_ccn"), "neighbor_distance", "next_distance"
+    )
+
+
+def state_eligibility_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities screened, located, rural, isolated and eligible in each state and snapshot year."""
+    screened = screen_snapshot(current_snapshot(spark, folder), spark, folder)
+    state = F.upper(F.trim("state"))
+    return screened.groupBy(F.when(state != "", state).alias("state"), "year").agg(
+        F.count(F.lit(1)).alias("screened"),
+        F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("located"),
+        F.count_if(F.col("rural_urban") == "Rural").alias("rural"),
+        F.count_if(F.col("min_neighbor_distance") > ISOLATION_MILES).alias("isolated"),
+        F.count_if(F.col("eligible_for_cah") == 1).alias("eligible"),
+    )
+
+
 def cah_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot eligibility under the live rule and the archived rule."""
     screened = screen_snapshot(current_snapshot(spark, folder), spark, folder)
@@ -358,6 +396,22 @@ SELECT ccn, eligible_for_cah AS eligible_live,
             THEN 1 ELSE 0 END AS eligible_archived
 FROM screened"""
 
+CLOSURE_IMPACT_SQL = f"""WITH {_SNAP_POINTS},
+    near AS (SELECT a.ccn, b.ccn AS other, round_even({_hav('a', 'b', EARTH_RADIUS_LIVE)} * 10, 0) / 10 AS d
+             FROM sloc a JOIN sloc b ON a.ccn <> b.ccn)
+SELECT n.ccn, min(other) FILTER (WHERE d <= 35) AS neighbor_ccn, min(d) AS neighbor_distance,
+       coalesce(min(d) FILTER (WHERE d > 35), 9999) AS next_distance
+FROM near n JOIN sp USING (ccn)
+WHERE d > 1 AND lower(rural_urban) = 'rural' AND facility_type IS DISTINCT FROM 'CAH'
+GROUP BY n.ccn HAVING count(*) FILTER (WHERE d <= 35) = 1"""
+
+STATE_ELIGIBILITY_SUMMARY_SQL = f"""WITH {_SNAP_POINTS}
+SELECT NULLIF(upper(trim(state)), '') AS state, year, count(*) AS screened,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS located,
+       count(*) FILTER (WHERE rural_urban = 'Rural') AS rural,
+       count(*) FILTER (WHERE min_neighbor_distance > 35) AS isolated, sum(eligible_for_cah) AS eligible
+FROM screened GROUP BY 1, 2"""
+
 _RECENT = f"""{report_ctes_sql()}, {_GEO_CTE},
     yrs AS (SELECT DISTINCT year FROM flagged WHERE year IS NOT NULL ORDER BY year DESC LIMIT 2),
     rl AS (SELECT * FROM (

@@ -100,15 +100,21 @@ def ready_to_build(
 
 def forward_label(
     rows: DataFrame, thresholds: dict[str, float] | None = None,
-    entity: str = "ccn", value: str = "long_term_liabilities",
+    entity: str = "ccn", value: str = "long_term_liabilities", keep_next_year: bool = False,
 ) -> DataFrame:
     """Label rows by the next row's rise in ``value`` (same entity, by year then report id).
 
     Rows without a next row or with a null next value are dropped; a null
-    current value gives 0.
+    current value gives 0. ``keep_next_year`` adds the next row's year as ``year_next``.
     """
     thresholds = thresholds or {"built_10m": 10_000_000.0, "built_20m": 20_000_000.0}
-    nxt = next_in_order(rows, entity, ["year", "report_id"], value, "ltl_next")
+    if keep_next_year:
+        seen = rows.withColumn("_seen", F.struct(F.col(value).alias("value"), F.col("year").alias("in_year")))
+        nxt = next_in_order(seen, entity, ["year", "report_id"], "_seen", "_next")
+        nxt = nxt.withColumns({"ltl_next": F.col("_next.value"), "year_next": F.col("_next.in_year")})
+        nxt = nxt.drop("_seen", "_next")
+    else:
+        nxt = next_in_order(rows, entity, ["year", "report_id"], value, "ltl_next")
     nxt = nxt.where(F.col("ltl_next").isNotNull())
     for name, t in thresholds.items():
         rise = F.col("ltl_next") - F.col(value) >= t

@@ -10,13 +10,15 @@ models are ``pyspark.ml`` pipelines.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from costlens.functions import finance
 from costlens.operators import features as X
@@ -36,6 +38,8 @@ FOREST = dict(numTrees=300, maxDepth=30, minInstancesPerNode=2, featureSubsetStr
 TREE_TRAINING = dict(cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
 # Archived boosted trees: 300 rounds, rate 0.05, depth 6, 0.8 row and column sampling.
 BOOSTED = dict(maxIter=300, stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
+# For a backtest, which fits the archived model once a year: fewer and larger steps.
+BACKTEST = BOOSTED | dict(maxIter=20, stepSize=0.3)
 # Oldest in-sample model: 200 rounds of depth 5.
 HEURISTIC = dict(maxIter=200, maxDepth=5, seed=42)
 
@@ -241,7 +245,7 @@ def _archived_training(spark: SparkSession, folder: str):
     cats, nums = X.select_features(_report_features(train).drop("label", "side"))
     fills = X.fills_as_dict(X.fit_fills(train, cats, nums))
     archived = {c: 0.0 for c in X.ZERO_FILLED if c in nums}
-    weight = choice["pos_weight"] or 1.0
+    weight = X.class_weight(train, "label") or 1.0
     train = X.apply_fills(train, fills, archived).withColumn(
         "weight", F.when(F.col("label") == 1, F.lit(weight)).otherwise(F.lit(1.0))
     )
@@ -274,6 +278,65 @@ def debt_model_training(spark: SparkSession, folder: str) -> DataFrame:
     )], schema)
 
 
+BACKTEST_SCHEMA = (
+    "test_year int, train_rows bigint, train_positives bigint, test_rows bigint, test_positives bigint, "
+    "features int, roc_auc double, average_precision double"
+)
+
+
+def _backtest_year(rows: DataFrame, year: int, settings: dict) -> tuple | None:
+    """Fit on what was known by ``year`` and test on its reports; null without rows on either side."""
+    train = rows.where((F.col("year") < year) & (F.col("year_next") <= year)).cache()
+    test = rows.where(F.col("year") == year).cache()
+    try:
+        sides = [side.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first() for side in (train, test)]
+        (train_rows, train_positives), (test_rows, test_positives) = sides
+        if not train_rows or not test_rows:
+            return None
+        kept = X.varying_columns(train, [*X.CATEGORIES, *X.ARCHIVED_NUMERICS])
+        cats = [c for c in kept if c in X.CATEGORIES]
+        nums = [c for c in kept if c not in X.CATEGORIES]
+        quality = (None, None)
+        weight = X.class_weight(train, "label")
+        if weight is not None and 0 < test_positives < test_rows:
+            fills = X.fills_as_dict(X.fit_fills(train, cats, nums)) | {c: 0.0 for c in X.ZERO_FILLED}
+            columns = [*nums, *X.ZERO_FILLED]
+            weighted = X.apply_fills(train, fills).select(
+                F.col("label").cast("double").alias("label"), *cats, *columns,
+                F.when(F.col("label") == 1, weight).otherwise(1.0).alias("weight"),
+            )
+            trees = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", **settings, **TREE_TRAINING)
+            model = _fit(weighted, feature_pipeline(cats, columns) + [trees])
+            scored = model.transform(X.apply_fills(test, fills)).select(class_one().alias("score"), "label")
+            found = M.classifier_metrics(scored).first()
+            quality = (found["roc_auc"], found["average_precision"])
+        features = len(kept) + len(X.ZERO_FILLED)
+        return year, train_rows, train_positives, test_rows, test_positives, features, *quality
+    finally:
+        train.unpersist()
+        test.unpersist()
+
+
+def debt_model_backtest(
+    spark: SparkSession, folder: str, out_root: str | None = None, parallel: int = 4, settings: dict = BACKTEST
+) -> DataFrame:
+    """Test the archived model on each year's reports, trained only on what was known by then.
+
+    A label is known once the facility's next report is there, so a training row's next report is of
+    the tested year at the latest. Features are the archived list; choice, fills, encoding and class
+    weights come from the training rows alone. A few years are fitted at the same time.
+    """
+    labeled = T.forward_label(reports(spark, folder), keep_next_year=True)
+    columns = ["year", "year_next", "built_10m", "built_20m", *X.CATEGORIES, *X.ARCHIVED_NUMERICS, *X.ZERO_FILLED]
+    path = store.write_table(labeled.select(*columns), out_root or output_dir(spark), "backtest_rows")
+    rows = spark.read.parquet(path)
+    rows = rows.withColumn("label", F.col(X.choose_threshold(rows)["label"] or "built_20m"))
+    years = sorted(r["year"] for r in rows.select("year").distinct().collect())
+    with ThreadPool(parallel) as pool:
+        found = pool.map(inheritable_thread_target(spark)(lambda year: _backtest_year(rows, year, settings)), years)
+    return spark.createDataFrame([r for r in found if r is not None], BACKTEST_SCHEMA)
+
+
 def attach_build_odds(spark: SparkSession, folder: str) -> DataFrame:
     """Score each facility's latest report with the archived model; copy it to all its rows."""
     rep = reports(spark, folder)

@@ -8,6 +8,7 @@ from costlens.operators import features as X
 from costlens.operators import metrics as M
 from costlens.operators.stats import exact_median
 from costlens.plans import models as Mo
+from costlens.plans.reports import reports
 
 PAIRS = [
     ("label_balance", Mo.LABEL_BALANCE_SQL),
@@ -77,3 +78,25 @@ def test_forest_learns_planted_signal(spark):
     model = Mo._fit(rows, stages)
     scored = model.transform(rows).select(Mo.class_one().alias("score"), F.col("label").cast("int").alias("label"))
     assert M.classifier_metrics(scored).first()["roc_auc"] > 0.9
+
+
+def test_backtest_knows_no_future_label(spark):
+    folder = data_dir("sf0.01")
+    quick = Mo.BACKTEST | dict(maxIter=1, maxDepth=2)
+    found = {r["test_year"]: r for r in Mo.debt_model_backtest(spark, folder, settings=quick).collect()}
+    columns = ["ccn", "year", "report_id", "long_term_liabilities", *X.CATEGORIES, *X.ARCHIVED_NUMERICS]
+    rep = reports(spark, folder).select(*columns).toPandas().sort_values(["ccn", "year", "report_id"])
+    following = rep.groupby("ccn")[["long_term_liabilities", "year"]].shift(-1)
+    rep["rise"] = following["long_term_liabilities"] - rep["long_term_liabilities"]
+    rep["next"] = following["year"]
+    rep = rep[following["long_term_liabilities"].notna() & rep["ccn"].notna()]
+    rep["label"] = rep["rise"] >= (20e6 if (rep["rise"] >= 20e6).any() else 10e6)
+    years = [y for y in sorted(rep["year"].unique()) if ((rep["year"] < y) & (rep["next"] <= y)).any()]
+    assert sorted(found) == years
+    for year in years:
+        train, test = rep[(rep["year"] < year) & (rep["next"] <= year)], rep[rep["year"] == year]
+        varying = sum(train[c].nunique() > 1 for c in [*X.CATEGORIES, *X.ARCHIVED_NUMERICS])
+        row = found[year]
+        assert tuple(row)[1:6] == (len(train), train["label"].sum(), len(test), test["label"].sum(), varying + 2)
+        both = 0 < test["label"].sum() < len(test) and train["label"].any()
+        assert (row["roc_auc"] is not None) == both and (row["average_precision"] is not None) == both

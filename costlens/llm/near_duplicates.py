@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -27,6 +27,7 @@ BANDS, ROWS = 40, 6  # misses a pair at the threshold once in 200,000 times
 LIKELY = 0.65  # signature agreement below this means less than SIMILAR, by five deviations
 LOWEST = 512  # lowest hashes of a set that are kept as a sample of it
 LIKELY_LOWEST = 0.7  # agreement of such samples below this means less than SIMILAR, by five deviations
+FILTER_WORDS = 2**20
 BLOCK = 1_000  # bucket members on either side of one comparison
 
 _random = np.random.default_rng(20_011)
@@ -79,18 +80,17 @@ def _signed(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
                 "content": [xxh3_128_digest(s.tobytes()) for s in sets],
                 "bands": list(bands),
                 "signature": [row.tobytes() for row in low.astype(np.uint8)],
-                "lowest": [(s[:LOWEST] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets],
             }
 
         return sign
 
-    schema = "key bigint, size bigint, content binary, bands array<bigint>, signature binary, lowest binary"
+    schema = "key bigint, size bigint, content binary, bands array<bigint>, signature binary"
     return map_texts(df, key, text, make, schema)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
-    one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
+    one, other = (sets.select(F.col("key").alias(k), F.col("hashes").alias(f"set_{k}")) for k in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
     return pairs.join(one, "a").join(other, "b").where(100 * shared >= SIMILAR * union).select("a", "b")
@@ -131,7 +131,7 @@ class _Samples:
         return shared + 1 >= np.where(whole, SIMILAR / 100, LIKELY_LOWEST) * (union - 1)
 
 
-def _across(shared: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFrame:
+def _across(shared: DataFrame, signed: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of one bucket but different components whose signatures and samples look similar.
 
     All members of a bucket are dealt into columns; those outside its largest component are also
@@ -164,7 +164,8 @@ def _across(shared: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFram
             (F.col("outside") & (F.col("block.row") == row)).alias("visits"),
             (F.col("block.column") == column).alias("home"),
         )
-        .join(signed.select("key", "size", "signature", "lowest"), "key")
+        .join(signed.select("key", "size", "signature"), "key")
+        .join(sets.select("key", "lowest"), "key")
     )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -187,6 +188,23 @@ def _across(shared: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFram
     return dealt.groupBy("band", "row", "column").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def _probably_in(documents: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The documents whose key is in ``keys``, and few others, without moving any text.
+
+    A table of ``FILTER_WORDS`` words of 64 bits at most, whatever the number of keys, goes to all tasks.
+    """
+
+    def word(c: str) -> Column:
+        return F.expr(f"CAST(pmod(xxhash64({c}), {FILTER_WORDS}) AS INT)")
+
+    def bit(c: str) -> str:
+        return f"CAST(pmod(xxhash64({c}, 'bit'), 64) AS INT)"
+
+    marks = keys.groupBy(word("key").alias("_word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit('key')}))").alias("_bits"))
+    marked = documents.withColumn("_word", word(f"`{key}`")).join(F.broadcast(marks), "_word")
+    return marked.where(F.expr(f"bit_get(_bits, {bit(f'`{key}`')}) = 1")).select(*documents.columns)
+
+
 def near_duplicates(df: DataFrame, key: str, text: str, words: int = WORDS) -> DataFrame:
     """``key, n_shingles, component_id, kept`` for every row.
 
@@ -199,7 +217,8 @@ def near_duplicates(df: DataFrame, key: str, text: str, words: int = WORDS) -> D
     documents = df.withColumn(key, F.col(key).cast("bigint"))
     signed = stored(_signed(documents, key, text, words), "signatures")
     filled = signed.where("size > 0 AND key IS NOT NULL")
-    same = filled.groupBy("content").agg(F.min("key").alias("first"))
+    # Written on its own, so that the join can split a content with very many copies.
+    same = stored(filled.groupBy("content").agg(F.min("key").alias("first")), "contents")
     same = stored(filled.select("key", "content").join(same, "content").select("key", "first"), "same")
     firsts = same.where("key = first").select("key").distinct()
     distinct = filled.join(firsts, "key", "left_semi")
@@ -209,13 +228,18 @@ def near_duplicates(df: DataFrame, key: str, text: str, words: int = WORDS) -> D
     shared = stored(members.join(crowded, "band"), "buckets")
 
     def make():
-        return lambda keys, texts: {"key": keys, "hashes": [shingles(t, words).view("i8") for t in texts]}
+        def hashed(keys, texts):
+            sets = [shingles(t, words) for t in texts]
+            lowest = [(s[:LOWEST] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]
+            return {"key": keys, "hashes": [s.view("i8") for s in sets], "lowest": lowest}
+
+        return hashed
 
-    involved = documents.join(shared.select(F.col("key").alias(key)).distinct(), key, "left_semi")
-    sets = stored(map_texts(involved, key, text, make, "key bigint, hashes array<bigint>"), "sets")
+    involved = _probably_in(documents, key, shared.select("key"))
+    sets = stored(map_texts(involved, key, text, make, "key bigint, hashes array<bigint>, lowest binary"), "sets")
 
     links = stored(_confirmed(_towards_hubs(shared), sets), "hub-links")
-    rest = _confirmed(_across(shared, distinct, components(links)), sets)
+    rest = _confirmed(_across(shared, distinct, sets, components(links)), sets)
     copies = same.where("key != first").toDF("a", "b")
     groups = components(links.unionByName(rest).unionByName(copies))
     component = F.coalesce("component", "key")

@@ -34,12 +34,8 @@ def _read_role(role: Column) -> Column:
 
 
 def parsed(transcript: Column) -> Column:
-    """The turns of a transcript: an array of role and text."""
-    parts = F.split(transcript, CLOSE)
-    turns = F.transform(
-        F.slice(parts, 1, F.size(parts) - 1),
-        lambda part: F.substring(part, len(OPEN) + 1, 2**31 - 1),
-    )
+    """The turns of a transcript: an array of role and text. Every control string is a mark to it."""
+    turns = F.filter(F.split(transcript, f"{OPEN}|{CLOSE}"), lambda _, i: i % 2 == 1)
     return F.transform(
         turns,
         lambda turn: F.struct(

@@ -41,6 +41,12 @@ class Index(NamedTuple):
         first, second = self.distances(vectors)
         return first.argmin(1) * len(self.codebooks[1]) + second.argmin(1)
 
+    def finds(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each vector's visits include each cell."""
+        first, second = self.distances(vectors)
+        far = first[:, cells // second.shape[1]] + second[:, cells % second.shape[1]]
+        return far <= (first.min(1) + second.min(1) + self.reach)[:, None]
+
     def visits(self, vectors: np.ndarray) -> list[list[int]]:
         """The cells of each vector, nearest first, by the multi-sequence algorithm.
 
@@ -127,11 +133,11 @@ def _met(distinct: DataFrame, index: Index, cosine: float) -> DataFrame:
                 own = slice(start, start + 20_000)
                 part = batch.take(pa.array(rows[own]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cells[own]), pa.array(home[own]), *part.columns],
-                    names=["cell", "home", *part.schema.names],
+                    [pa.array(cells[own]), pa.array(home[own]), pa.array(homes[rows[own]]), *part.columns],
+                    names=["cell", "home", "lives", *part.schema.names],
                 )
 
-    schema = f"cell bigint, home boolean, key bigint, weight bigint, vector {kind}"
+    schema = f"cell bigint, home boolean, lives bigint, key bigint, weight bigint, vector {kind}"
     placed = stored(distinct.select("key", "weight", "vector").mapInArrow(place, schema), "cells")
     sizes = placed.groupBy("cell").agg(
         F.ceil(F.count_if("home") / BLOCK).cast("int").alias("rows"),
@@ -153,12 +159,15 @@ def _met(distinct: DataFrame, index: Index, cosine: float) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         home = table["home"].to_numpy()
         key, weight = table["key"].to_numpy(), table["weight"].to_numpy()
-        vectors = _unit(_matrix(table["vector"], len(key)))
+        vectors, lives = _unit(_matrix(table["vector"], len(key))), table["lives"].to_numpy()
         here, there = key[home], key[~home]
         near = (vectors[~home] @ vectors[home].T >= cosine) & (there[:, None] != here)
         linked = near.any(1)
         near, there = near[linked], there[linked]
         links = near @ weight[home]
+        # A visitor counts its links itself; where the other end does not find it, it counts for both.
+        alone = near & ~index.finds(vectors[home], lives[~home][linked]).T
+        credit = weight[~home][linked] @ alone
         low = here.copy()
         while len(there):  # spread the smallest key along the links of this block
             reached = np.minimum(np.where(near, low, 2**63 - 1).min(1), there)
@@ -166,12 +175,12 @@ def _met(distinct: DataFrame, index: Index, cosine: float) -> DataFrame:
             if (new == low).all():
                 break
             low = new
-        moved = low != here
+        moved = (low != here) | (credit > 0)
         reached = np.where(near, low, 2**63 - 1).min(1) if len(there) else there
         return pa.table(
             {
                 "key": np.concatenate([there, here[moved]]),
-                "links": np.concatenate([links, np.zeros(moved.sum(), np.int64)]),
+                "links": np.concatenate([links, credit[moved]]),
                 "low": np.concatenate([reached, low[moved]]),
             }
         )

@@ -240,5 +240,5 @@ def read_documents(shards: DataFrame) -> DataFrame:
                     names=["key", "start", "n_tokens", "ids_crc32"],
                 )
 
-    files = shards.select("file", "before").repartition("file")
+    files = shards.select("file", "before").repartition(max(1, shards.count()), "file")
     return files.mapInArrow(read, "key bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

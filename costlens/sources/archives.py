@@ -31,7 +31,7 @@ _TEXT = ("archive", "file_name", "landed_at", *FIELDS, "rejected")
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in _TEXT)
 
 
-def _open(path: str):
+def open_file(path: str):
     from pyarrow import fs
 
     filesystem, inner = fs.FileSystem.from_uri(path)
@@ -40,7 +40,7 @@ def _open(path: str):
 
 def _members(path: str) -> Iterator[tuple[str, io.BufferedIOBase]]:
     """The cell files in an archive, or the file itself."""
-    with _open(path) as raw:
+    with open_file(path) as raw:
         if not path.lower().endswith(".zip"):
             yield path, raw
             return

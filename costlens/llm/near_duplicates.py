@@ -188,8 +188,8 @@ def _across(shared: DataFrame, signed: DataFrame, sets: DataFrame, groups: DataF
     return dealt.groupBy("band", "row", "column").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
-def _probably_in(documents: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """The documents whose key is in ``keys``, and few others, without moving any text.
+def _marked(documents: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Add ``_marked``: true if the key is in ``keys`` and for few others, found without moving any text.
 
     A table of ``FILTER_WORDS`` words of 64 bits at most, whatever the number of keys, goes to all tasks.
     """
@@ -201,8 +201,20 @@ def _probably_in(documents: DataFrame, key: str, keys: DataFrame) -> DataFrame:
         return f"CAST(pmod(xxhash64({c}, 'bit'), 64) AS INT)"
 
     marks = keys.groupBy(word("key").alias("_word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit('key')}))").alias("_bits"))
-    marked = documents.withColumn("_word", word(f"`{key}`")).join(F.broadcast(marks), "_word")
-    return marked.where(F.expr(f"bit_get(_bits, {bit(f'`{key}`')}) = 1")).select(*documents.columns)
+    looked = documents.withColumn("_word", word(f"`{key}`")).join(F.broadcast(marks), "_word", "left")
+    hit = F.expr(f"coalesce(bit_get(_bits, {bit(f'`{key}`')}) = 1, false)")
+    return looked.select(*documents.columns, hit.alias("_marked"))
+
+
+def keep_distinct(df: DataFrame, key: str, groups: DataFrame) -> DataFrame:
+    """The rows of ``df``, all columns included, that ``groups`` (see :func:`near_duplicates`) keeps.
+
+    Only rows that are probably dropped take part in the join.
+    """
+    dropped = stored(groups.where("NOT kept").select(key).distinct(), "dropped")
+    marked = _marked(df, key, dropped.select(F.col(key).alias("key")))
+    probable = marked.where("_marked").join(dropped, key, "left_anti").select(*df.columns)
+    return marked.where("NOT _marked").select(*df.columns).unionByName(probable)
 
 
 def near_duplicates(df: DataFrame, key: str, text: str, words: int = WORDS) -> DataFrame:
@@ -235,7 +247,7 @@ def near_duplicates(df: DataFrame, key: str, text: str, words: int = WORDS) -> D
 
         return hashed
 
-    involved = _probably_in(documents, key, shared.select("key"))
+    involved = _marked(documents, key, shared.select("key")).where("_marked")
     sets = stored(map_texts(involved, key, text, make, "key bigint, hashes array<bigint>, lowest binary"), "sets")
 
     links = stored(_confirmed(_towards_hubs(shared), sets), "hub-links")

@@ -30,7 +30,7 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     groups = near_duplicates.near_duplicates(docs, "doc_id", "text")
-    return docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    return near_duplicates.keep_distinct(docs, "doc_id", groups)
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

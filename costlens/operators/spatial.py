@@ -124,6 +124,7 @@ def nearest(
     start_miles: float | None = None,
     growth: float = 8.0,
     asked: DataFrame | None = None,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """Per located point and rule: nearest counting neighbour and its distance.
 
@@ -139,6 +140,9 @@ def nearest(
 
     ``asked`` limits the search to its points (``id``); each may name another in ``skip`` that does not
     count, so asking again with the nearest one skipped finds the second nearest.
+
+    ``places``, also from :func:`located`, are searched from in place of the points themselves: a place
+    has an ``id`` of its own and finds the nearest point to it.
     """
     spark = points.sparkSession
     work_dir(spark)
@@ -146,7 +150,8 @@ def nearest(
     if start_miles is None:
         n = pts.count()
         start_miles = max(MIN_START_MILES, SPARSE_START_MILES * math.sqrt(SPARSE_POINTS / max(n, SPARSE_POINTS)))
-    query = pts if asked is None else pts.join(asked.select("id"), "id", "left_semi")
+    origins = pts if places is None else places
+    query = origins if asked is None else origins.join(asked.select("id"), "id", "left_semi")
     skips = asked is not None and "skip" in asked.columns
     radius_ref = max(r.radius for r in rules)
     angle = start_miles / radius_ref
@@ -178,7 +183,7 @@ def nearest(
         pending = res.where(~all_ok).select("id")
         if pending.isEmpty():
             break
-        query = pts.join(pending, "id", "left_semi")
+        query = origins.join(pending, "id", "left_semi")
         angle *= growth
     merged = rounds[0]
     for r_df in rounds[1:]:

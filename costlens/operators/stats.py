@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.session import work_dir
+
 # Rank accuracy of the bracketing quantiles: the bracket holds about
 # 4 * n / BRACKET_ACCURACY values of an n-value group.
 BRACKET_ACCURACY = 10_000
@@ -106,3 +108,33 @@ def running_totals(
     out = keyed.join(F.broadcast(offsets), "_b")
     out = out.withColumns({f"cum_{c}": F.sum(c).over(within) + F.col(f"_o_{c}") for c in sums})
     return out.drop("_k", "_b", *[f"_o_{c}" for c in sums])
+
+
+def totals_below(
+    df: DataFrame, keys: list[str], order: str, sums: list[str], partitions: int | None = None
+) -> DataFrame:
+    """Add ``below_<c>`` = sum of ``c`` over the rows of the same ``keys`` group that come earlier in ``order``.
+
+    ``df`` holds one row for each group and ``order`` value, none of them null (aggregate first). Rows
+    are sorted in ranges over (keys, order), so a group that holds a third of all rows spreads over many
+    tasks; one row for each range carries the sums of an unfinished group over its border.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    group = F.struct(*keys)
+    parts = ranged.groupBy("_range", group.alias("_group")).agg(*[F.sum(c).alias(c) for c in sums])
+    ends = parts.groupBy("_range").agg(F.max(F.struct("_group", *sums)).alias("_end")).select("_range", "_end.*")
+    upto = Window.partitionBy("_group").orderBy("_range")
+    ends = ends.select("_range", "_group", *[F.sum(c).over(upto).alias(c) for c in sums])
+    before = F.lag(F.struct("_group", *sums)).over(Window.orderBy("_range"))
+    carried = ends.select("_range", before.alias("_carried"))
+    inside = Window.partitionBy("_range", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    out = ranged.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"below_{c}") for c in sums])
+    out = out.join(F.broadcast(carried), "_range")
+    goes_on = F.coalesce(F.col("_carried._group") == group, F.lit(False))
+    out = out.withColumns({
+        f"below_{c}": F.col(f"below_{c}") + F.when(goes_on, F.col(f"_carried.{c}")).otherwise(0) for c in sums
+    })
+    return out.drop("_range", "_carried")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costlens import catalog
 from costlens.operators.grouping import top_per_key
 from costlens.operators.reports import REPORT_COLUMNS, derive_reports
 from costlens.operators.reshape import pivot_cells
@@ -61,6 +62,51 @@ def dedupe_reports(spark: SparkSession, folder: str) -> DataFrame:
     return picked.select(*PIVOT_COLUMNS)
 
 
+def report_version_history(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Every version of each report with the time in which it was current; also written by year.
+
+    A report is looked at each time a file of its year lands, with the cells of either kind that were
+    current then. A year has few deliveries, so a report's rows are few.
+    """
+    cells = dict(zip(KINDS, _cells(spark, folder)))
+    landed = {k: {(r["year"], r["landed_at"]) for r in delivered_files(c) if r["year"] is not None} for k, c in cells.items()}
+    times: dict = {}
+    for year, at in sorted(set.union(*landed.values())):
+        times.setdefault(year, []).append(at)
+
+    def states(kind: str) -> DataFrame:
+        """The fields of one kind at each landing time of the year, from the newest file until then."""
+        fields = catalog.fields_of(kind)
+        rows = []
+        for year, moments in times.items():
+            current = None
+            for step, (at, until) in enumerate(zip(moments, [*moments[1:], None])):
+                current = at if (year, at) in landed[kind] else current
+                rows.append((year, current, step, at, until))
+        schema = "year int, landed_at timestamp_ntz, step int, at timestamp_ntz, until timestamp_ntz"
+        steps = F.broadcast(spark.createDataFrame(rows, schema))  # a row for each delivery
+        versions = pivot_cells(cells[kind], cells[kind], fields, by_delivery=True)
+        return versions.join(steps, ["year", "landed_at"]).drop("landed_at")
+
+    alpha, nmrc = (states(kind) for kind in KINDS)
+    nmrc = nmrc.withColumnsRenamed({"at": "_at", "until": "_until"})
+    both = alpha.join(nmrc, ["report_id", "year", "step"], "full")
+    both = both.withColumns({"at": F.coalesce("at", "_at"), "until": F.coalesce("until", "_until")})
+    names = [f.name for f in catalog.FIELDS]
+    report = Window.partitionBy("report_id", "year").orderBy("step")
+    state = F.struct("step", F.struct(*names).alias("fields"))
+    before = F.lag(state).over(report)
+    same = (before["step"] == F.col("step") - 1) & before["fields"].eqNullSafe(F.struct(*names))
+    marked = both.withColumn("starts", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
+    numbered = marked.withColumn("version", F.sum("starts").over(report))
+    versions = numbered.groupBy("report_id", "year", "version").agg(
+        F.min("at").alias("valid_from"), F.max_by("until", "step").alias("valid_to"),
+        *[F.max(name).alias(name) for name in names],  # all rows of a version have the same fields
+    ).select("report_id", "year", "valid_from", "valid_to", *names)
+    path = store.write_table(versions, out_root or output_dir(spark), "report_versions", partition_by=["year"])
+    return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)
+
+
 def chosen_files(spark: SparkSession, folder: str, history_before_batch: bool):
     """The files of the newest-landed delivery and those of history, by kind, and the batch year.
 
@@ -293,8 +339,6 @@ WHERE year = (SELECT max(year) FROM b_flagged) AND (ccn IS NOT NULL OR hospital_
 
 def _per_delivery_sql() -> str:
     """CTE ``dwide``: one row per (report_id, year, landed_at) built from that delivery's cells alone."""
-    from costlens import catalog
-
     year = ("TRY_CAST(NULLIF(regexp_extract(regexp_extract(file_name, '[^/]*$'), "
             "'(?i)hosp10_([0-9]{4})', 1), '') AS INTEGER)")
     col5 = "CASE WHEN length(col) < 5 THEN lpad(col, 5, '0') ELSE col END"
@@ -327,8 +371,6 @@ WHERE rn = 1"""
 
 
 def _replace_year_sql() -> str:
-    from costlens import catalog
-
     def hits(kind):
         return " OR ".join(
             f"(worksheet = '{f.worksheet}' AND line = {f.line} AND col = '{f.col}')" for f in catalog.fields_of(kind)

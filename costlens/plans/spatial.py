@@ -9,6 +9,8 @@ from costlens.functions import geo, ids, labels
 from costlens.functions.geo import EARTH_RADIUS_ARCHIVED, EARTH_RADIUS_LIVE, round_tenth
 from costlens.operators import spatial as S
 from costlens.operators.grouping import top_per_key
+from costlens.plans.fields import VALIDATE_COORDS_SQL, validate_coords
+from costlens.plans.geocode import PARSE_FEATURE_RESPONSE_SQL, PARSE_STATUS_RESPONSE_SQL, answered_replies
 from costlens.plans.history import SNAPSHOT_CTES_SQL, current_snapshot
 from costlens.plans.reports import latest_reports, report_ctes_sql, reports
 from costlens.session import output_dir
@@ -206,6 +208,48 @@ def closure_impact(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def known_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct valid position that the cache, provider replies or hand edits ever gave a facility."""
+    stored = geocode_store(spark, folder).select("ccn", "latitude", "longitude")
+    answered = answered_replies(spark, folder).where("succeeded").select("ccn", "latitude", "longitude")
+    edited = validate_coords(spark, folder).select("ccn", "latitude", "longitude")
+    positions = stored.unionByName(answered).unionByName(edited).select(
+        "ccn", ids.valid_latitude(F.col("latitude")).alias("latitude"),
+        ids.valid_longitude(F.col("longitude")).alias("longitude"),
+    )
+    return positions.dropna().distinct()
+
+
+def eligibility_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """At how many of its known positions each rural hospital would be eligible, and how isolated it is there.
+
+    All positions are looked up in one search among the current positions of the other facilities.
+    """
+    root = output_dir(spark)
+    snap = screen_snapshot(current_snapshot(spark, folder), spark, folder).select(
+        "ccn", "facility_type", "rural_urban", "latitude", "longitude", "eligible_for_cah"
+    )
+    snap = spark.read.parquet(store.write_table(snap, root, "screened_facilities"))
+    asked = snap.where(labels.not_cah(F.col("facility_type")) & labels.is_rural(F.col("rural_urban")))
+    asked = asked.select("ccn", "eligible_for_cah")
+    places = known_positions(spark, folder).join(asked.select("ccn"), "ccn", "left_semi")
+    places = places.withColumn("place", F.concat_ws(" ", "ccn", "latitude", "longitude"))
+    places = spark.read.parquet(store.write_table(places, root, "known_positions"))
+    found = S.nearest(
+        S.located(snap), (S.LIVE_RULE,), asked=places.select(F.col("place").alias("id"), F.col("ccn").alias("skip")),
+        places=S.located(places, "place"),
+    )
+    distance = F.coalesce("distance_live", F.lit(NO_NEIGHBOR))
+    tried = places.select("ccn", F.col("place").alias("id")).join(found, "id").groupBy("ccn").agg(
+        F.count(F.lit(1)).alias("positions"), F.count_if(distance > ISOLATION_MILES).alias("eligible_positions"),
+        F.min(distance).alias("least_distance"), F.max(distance).alias("greatest_distance"),
+    )
+    return asked.join(tried, "ccn", "left").select(
+        "ccn", "eligible_for_cah", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("positions", "eligible_positions")],
+        "least_distance", "greatest_distance",
+    )
+
+
 def state_eligibility_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Facilities screened, located, rural, isolated and eligible in each state and snapshot year."""
     screened = screen_snapshot(current_snapshot(spark, folder), spark, folder)
@@ -405,6 +449,23 @@ FROM near n JOIN sp USING (ccn)
 WHERE d > 1 AND lower(rural_urban) = 'rural' AND facility_type IS DISTINCT FROM 'CAH'
 GROUP BY n.ccn HAVING count(*) FILTER (WHERE d <= 35) = 1"""
 
+ELIGIBILITY_EVIDENCE_SQL = f"""WITH {_SNAP_POINTS},
+    replied AS (SELECT reply_id, latitude, longitude FROM ({PARSE_STATUS_RESPONSE_SQL}) WHERE ok = 1
+      UNION ALL SELECT reply_id, latitude, longitude FROM ({PARSE_FEATURE_RESPONSE_SQL}) WHERE accepted = 1),
+    known AS (
+      SELECT {_NORM_CCN} AS ccn, latitude AS lat, longitude AS lon FROM geocode_store
+      UNION SELECT {_NORM_CCN}, p.latitude, p.longitude FROM geocode_replies JOIN replied p USING (reply_id)
+      UNION SELECT ccn, latitude, longitude FROM ({VALIDATE_COORDS_SQL})),
+    tried AS (
+      SELECT k.ccn, k.lat, k.lon, coalesce(min(d) FILTER (WHERE d > 1), 9999) AS d FROM (
+        SELECT a.*, round_even({_hav('a', 'b', EARTH_RADIUS_LIVE)} * 10, 0) / 10 AS d
+        FROM known a LEFT JOIN sloc b ON a.ccn <> b.ccn
+        WHERE a.lat BETWEEN 18 AND 72 AND a.lon BETWEEN -172 AND -50) k GROUP BY ALL)
+SELECT s.ccn, eligible_for_cah, count(t.ccn) AS positions, count(*) FILTER (WHERE t.d > 35) AS eligible_positions,
+       min(t.d) AS least_distance, max(t.d) AS greatest_distance
+FROM screened s LEFT JOIN tried t ON t.ccn = s.ccn
+WHERE lower(rural_urban) = 'rural' AND facility_type IS DISTINCT FROM 'CAH' GROUP BY s.ccn, eligible_for_cah"""
+
 STATE_ELIGIBILITY_SUMMARY_SQL = f"""WITH {_SNAP_POINTS}
 SELECT NULLIF(upper(trim(state)), '') AS state, year, count(*) AS screened,
        count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS located,

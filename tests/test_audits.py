@@ -14,6 +14,7 @@ PAIRS = [
     (audits.flag_transitions, audits.FLAG_TRANSITIONS_SQL),
     (audits.lookup_spend_audit, audits.LOOKUP_SPEND_AUDIT_SQL),
     (spatial.closure_impact, spatial.CLOSURE_IMPACT_SQL),
+    (spatial.eligibility_evidence, spatial.ELIGIBILITY_EVIDENCE_SQL),
     (spatial.state_eligibility_summary, spatial.STATE_ELIGIBILITY_SUMMARY_SQL),
 ]
 

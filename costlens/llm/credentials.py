@@ -3,9 +3,9 @@
 Patterns catch credentials with a telling name or prefix. Their values then teach a
 grammar: values of one kind form a prefix tree, states whose outgoing frequencies do not
 differ significantly are merged, and the probabilistic automaton that remains gives any
-string a likelihood. Strings elsewhere that are as likely under such a format as known
-credentials are, no less and no more, and likelier than among ordinary strings, are reported
-as ``learned``.
+string a likelihood, as does the distribution of their lengths. Strings elsewhere that are as
+likely under such a format as known credentials are, no less and no more, and likelier than
+among ordinary strings, are reported as ``learned``.
 """
 
 from __future__ import annotations
@@ -20,16 +20,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.batches import filter_texts, map_texts, slices
+from costlens.llm.batches import map_texts, slices
 from costlens.llm.scratch import stored
 
 KINDS = ("assign", "access", "hex", "learned")
 TAUGHT_VALUES = 2_000  # different values of each kind that a format is learned from
 REMEMBERED = 200_000  # verdicts that a task keeps
-LEAST_VALUES = 20  # fewer values show no format
+LONGEST = 256  # strings from this length on count as equally long, and their verdicts are not kept
 CONFIDENCE = 0.05  # chance of keeping apart two states that are really alike
 CALIBRATION = 0.02  # share of known credentials allowed beyond each end of a format's range
 
@@ -92,12 +92,32 @@ def _classes(value: str) -> str:
     return value.translate(_CLASSES)
 
 
+class Likelihood(NamedTuple):
+    """Log-probabilities of a string's character classes and length."""
+
+    typical: float  # the mean over the characters, and the length: comparable between strings
+    whole: float  # all characters and the length: comparable between formats
+
+
+class Lengths:
+    """How long strings are; lengths never seen share the weight of one string, short ones more of it."""
+
+    def __init__(self, seen: Counter):
+        self._seen, self._total = seen, seen.total()
+
+    def likelihood(self, value: str, characters: float) -> Likelihood:
+        n = min(len(value), LONGEST)
+        length = math.log((self._seen[n] + 1 / (n + 1) / (n + 2)) / (self._total + 1))
+        return Likelihood(characters / len(value) + length, characters + length)
+
+
 class Automaton:
     """A probabilistic automaton; each state counts what follows and how often strings end."""
 
-    def __init__(self, values: Iterable[str]):
+    def __init__(self, values: list[str]):
         self.next: list[dict[str, int]] = [{}]
         self.uses: list[Counter] = [Counter()]
+        self._lengths = Lengths(Counter(min(len(v), LONGEST) for v in values))
         for value in values:
             state = 0
             for symbol in _classes(value):
@@ -110,9 +130,9 @@ class Automaton:
             self.uses[state]["end"] += 1
         self._merge_states()
         shared: Counter = sum(self.uses, Counter())
-        total = shared.total()
-        self._shared = {s: n / total for s, n in shared.items()}
-        self._totals = [uses.total() for uses in self.uses]
+        del shared["end"]
+        self._shared = {s: n / shared.total() for s, n in shared.items()}
+        self._totals = [uses.total() - uses["end"] for uses in self.uses]
 
     def _merge_states(self) -> None:
         """Go through the tree from its root; each state joins the first kept one like it."""
@@ -160,40 +180,67 @@ class Automaton:
                     added.append((into, symbol))
         return added
 
-    def likelihood(self, value: str) -> float:
-        """Mean log-probability of the character classes of a string, its end included."""
+    def likelihood(self, value: str) -> Likelihood:
         state, total = 0, 0.0
-        for symbol in [*_classes(value), "end"]:
+        for symbol in _classes(value):
             seen, uses = (0, 0) if state is None else (self.uses[state][symbol], self._totals[state])
             total += math.log((seen + self._shared.get(symbol, 1e-6)) / (uses + 1))
             state = None if state is None else self.next[state].get(symbol)
-        return total / (len(value) + 1)
+        return self._lengths.likelihood(value, total)
+
+
+class Ordinary:
+    """How character classes follow the two before them in ordinary strings, counted over all of them."""
+
+    def __init__(self, follow: Counter, lengths: Counter):
+        self._follow, self._lengths = follow, Lengths(lengths)
+        self._before: Counter = Counter()
+        for symbols, n in follow.items():
+            self._before[symbols[:2]] += n
+
+    def likelihood(self, value: str) -> Likelihood:
+        total = 0.0
+        for symbols in _threes(value):
+            total += math.log((self._follow[symbols] + 0.1) / (self._before[symbols[:2]] + 1))  # about ten classes
+        return self._lengths.likelihood(value, total)
+
+
+def _threes(value: str) -> Iterable[str]:
+    """Each character class with the two before it; spaces stand before the first."""
+    padded = "  " + _classes(value)
+    return map("".join, zip(padded, padded[1:], padded[2:]))
 
 
 class Formats(NamedTuple):
     """Learned formats with the likelihoods that their credentials have, and ordinary strings."""
 
     secret: list[tuple[Automaton, float, float]]
-    ordinary: list[Automaton]
+    ordinary: list[Ordinary]
 
     def accepts(self, value: str) -> bool:
-        fits = [f for a, low, high in self.secret if low <= (f := a.likelihood(value)) <= high]
-        return bool(fits) and max(fits) >= max(a.likelihood(value) for a in self.ordinary)
+        found = [(a.likelihood(value), low, high) for a, low, high in self.secret]
+        fits = [f.whole for f, low, high in found if low <= f.typical <= high]
+        return bool(fits) and max(fits) >= max(o.likelihood(value).whole for o in self.ordinary)
 
     def by_classes(self) -> Callable[[str], bool]:
         """``accepts`` for many strings; those with the same character classes are judged once."""
-        judged = lru_cache(REMEMBERED)(self.accepts)
-        return lambda value: judged(_classes(value))  # which has these classes itself
+        return _by_classes(self.accepts)
+
+
+def _by_classes(judge: Callable[[str], bool]) -> Callable[[str], bool]:
+    judged = lru_cache(REMEMBERED)(judge)
+    # The classes of a string have the same classes themselves.
+    return lambda value: judged(_classes(value)) if len(value) < LONGEST else judge(value)
 
 
 def learn_formats(df: DataFrame, text: str) -> Formats:
     """Learn the formats of credentials, and of ordinary strings, from all texts.
 
-    All texts are searched; of each kind ``TAUGHT_VALUES`` different values are taught. Hashes
-    draw them, so the choice depends neither on order nor on partitions. Words and other
-    strings each teach an automaton of ordinary strings. These are drawn with a chance that
-    grows with the documents that hold them, and none looks like a credential: bare keys would
-    otherwise pass for ordinary where a source holds many.
+    All texts are searched for known credentials, which label their values; of each kind
+    ``TAUGHT_VALUES`` different ones are taught. Hashes draw them, so the choice depends neither on
+    order nor on partitions. Words and other strings are counted in full, each as often as documents
+    hold it, but for those that look like a credential: bare keys would otherwise pass for ordinary
+    where a source holds many.
     """
 
     def make():
@@ -210,35 +257,45 @@ def learn_formats(df: DataFrame, text: str) -> Formats:
     schema = "kind string, value string, documents bigint"
     found = map_texts(df.withColumn("_row", F.lit(0)), "_row", text, make, schema)
     found = stored(found.groupBy("kind", "value").agg(F.sum("documents").alias("documents")), "values")
-    even = (F.pmod(F.xxhash64("value"), F.lit(2**40)) + 0.5) / 2**40  # between 0 and 1
-
-    def chosen(rows: DataFrame, order: Column) -> list[str]:  # a distributed top-k
-        rows = rows.orderBy(order, "value").limit(TAUGHT_VALUES)
-        return [r["value"] for r in rows.select("value").collect()]
-
     secret = []
     for kind in KINDS[:-1]:
-        values = chosen(found.where(F.col("kind") == kind), even)
-        if len(values) >= LEAST_VALUES:
+        drawn = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(TAUGHT_VALUES)
+        values = [r["value"] for r in drawn.select("value").collect()]  # a distributed top-k
+        if values:
             automaton = Automaton(values)
-            known = [automaton.likelihood(v) for v in values]
+            known = [automaton.likelihood(v).typical for v in values]
             low, high = np.quantile(known, [CALIBRATION, 1 - CALIBRATION])
             secret.append((automaton, float(low) - 1e-9, float(high) + 1e-9))
 
-    def unlike_secrets():
-        @lru_cache(REMEMBERED)
-        def unlike(classes: str) -> bool:
-            # Twice as far from the middle as known credentials: their rarer forms count as well.
-            return not any(
-                low - (high - low) / 2 <= a.likelihood(classes) <= high + (high - low) / 2 for a, low, high in secret
-            )
+    def like_secrets(value: str) -> bool:
+        # Twice as far from the middle as known credentials: their rarer forms count as well.
+        return any(
+            low - (high - low) / 2 <= a.likelihood(value).typical <= high + (high - low) / 2 for a, low, high in secret
+        )
 
-        return lambda values: [unlike(_classes(v)) for v in values]
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        like, seen = _by_classes(like_secrets), Counter()
+        for batch in batches:
+            for kind, value, documents in zip(*(c.to_pylist() for c in batch.columns)):
+                if not like(value):
+                    seen[kind, f"length {min(len(value), LONGEST)}"] += documents
+                    for symbols in _threes(value):
+                        seen[kind, symbols] += documents
+        rows = [[k for k, _ in seen], [what for _, what in seen], list(seen.values())]
+        yield pa.RecordBatch.from_arrays(
+            [*map(pa.array, rows, (pa.string(), pa.string(), pa.int64()))], names=["kind", "what", "n"]
+        )
 
-    ordinary = []
-    for kind in ("word", "other"):
-        rows = filter_texts(found.where(F.col("kind") == kind), "value", unlike_secrets)
-        ordinary.append(Automaton(chosen(rows, -F.log(even) / F.col("documents")) or [""]))
+    others = found.where(F.col("kind").isin("word", "other")).select("kind", "value", "documents")
+    counted = others.mapInArrow(count, "kind string, what string, n bigint").groupBy("kind", "what").agg(F.sum("n").alias("n"))
+    ordinary = {kind: (Counter(), Counter()) for kind in ("word", "other")}
+    for row in counted.collect():  # few classes and lengths, so some thousand rows at most
+        follow, lengths = ordinary[row["kind"]]
+        if row["what"].startswith("length "):
+            lengths[int(row["what"][7:])] = row["n"]
+        else:
+            follow[row["what"]] = row["n"]
+    ordinary = [Ordinary(*counts) for counts in ordinary.values()]
     return Formats(secret, ordinary)
 
 

@@ -188,6 +188,22 @@ def _met(distinct: DataFrame, index: Index, cosine: float) -> DataFrame:
     return blocks.groupBy("cell", "row", "column").applyInArrow(compare, "key bigint, links bigint, low bigint")
 
 
+def _linked(usable: DataFrame, cosine: float, recall: float) -> DataFrame:
+    """``key, n_links, component`` for vectors that all have the same length."""
+    same = usable.groupBy("vector").agg(F.min("key").alias("key"), F.count("*").alias("weight"))
+    distinct = stored(same, "vectors")
+    sample = distinct.orderBy(F.xxhash64("key")).limit(FITTED_ROWS).select("vector").toArrow()
+    index = fit_index(_matrix(sample["vector"], sample.num_rows), distinct.count(), cosine, recall)
+    met = stored(_met(distinct, index, cosine), "links")
+    links = met.groupBy("key").agg(F.sum("links").alias("links"))
+    found = components(met.where("low != key").select("key", "low")).withColumnRenamed("node", "key")
+    known = distinct.join(links, "key", "left").join(found, "key", "left").select(
+        "vector", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "key").alias("component"),
+    )
+    return usable.join(known, "vector").select("key", "n_links", "component")
+
+
 def near_embeddings(
     df: DataFrame, key: str, vector: str, cosine: float = 0.9, recall: float = 0.99
 ) -> DataFrame:
@@ -196,32 +212,21 @@ def near_embeddings(
     ``key`` is an integer column, ``vector`` an array of float or double. Vectors are linked from
     ``cosine`` on; ``recall`` is the share of links exactly at it that the index finds, closer
     ones are found more surely. A component is all that links reach, named by its smallest key,
-    whose vector is kept. Vectors that are null, zero, hold null or non-finite values or have
-    another length than most link with nothing, and neither do rows without a key, which are
-    kept. Other columns of ``df`` are ignored.
+    whose vector is kept. Only vectors of the same length can be linked, and each length has an index
+    of its own. Vectors that are null, zero or hold null or non-finite values link with nothing, and
+    neither do rows without a key, which are kept. An empty table gives no rows. Other columns of
+    ``df`` are ignored.
     """
     rows = df.select(F.col(key).cast("bigint").alias("key"), F.col(vector).alias("vector"))
     usable = rows.where(_usable(F.col("vector")) & F.col("key").isNotNull())
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     plain = rows.select("key")
-    if length is None or length["n"] < 2:
-        groups = plain.where("false").select("key", F.lit(0).alias("n_links"), F.col("key").alias("component"))
-    else:
-        usable = usable.where(F.size("vector") == length["n"])
-        same = usable.groupBy("vector").agg(F.min("key").alias("key"), F.count("*").alias("weight"))
-        distinct = stored(same, "vectors")
-        sample = distinct.orderBy(F.xxhash64("key")).limit(FITTED_ROWS).select("vector").toArrow()
-        index = fit_index(
-            _matrix(sample["vector"], sample.num_rows), distinct.count(), cosine, recall
-        )
-        met = stored(_met(distinct, index, cosine), "links")
-        links = met.groupBy("key").agg(F.sum("links").alias("links"))
-        found = components(met.where("low != key").select("key", "low")).withColumnRenamed("node", "key")
-        known = distinct.join(links, "key", "left").join(found, "key", "left").select(
-            "vector", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "key").alias("component"),
-        )
-        groups = usable.join(known, "vector").select("key", "n_links", "component")
+    groups = plain.where("false").select("key", F.lit(0).alias("n_links"), F.col("key").alias("component"))
+    lengths = usable.select(F.size("vector").alias("n")).distinct().collect()  # a model gives one length
+    for n in sorted(r["n"] for r in lengths):
+        alike = usable.where(F.size("vector") == n)
+        if n == 1:  # the index needs two halves; a zero changes no angle
+            alike = alike.withColumn("vector", F.concat("vector", F.array(F.lit(0.0))))
+        groups = groups.unionByName(_linked(alike, cosine, recall))
     component = F.coalesce("component", "key")
     return plain.join(groups.dropDuplicates(["key"]), "key", "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from costlens.llm.batches import map_texts
 
 SPACE = "▁"
-KEPT_WORDS = 800_000
+KEPT_WORDS, LONGEST_KEPT = 800_000, 64  # words remembered, and their longest in characters
 KEPT_PAIRS = 2_000_000
 # Merges never reach from a word into the spaces after it, nor across a line break.
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
@@ -137,8 +137,6 @@ class PieceCodec:
         return ids[::-1]
 
     def _word(self, word: str) -> list[int]:
-        if word.startswith(SPACE * 2):  # long spaces share one score, so their merges have ties
-            return [i for piece in self._merge(word) for i in self._piece_or_bytes(piece)]
         if self._letters.issuperset(word):
             return self._known(word)
         ids: list[int] = []
@@ -168,9 +166,11 @@ class PieceCodec:
         return np.concatenate([edges[:1], np.frombuffer(ids, "<u4"), edges[1:]])
 
     def _learn(self, word: str) -> bytes:
-        if len(self._words) >= KEPT_WORDS:
-            self._words.clear()
-        self._words[word] = ids = _packed(self._word(word))
+        ids = _packed(self._word(word))
+        if len(word) <= LONGEST_KEPT:
+            if len(self._words) >= KEPT_WORDS:
+                self._words.clear()
+            self._words[word] = ids
         return ids
 
     def decode(self, ids: np.ndarray) -> str:

@@ -43,9 +43,9 @@ _NAMES = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 _HEX_RUN = b"0" * 32
 _AS_ZERO = bytes.maketrans(b"123456789abcdef", b"0" * 15)
 _JOINED = re.compile(r"[A-Za-z0-9+/_=-]+")
-_CLASSES = str.maketrans(
-    string.digits + string.ascii_uppercase + string.ascii_lowercase, "0" * 10 + "A" * 26 + "f" * 6 + "z" * 20
-)
+_CHARACTERS = string.digits + string.ascii_uppercase + string.ascii_lowercase
+_THEIR_CLASSES = "0" * 10 + "A" * 26 + "f" * 6 + "z" * 20
+_CLASSES = str.maketrans(_CHARACTERS, _THEIR_CLASSES)
 
 
 class Span(NamedTuple):
@@ -286,7 +286,9 @@ def learn_formats(df: DataFrame, text: str) -> Formats:
             [*map(pa.array, rows, (pa.string(), pa.string(), pa.int64()))], names=["kind", "what", "n"]
         )
 
-    others = found.where(F.col("kind").isin("word", "other")).select("kind", "value", "documents")
+    # Far fewer strings differ in their classes than in their characters.
+    classes = F.translate("value", _CHARACTERS, _THEIR_CLASSES).alias("value")
+    others = found.where(F.col("kind").isin("word", "other")).groupBy("kind", classes).agg(F.sum("documents").alias("documents"))
     counted = others.mapInArrow(count, "kind string, what string, n bigint").groupBy("kind", "what").agg(F.sum("n").alias("n"))
     ordinary = {kind: (Counter(), Counter()) for kind in ("word", "other")}
     for row in counted.collect():  # few classes and lengths, so some thousand rows at most

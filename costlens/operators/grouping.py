@@ -40,8 +40,9 @@ def top_per_key(
 def attach_group_mean(df: DataFrame, key: str | list[str], value: str, name: str) -> DataFrame:
     """Add the mean of ``value`` over rows with the same ``key`` (null key gives null).
 
-    Aggregate-then-join instead of a window: the aggregate combines map-side,
-    and adaptive execution splits a skewed key on the join's probe side.
+    Aggregate-then-join instead of a window: the aggregate combines map-side.
+    The join keeps the partitioning of the aggregate, so Spark does not split a
+    skewed key there; write the means first where one key may hold most rows.
     """
     keys = [key] if isinstance(key, str) else list(key)
     means = df.where(_all_not_null(keys)).groupBy(*keys).agg(F.avg(value).alias(name))

@@ -1,7 +1,7 @@
 """Scoring documents by how well each word fits between its neighbours.
 
-A small network sees the words on both sides of a hidden one and predicts that word: first
-its class, then the word within the class, both from the same hidden layer. The sum of these
+A small network sees the words on both sides of a hidden one and predicts that word: first a
+group of classes, then its class, then the word within the class, all from the same hidden layer. The sum of these
 conditional log-probabilities over all words is the document's pseudo-likelihood.
 
 The vocabulary holds the most frequent words of all documents and grows with them. All other
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +29,10 @@ LEAST_SIZE, SIZE_FACTOR = 2**14, 4  # words kept: so many, or the factor times t
 LEAST_COUNT = 2  # words seen once stand for those never seen
 HELD_WORDS = 300_000  # different words that a task counts before it passes them on
 HIDDEN = 32
-OFFSETS = np.array([-2, -1, 1, 2])
-STEP, POSITIONS = 0.1, 4_096
+OFFSETS = (-2, -1, 1, 2)
+REACH = 2  # the farthest neighbour
+# Places in a training step: few at first, then one for each SHARE words seen before.
+STEP, LEAST_WORDS, MOST_WORDS, SHARE = 0.1, 2_048, 32_768, 100
 PIECE = 4_096  # weights in a row when copies are averaged
 RARE = 0  # the number of all words outside the vocabulary
 
@@ -41,133 +44,166 @@ class Vocabulary(NamedTuple):
     counts: np.ndarray  # of all numbers, ``RARE`` first
     letters: np.ndarray  # log-probability of each byte after each other; a space ends a word
 
-    @property
-    def classes(self) -> np.ndarray:
-        """Where each class starts, and the end: equal shares of the roots of the counts.
-
-        Frequent words thus have small classes, which are quick to predict, and ``RARE`` its own.
-        """
-        upto = np.cumsum(np.sqrt(self.counts[1:]))
-        wanted = int(len(self.counts) ** 0.5 / 2) + 1
-        cuts = np.searchsorted(upto, np.arange(wanted) / wanted * upto[-1]) if len(upto) else []
-        return np.unique([0, *(np.asarray(cuts, int) + 1), len(self.counts)])
-
     def spelling(self, words: list[bytes]) -> float:
         """The log-probability of the letters of words outside the vocabulary."""
         codes = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
         return float(self.letters[codes[:-1], codes[1:]].sum()) if words else 0.0
 
 
+def _cut(counts: np.ndarray, parts: int) -> np.ndarray:
+    """Where each of about so many parts starts, and the end: equal shares of the roots of the counts.
+
+    Frequent members thus come to small parts, which are quick to predict, and the first is alone.
+    """
+    upto = np.cumsum(np.sqrt(counts[1:]))
+    cuts = np.searchsorted(upto, np.arange(parts) / parts * upto[-1]) if len(upto) else []
+    return np.unique([0, *(np.asarray(cuts, int) + 1), len(counts)])
+
+
 def split(text: str) -> list[bytes]:
     """Words end at ASCII white space, and A-Z count as a-z."""
     return text.encode().lower().split()
 
 
 def _numbers(index: dict[bytes, int], words: list[bytes]) -> np.ndarray:
-    return np.array([index.get(w, RARE) for w in words], np.int32)
+    return np.fromiter(map(index.get, words, repeat(RARE)), np.int32, len(words))
 
 
 class Network:
-    """The neighbours' vectors, one hidden layer, and scores of classes and of words in them."""
+    """The neighbours' vectors, one hidden layer, and scores of classes and of words in them.
+
+    Texts come as one row of word numbers, in which ``edge`` twice stands before, between and
+    after them. Each neighbour's share in the hidden layer is then computed once for the word
+    and not again for every place it is a neighbour of.
+    """
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
         self.edge = size = len(vocabulary.counts)  # the number of what is beyond the text
-        self.starts = vocabulary.classes
-        self.class_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        counts = [vocabulary.counts + 0.5]  # of words, then of their classes, groups of these, and all
+        self.starts = []
+        for parts in (int(size**0.5) + 1, int(size**0.25) + 1):
+            self.starts.append(_cut(counts[-1], parts))
+            counts.append(np.add.reduceat(counts[-1], self.starts[-1][:-1]))
+        self.starts.append(np.array([0, len(counts[-1])]))
+        self.place = [np.arange(size)]  # of each word: its number, class, group, and 0
+        for starts in self.starts:
+            self.place.append(np.repeat(np.arange(len(starts) - 1), np.diff(starts))[self.place[-1]])
         wide = len(OFFSETS) * HIDDEN
-        classes = len(self.starts) - 1
-        shapes = [(size + 1, HIDDEN), (wide, HIDDEN), (classes, HIDDEN), (size, HIDDEN), (classes, 1), (size, 1)]
+        # The last column of what is chosen is how likely it is anywhere.
+        shapes = [(size + 1, HIDDEN), (HIDDEN, wide), *((len(c), HIDDEN + 1) for c in counts)]
         cuts = np.cumsum([int(np.prod(s)) for s in shapes])
         fresh = weights is None
         self.weights = np.zeros(cuts[-1], np.float32) if fresh else weights.astype(np.float32)
         parts = [p.reshape(s) for p, s in zip(np.split(self.weights, cuts[:-1]), shapes)]
-        self.vectors, self.mix, self.classes, self.words, self.class_bias, self.word_bias = parts
+        self.vectors, self.mix, *self.chosen = parts
         if fresh:  # starts as the plain frequencies of all documents
             random = np.random.default_rng(0)
             self.vectors[:] = random.normal(0, 0.3, self.vectors.shape)
             self.mix[:] = random.normal(0, wide**-0.5, self.mix.shape)
-            counts = vocabulary.counts + 0.5
-            sums = np.add.reduceat(counts, self.starts[:-1])
-            self.class_bias[:, 0] = np.log(sums / sums.sum())
-            self.word_bias[:, 0] = np.log(counts / sums[self.class_of])
+            for part, own in zip(self.chosen, counts):
+                part[:, -1] = np.log(own / own.sum())
         self._past = {id(p): np.ones((len(p), 1), np.float32) for p in parts}
 
-    def contexts(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The neighbours of each word, and the words, of all documents in a row."""
-        gap = np.full(2, self.edge, np.int32)
-        padded = np.concatenate([part for d in documents for part in (gap, d)] + [gap])
-        at = np.flatnonzero(padded != self.edge)
-        return padded[at[:, None] + OFFSETS], padded[at]
-
-    def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seen = self.vectors.take(around.ravel(), 0).reshape(len(around), -1)
-        return seen, np.maximum(seen @ self.mix, 0)
-
-    def _runs(self, kinds: np.ndarray) -> Iterator[tuple[slice, slice]]:
-        """For positions in order of class: those of each class, and its words."""
-        edges = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
-        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            kind = kinds[start]
-            yield slice(start, end), slice(int(self.starts[kind]), int(self.starts[kind + 1]))
-
-    def log_probabilities(self, around: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each word given its neighbours."""
-        order, out = np.argsort(self.class_of[targets], kind="stable"), np.empty(len(targets))
-        for start in range(0, len(order), POSITIONS):
-            own = order[start : start + POSITIONS]
-            _, hidden = self._hidden(around[own])
-            kinds, fits = self.class_of[targets[own]], np.empty(len(own), np.float32)
-            fits[:] = _log_share(hidden @ self.classes.T + self.class_bias.T, kinds)
-            for rows, words in self._runs(kinds):
-                if words.stop - words.start > 1:
-                    scores = hidden[rows] @ self.words[words].T + self.word_bias[words].T
-                    fits[rows] += _log_share(scores, targets[own[rows]] - words.start)
-            out[own] = fits
-        return out
-
-    def train(self, around: np.ndarray, targets: np.ndarray) -> None:
-        """One step, each row of weights at a rate that falls with its past slopes."""
-        order = np.argsort(self.class_of[targets], kind="stable")
-        around, targets = around[order], targets[order]
-        kinds = self.class_of[targets]
-        seen, hidden = self._hidden(around)
-        error = _error(hidden @ self.classes.T + self.class_bias.T, kinds)
-        back = error @ self.classes
-        self._move(self.classes, slice(None), error.T @ hidden)
-        self._move(self.class_bias, slice(None), error.sum(0)[:, None])
-        for rows, words in self._runs(kinds):
-            if words.stop - words.start > 1:
-                own = hidden[rows]
-                error = _error(own @ self.words[words].T + self.word_bias[words].T, targets[rows] - words.start)
-                back[rows] += error @ self.words[words]
-                self._move(self.words, words, error.T @ own)
-                self._move(self.word_bias, words, error.sum(0)[:, None])
+    def row(self, documents: list[np.ndarray]) -> np.ndarray:
+        """The numbers of all documents in a row."""
+        gap = np.full(REACH, self.edge, np.int32)
+        return np.concatenate([part for d in documents for part in (gap, d)] + [gap])
+
+    def _hidden(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the words in a row in order of class, their hidden layer, and all vectors."""
+        inner = row[REACH:-REACH]
+        places = np.flatnonzero(inner != self.edge)
+        places = places[np.argsort(self.place[1][inner[places]].astype(np.int32), kind="stable")]
+        vectors = self.vectors.take(row, 0)
+        shares = vectors @ self.mix
+        total = sum(shares[near, part] for near, part in _neighbours(len(inner)))
+        hidden = np.ones((len(places), HIDDEN + 1), np.float32)
+        np.maximum(total.take(places, 0), 0, out=hidden[:, :-1])
+        return places, hidden, vectors
+
+    def _choices(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, slice, slice, np.ndarray]]:
+        """How words in order of class are found: by group, then class, then word.
+
+        Each choice has its weights, the words it is made for, what there is to choose from, and
+        what is right for each of these words.
+        """
+        for part, starts, own, above in zip(self.chosen, self.starts, self.place, self.place[1:]):
+            found, parents = own[targets], above[targets]
+            edges = np.flatnonzero(np.diff(parents, prepend=-1, append=-1))
+            for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                first, last = starts[parents[start] :][:2].tolist()
+                if last - first > 1:
+                    yield part, slice(start, end), slice(first, last), found[start:end] - first
+
+    def log_probabilities(self, row: np.ndarray) -> np.ndarray:
+        """The log-probability of each word in a row given its neighbours."""
+        out = np.zeros(len(row) - 2 * REACH)
+        for start in range(0, len(out), MOST_WORDS):
+            part = row[start : start + MOST_WORDS + 2 * REACH]
+            places, hidden, _ = self._hidden(part)
+            fits = np.zeros(len(places))
+            for weights, words, among, right in self._choices(part[REACH:-REACH][places]):
+                fits[words] += _log_share(hidden[words] @ weights[among].T, right)
+            out[start + places] = fits
+        return out[row[REACH:-REACH] != self.edge]
+
+    def train(self, row: np.ndarray) -> int:
+        """One step on all words in a row, each row of weights at a rate that falls with its past slopes."""
+        places, hidden, vectors = self._hidden(row)
+        back = np.zeros_like(hidden)
+        for weights, words, among, right in self._choices(row[REACH:-REACH][places]):
+            back[words] += self._learn(weights, among, hidden[words], right)
         back *= hidden > 0
-        slopes = (back @ self.mix.T).reshape(-1, HIDDEN)
-        self._move(self.mix, slice(None), seen.T @ back)
-        order = np.argsort(around.ravel(), kind="stable")
-        numbers, starts = np.unique(around.ravel()[order], return_index=True)
+        total = np.zeros((len(row) - 2 * REACH, HIDDEN), np.float32)
+        total[places] = back[:, :-1]
+        shares = np.zeros((len(row), self.mix.shape[1]), np.float32)
+        for near, part in _neighbours(len(total)):
+            shares[near, part] = total
+        slopes = shares @ self.mix.T
+        self._move(self.mix, slice(None), vectors.T @ shares)
+        order = np.argsort(row, kind="stable")
+        numbers, starts = np.unique(row[order], return_index=True)
         self._move(self.vectors, numbers, np.add.reduceat(slopes.take(order, 0), starts, 0))
+        return len(places)
+
+    def _learn(self, part: np.ndarray, rows: slice, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Move the weights that choose among ``rows``, and return the slopes of the hidden layer."""
+        error = hidden @ part[rows].T
+        _, sums = _exponentials(error)
+        error[np.arange(len(error)), chosen] -= sums
+        shrink = (1 / sums)[:, None]  # turns exponentials into predicted shares less the true ones
+        back = error @ part[rows]
+        back *= shrink
+        self._move(part, rows, error.T @ (hidden * shrink))
+        return back
 
     def _move(self, part: np.ndarray, rows: slice | np.ndarray, slope: np.ndarray) -> None:
         past = self._past[id(part)]
         past[rows] += np.einsum("ij,ij->i", slope, slope)[:, None] / slope.shape[1]
-        part[rows] -= slope * (STEP / np.sqrt(past[rows]))
+        slope *= STEP / np.sqrt(past[rows])
+        part[rows] -= slope
 
 
-def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
-    own = scores[np.arange(len(scores)), chosen]
-    return own - np.log(np.exp(scores, out=scores).sum(1))
+def _neighbours(words: int) -> list[tuple[slice, slice]]:
+    """For each offset: where the neighbours of all words in a row are, and their columns."""
+    return [
+        (slice(REACH + offset, REACH + offset + words), slice(i * HIDDEN, (i + 1) * HIDDEN))
+        for i, offset in enumerate(OFFSETS)
+    ]
 
 
-def _error(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Predicted shares less the true ones."""
-    scores -= scores.max(1, keepdims=True)
+def _exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn scores into exponentials in place; what was taken off each row before, and the sums after."""
+    most = scores.max(1, keepdims=True)
+    scores -= most
     np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    scores[np.arange(len(scores)), chosen] -= 1
-    return scores
+    return most[:, 0], scores @ np.ones(scores.shape[1], np.float32)
+
+
+def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    own = scores[np.arange(len(scores)), chosen]
+    most, sums = _exponentials(scores)
+    return own - most - np.log(sums)
 
 
 class Model(NamedTuple):
@@ -249,20 +285,16 @@ def fit(df: DataFrame, text: str) -> Model:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, index, random, seen = Network(vocabulary), _index(vocabulary), np.random.default_rng(0), 0
-        around, targets = network.contexts([])
+        rest = network.row([])
         for batch in slices(batches, "text"):
-            found = network.contexts([_numbers(index, split(t)) for t in batch["text"].to_pylist()])
-            around, targets = (np.concatenate(both) for both in zip((around, targets), found))
-            order = random.permutation(len(targets))
-            whole = len(order) - len(order) % POSITIONS
-            for start in range(0, whole, POSITIONS):
-                step = order[start : start + POSITIONS]
-                network.train(around[step], targets[step])
-            around, targets = around[order[whole:]], targets[order[whole:]]
-            seen += whole
-        if len(targets):
-            network.train(around, targets)
-            seen += len(targets)
+            found = [_numbers(index, split(t)) for t in batch["text"].to_pylist()]
+            row = network.row([found[i] for i in random.permutation(len(found))])
+            rest = np.concatenate([rest[:-REACH], row])
+            while len(rest) >= (size := min(max(LEAST_WORDS, seen // SHARE), MOST_WORDS)) + 2 * REACH:
+                seen += network.train(rest[: size + 2 * REACH])
+                rest = rest[size:]
+        if (rest[REACH:] != network.edge).any():
+            seen += network.train(rest)
         if seen:
             cuts = range(PIECE, len(network.weights), PIECE)
             yield pieces({k: (seen, part) for k, part in enumerate(np.split(network.weights, cuts))})
@@ -298,7 +330,7 @@ def score(df: DataFrame, key: str, text: str, model: Model) -> DataFrame:
         def apply(keys, texts):
             words = [split(t) for t in texts]
             sizes, numbers = [len(w) for w in words], [_numbers(index, w) for w in words]
-            upto = np.cumsum(np.append(0.0, network.log_probabilities(*network.contexts(numbers))))
+            upto = np.cumsum(np.append(0.0, network.log_probabilities(network.row(numbers))))
             ends = np.cumsum([0, *sizes])
             spelled = [model.vocabulary.spelling([w for w in d if w not in index]) for d in words]
             sums = (upto[ends[1:]] - upto[ends[:-1]] + spelled).tolist()

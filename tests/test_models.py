@@ -80,6 +80,13 @@ def test_forest_learns_planted_signal(spark):
     assert M.classifier_metrics(scored).first()["roc_auc"] > 0.9
 
 
+def test_models_build_reports_from_cells_once(spark):
+    """Whatever a fit reads again comes from written tables, not from the cells."""
+    lab, snap, train, _, _ = Mo._prepared(spark, data_dir("sf0.001"))
+    for rows in (lab, snap, train):
+        assert rows.inputFiles() and not any("cost_" in name for name in rows.inputFiles())
+
+
 def test_backtest_knows_no_future_label(spark):
     folder = data_dir("sf0.01")
     quick = Mo.BACKTEST | dict(maxIter=1, maxDepth=2)

@@ -43,3 +43,13 @@ def test_job_matches_sql(spark, sf, module, func, sql):
     mod = importlib.import_module(f"costlens.plans.{module}")
     folder = data_dir(sf)
     assert_matches_sql(getattr(mod, func)(spark, folder), getattr(mod, sql), folder, rel_tol=1e-7)
+
+
+def test_named_distances_never_shuffle_pairs(spark):
+    from costlens.plans import spatial
+
+    folder = data_dir("odd")
+    found = spatial.distance_matrix_recent(spark, folder)
+    assert_matches_sql(found, spatial.DISTANCE_MATRIX_RECENT_SQL, folder, rel_tol=1e-7)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    assert plan.count("Join ") == 1  # the one that makes the pairs

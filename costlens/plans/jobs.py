@@ -10,7 +10,7 @@ from costlens.plans.history import current_snapshot
 from pyspark import StorageLevel
 
 from costlens.functions import finance
-from costlens.plans.reports import latest_reports, reports
+from costlens.plans.reports import current_pivot, latest_reports, reports
 from costlens.session import output_dir
 from costlens.sources import store
 from costlens.plans.spatial import _SNAP_POINTS, cah_screening_run, screen_snapshot
@@ -19,7 +19,7 @@ from costlens.plans.reports import report_ctes_sql
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts a monthly run reports: history, snapshot, missing coordinates, eligible, isolated."""
-    history_rows = reports(spark, folder).count()
+    history_rows = current_pivot(spark, folder).count()  # one row for each report, without its measures
     snap = screen_snapshot(current_snapshot(spark, folder), spark, folder).agg(
         F.count(F.lit(1)).alias("snapshot_rows"),
         F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing_coordinates"),

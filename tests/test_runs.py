@@ -2,11 +2,11 @@
 
 import pytest
 
-from costlens.plans import models, reports
+from costlens.plans import models, reports, runs
 from sql_compare import data_dir
 
 
-@pytest.mark.parametrize("job", [models.attach_build_odds])
+@pytest.mark.parametrize("job", [models.attach_build_odds, runs.monthly_refresh])
 def test_report_table_is_built_once(spark, monkeypatch, job):
     built = []
     current_pivot = reports.current_pivot

@@ -6,7 +6,7 @@ from costlens.plans import models, reports, runs
 from sql_compare import data_dir
 
 
-@pytest.mark.parametrize("job", [models.attach_build_odds, runs.monthly_refresh])
+@pytest.mark.parametrize("job", [models.attach_build_odds, runs.monthly_refresh, runs.prospect_report])
 def test_report_table_is_built_once(spark, monkeypatch, job):
     built = []
     current_pivot = reports.current_pivot

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlens.operators.grouping import top_per_key
 from costlens.plans.geocode import merged_geocodes
-from costlens.plans.history import all_deliveries, cells_of, made_from, monthly_reports, snapshot_of
+from costlens.plans.history import all_deliveries, made_from, reports_by_delivery, snapshot_of
 from costlens.plans.spatial import eligible_facilities
 from costlens.session import output_dir
 from costlens.sources import store
@@ -48,10 +48,12 @@ def cached_coordinates(spark: SparkSession, home: str) -> DataFrame:
     return top_per_key(answers, "ccn", ["run"]).drop("run")
 
 
-def monthly_run(spark: SparkSession, folder: str, home: str, delivery: Delivery, lookup: Lookup) -> None:
-    """One monthly run: history, snapshot, lookups, eligibility, and a row that counts them."""
+def monthly_run(spark: SparkSession, home: str, delivery: Delivery, batch: DataFrame, lookup: Lookup) -> None:
+    """One monthly run: history, snapshot, lookups, eligibility, and a row that counts them.
+
+    ``batch`` holds the reports of the delivery.
+    """
     year, run = delivery.year, f"run={delivery.name}"
-    batch = monthly_reports(*cells_of(spark, folder, delivery.files))
     store.replace_years(batch, f"{home}/history", {year: made_from(delivery.files, year)})
     history = store.read_years(spark, f"{home}/history", batch.schema)
     snapshot = store.write_once(snapshot_of(history, year), f"{home}/snapshots/{run}")
@@ -87,8 +89,15 @@ def replay(
     """
     deliveries = [Delivery(*d) for d in all_deliveries(spark, folder)]
     open_ = [d for d in deliveries if not store.is_written(spark, f"{home}/runs/run={d.name}")]
-    for delivery in open_[:most_runs]:
-        monthly_run(spark, folder, home, delivery, lookup)
+    if open_[:most_runs]:
+        # A scan for each delivery would read the cell tables once a run.
+        rows = reports_by_delivery(spark, folder, open_[:most_runs])
+        path = store.write_table(rows.withColumn("landing", F.col("landed_at").cast("string")), home, "batches", ["landing"])
+        batches = spark.read.schema(rows.schema.add("landing", "string")).parquet(path)
+        for delivery in open_[:most_runs]:
+            landed = F.lit(delivery.landed_at.isoformat(sep=" ")).cast("timestamp_ntz").cast("string")
+            batch = batches.where((F.col("landing") == landed) & (F.col("year") == delivery.year))
+            monthly_run(spark, home, delivery, batch.drop("landing", "landed_at"), lookup)
     if not store.is_folder(spark, f"{home}/runs"):
         return spark.createDataFrame([], RUN_SCHEMA)
     return spark.read.schema(RUN_SCHEMA).parquet(f"{home}/runs").drop("run")

@@ -18,6 +18,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from costlens.sources.cells import pad_left
 
 NAME = re.compile(r"hosp10_(\d{4})_(alpha|nmrc)\.csv$", re.IGNORECASE)
 FIELDS = ("report_id", "worksheet", "line", "col", "value")
-CHUNK_ROWS = 50_000
+BLOCK_BYTES = 8 << 20  # also the longest record
 
 _TEXT = ("archive", "file_name", "landed_at", *FIELDS, "rejected")
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in _TEXT)
@@ -51,24 +52,62 @@ def _members(path: str) -> Iterator[tuple[str, io.BufferedIOBase]]:
                         yield name, member
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def chunk(columns: list[list]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=list(_TEXT))
+def _records(member: io.BufferedIOBase) -> Iterator[tuple[list[pa.Array], list[str]]]:
+    """Blocks of a file: the columns of its records, and the records with another number of fields."""
+    rejected: list[str] = []
+
+    def set_aside(row: pa.csv.InvalidRow) -> str:
+        rejected.append(",".join(next(csv.reader(io.StringIO(row.text, newline="")))))
+        return "skip"
+
+    start = member.read(1)
+    if start:
+        text = pa.string()
+        blocks = pa.csv.open_csv(
+            pa.PythonFile(_WholeLineEnds(start, member), "r"),
+            pa.csv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES, column_names=FIELDS),
+            pa.csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            pa.csv.ConvertOptions(column_types=dict.fromkeys(FIELDS, text), strings_can_be_null=False),
+        )
+        for block in blocks:
+            yield block.columns, rejected[:]
+            rejected.clear()
+        if rejected:
+            yield [pa.nulls(0, text)] * len(FIELDS), rejected
+
+
+class _WholeLineEnds(io.RawIOBase):
+    """A file whose first byte is read already, in blocks that never part a CR from its LF.
+
+    The CSV reader drops an LF at the start of a block after a CR, also inside a quoted value.
+    """
+
+    def __init__(self, start: bytes, rest: io.BufferedIOBase):
+        self.held, self.rest = start, rest
+
+    def readable(self) -> bool:
+        return True
 
+    def read(self, size: int) -> bytes:
+        block = self.held + self.rest.read(size - len(self.held))
+        self.held = b"\r" if len(block) > 1 and block.endswith(b"\r") else b""
+        return block[: len(block) - len(self.held)]
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    text = pa.string()
     for batch in batches:
         for path, landed_at in zip(*(batch.column(c).to_pylist() for c in ("path", "landed_at"))):
             for name, member in _members(path):
-                rows = []
-                for record in csv.reader(io.TextIOWrapper(member, encoding="utf-8", newline="")):
-                    if len(record) == len(FIELDS):
-                        rows.append((path, name, landed_at, *record, None))
-                    elif record:  # not an empty line
-                        rows.append((path, name, landed_at, *[None] * len(FIELDS), ",".join(record)))
-                    if len(rows) == CHUNK_ROWS:
-                        yield chunk(list(zip(*rows)))
-                        rows = []
-                if rows:
-                    yield chunk(list(zip(*rows)))
+                source = [pa.scalar(value, text) for value in (path, name, landed_at)]
+                for columns, rejected in _records(member):
+                    for fields, aside in (
+                        (columns, pa.nulls(len(columns[0]), text)),
+                        ([pa.nulls(len(rejected), text)] * len(FIELDS), pa.array(rejected, text)),
+                    ):
+                        if len(aside):
+                            origin = [pa.repeat(value, len(aside)) for value in source]
+                            yield pa.RecordBatch.from_arrays([*origin, *fields, aside], names=list(_TEXT))
 
 
 def _landing_time(path: Column, modified: Column) -> Column:

@@ -4,9 +4,11 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from costlens.plans.reports import refresh_from_files
+from costlens.sources import archives
 from costlens.sources.archives import read_cell_archives, read_records
 
 
@@ -71,3 +73,19 @@ def test_reports_from_landed_files(spark, tmp_path, zipped):
     aside = spark.read.parquet(f"{out}/landed_records").where("NOT is_cell")
     assert sorted(r["rejected"] for r in aside.collect()) == ["8,S200001", "8,a,b,c,d,e", "z,G000000,5000,00100,1"]
     assert all("hosp10_2020" in r["file_name"].lower() for r in aside.collect())
+
+
+def test_records_at_the_borders_of_blocks(tmp_path, monkeypatch):
+    """Line breaks inside quotes, empty lines and rejected records, in files of many blocks and of none."""
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 64)
+    # Made-up records: every seventh one is too short.
+    text = "".join(f'{i},S2,{i},100,"a ""{i}""\r\n, b"\n\n' + (f"{i},short\n" if i % 7 == 0 else "") for i in range(50))
+    for name, content in {"hosp10_2020_alpha.csv": text, "hosp10_2021_alpha.csv": "", "hosp10_2023_alpha.csv": "\n\n", "hosp10_2022_alpha.csv": '1,"x\ny"'}.items():
+        (tmp_path / name).write_text(content, newline="")
+    paths = [str(p) for p in sorted(tmp_path.iterdir())]
+    source = pa.RecordBatch.from_pydict({"path": [f"file://{p}" for p in paths], "landed_at": ["t"] * 4})
+    rows = pa.Table.from_batches(archives._read_files(iter([source]))).to_pylist()
+    assert [(r["report_id"], r["value"]) for r in rows if r["rejected"] is None] == [
+        (str(i), f'a "{i}"\r\n, b') for i in range(50)
+    ]
+    assert [r["rejected"] for r in rows if r["rejected"]] == [f"{i},short" for i in range(0, 50, 7)] + ["1,x\ny"]

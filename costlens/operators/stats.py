@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.session import work_dir
+from costlens.session import output_dir
+from costlens.sources import store
 
 # Rank accuracy of the bracketing quantiles: the bracket holds about
 # 4 * n / BRACKET_ACCURACY values of an n-value group.
@@ -120,9 +121,9 @@ def totals_below(
     tasks; one row for each range carries the sums of an unfinished group over its border.
     """
     spark = df.sparkSession
-    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    ranged = df.repartitionByRange(n, *keys, order).withColumn("_range", F.spark_partition_id())
+    ranged = spark.read.parquet(store.write_table(ranged, output_dir(spark), "sorted_ranges"))
     group = F.struct(*keys)
     parts = ranged.groupBy("_range", group.alias("_group")).agg(*[F.sum(c).alias(c) for c in sums])
     ends = parts.groupBy("_range").agg(F.max(F.struct("_group", *sums)).alias("_end")).select("_range", "_end.*")

@@ -11,7 +11,7 @@ from costlens.plans.history import SNAPSHOT_CTES_SQL, current_snapshot
 from costlens.plans.trends import FORWARD_LABEL_SQL, forward_label
 from costlens.session import output_dir
 from costlens.sources import store
-from costlens.sources.cells import current_cells, nan_to_null, read_cell_table
+from costlens.sources.cells import current_cells, nan_to_null, pad_left, read_cell_table
 
 # The ratios behind the financial screens: what is divided, and by what.
 _DAY = "operating_expense / 365"
@@ -56,20 +56,25 @@ def peer_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
 def cell_feature_scan(spark: SparkSession, folder: str) -> DataFrame:
     """How well the values at each numeric worksheet coordinate tell reports before a jump in debt apart.
 
-    Cells move once, by report; from there on only counts of equal values at a coordinate do.
+    Cells move once, by report; from there on only counts of equal values at a coordinate do. On the
+    way a number stands for the coordinate, of which there are far fewer than cells.
     """
     built = forward_label(spark, folder).select("report_id", "year", "built_10m")
-    cells = current_cells(read_cell_table(spark, folder, "nmrc")).withColumn("value", nan_to_null(F.col("value")))
+    raw = read_cell_table(spark, folder, "nmrc")
     place = ["worksheet", "line", "col"]
-    values = cells.where(F.col("value").isNotNull()).join(built, ["report_id", "year"])
-    values = values.groupBy("report_id", "year", *place, "built_10m").agg(F.max("value").alias("value"))
-    counts = values.groupBy(*place, "value").agg(
+    places = raw.select("worksheet", "line", pad_left(F.col("col"), 5).alias("col")).distinct()
+    places = places.withColumn("place", F.monotonically_increasing_id())
+    places = spark.read.parquet(store.write_table(places, output_dir(spark), "cell_places"))
+    cells = current_cells(raw).withColumn("value", nan_to_null(F.col("value"))).where(F.col("value").isNotNull())
+    values = cells.join(places, place).select("report_id", "year", "place", "value").join(built, ["report_id", "year"])
+    values = values.groupBy("report_id", "year", "place", "built_10m").agg(F.max("value").alias("value"))
+    counts = values.groupBy("place", "value").agg(
         F.count_if(F.col("built_10m") == 1).alias("pos"), F.count_if(F.col("built_10m") == 0).alias("neg")
     )
     won = F.col("pos") * (F.col("below_neg") + F.col("neg") / 2)
-    scanned = totals_below(counts, place, "value", ["neg"]).groupBy(*place).agg(
+    scanned = totals_below(counts, ["place"], "value", ["neg"]).groupBy("place").agg(
         F.sum(F.col("pos") + F.col("neg")).alias("reports"), F.sum("pos").alias("positives"), F.sum(won).alias("won")
-    )
+    ).join(places, "place")
     known = F.struct(*place).isin([
         F.struct(F.lit(f.worksheet), F.lit(f.line), F.lit(f.col)) for f in catalog.fields_of("nmrc")
     ])

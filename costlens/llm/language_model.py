@@ -12,9 +12,12 @@ on every word of all its documents, and the copies are averaged by what they saw
 
 from __future__ import annotations
 
+import ctypes
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from functools import cache
+from itertools import product, repeat
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +37,8 @@ REACH = 2  # the farthest neighbour
 # Places in a training step: few at first, then one for each SHARE words seen before.
 STEP, LEAST_WORDS, MOST_WORDS, SHARE = 0.1, 2_048, 32_768, 100
 PIECE = 4_096  # weights in a row when copies are averaged
+NEAR = 2_048  # places whose neighbours are looked at together, so that they stay in the processor's cache
+PLAIN = 60  # scores up to here have exponentials that 32 bits can hold and add up
 RARE = 0  # the number of all words outside the vocabulary
 
 
@@ -60,6 +65,21 @@ def _cut(counts: np.ndarray, parts: int) -> np.ndarray:
     return np.unique([0, *(np.asarray(cuts, int) + 1), len(counts)])
 
 
+def keep_to_one_thread() -> None:
+    """Let numpy's matrix products run in the calling thread alone, where OpenBLAS makes them.
+
+    Every core has a task of its own already. The matrices are small, so more threads mostly wait
+    for each other, and take the time from other tasks.
+    """
+    maps = Path("/proc/self/maps")
+    lines = maps.read_text().splitlines() if maps.exists() else []
+    for path in {line.split(maxsplit=5)[5] for line in lines if "openblas" in line}:
+        library = ctypes.CDLL(path)
+        for prefix, suffix in product(("scipy_", ""), ("64_", "")):
+            if setter := getattr(library, f"{prefix}openblas_set_num_threads{suffix}", None):
+                setter(1)
+
+
 def split(text: str) -> list[bytes]:
     """Words end at ASCII white space, and A-Z count as a-z."""
     return text.encode().lower().split()
@@ -113,10 +133,17 @@ class Network:
         """The places of the words in a row in order of class, their hidden layer, and all vectors."""
         inner = row[REACH:-REACH]
         places = np.flatnonzero(inner != self.edge)
-        places = places[np.argsort(self.place[1][inner[places]].astype(np.int32), kind="stable")]
+        classes = self.place[1][inner[places]].astype(np.min_scalar_type(len(self.starts[0])))  # short ones sort fast
+        places = places[np.argsort(classes, kind="stable")]
         vectors = self.vectors.take(row, 0)
-        shares = vectors @ self.mix
-        total = sum(shares[near, part] for near, part in _neighbours(len(inner)))
+        total = np.empty((len(inner), HIDDEN), np.float32)
+        for start in range(0, len(inner), NEAR):
+            part = total[start : start + NEAR]
+            shares = vectors[start : start + len(part) + 2 * REACH] @ self.mix
+            (first, own), *others = _neighbours(len(part))
+            part[:] = shares[first, own]
+            for near, own in others:
+                part += shares[near, own]
         hidden = np.ones((len(places), HIDDEN + 1), np.float32)
         np.maximum(total.take(places, 0), 0, out=hidden[:, :-1])
         return places, hidden, vectors
@@ -154,13 +181,18 @@ class Network:
         for weights, words, among, right in self._choices(row[REACH:-REACH][places]):
             back[words] += self._learn(weights, among, hidden[words], right)
         back *= hidden > 0
-        total = np.zeros((len(row) - 2 * REACH, HIDDEN), np.float32)
-        total[places] = back[:, :-1]
-        shares = np.zeros((len(row), self.mix.shape[1]), np.float32)
-        for near, part in _neighbours(len(total)):
-            shares[near, part] = total
-        slopes = shares @ self.mix.T
-        self._move(self.mix, slice(None), vectors.T @ shares)
+        total = np.zeros((len(row) + 2 * REACH, HIDDEN), np.float32)  # of the row's places, and beyond both ends
+        total[places + 2 * REACH] = back[:, :-1]
+        slopes, mixed = np.empty_like(vectors), np.zeros_like(self.mix)
+        shares = np.empty((NEAR, self.mix.shape[1]), np.float32)
+        for start in range(0, len(row), NEAR):
+            part = vectors[start : start + NEAR]
+            for i, offset in enumerate(OFFSETS):
+                first = start + REACH - offset
+                shares[: len(part), i * HIDDEN : (i + 1) * HIDDEN] = total[first : first + len(part)]
+            np.matmul(shares[: len(part)], self.mix.T, out=slopes[start : start + NEAR])
+            mixed += part.T @ shares[: len(part)]
+        self._move(self.mix, slice(None), mixed)
         order = np.argsort(row, kind="stable")
         numbers, starts = np.unique(row[order], return_index=True)
         self._move(self.vectors, numbers, np.add.reduceat(slopes.take(order, 0), starts, 0))
@@ -168,19 +200,21 @@ class Network:
 
     def _learn(self, part: np.ndarray, rows: slice, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """Move the weights that choose among ``rows``, and return the slopes of the hidden layer."""
-        error = hidden @ part[rows].T
+        weights = part[rows]
+        error = hidden @ weights.T
         _, sums = _exponentials(error)
         error[np.arange(len(error)), chosen] -= sums
         shrink = (1 / sums)[:, None]  # turns exponentials into predicted shares less the true ones
-        back = error @ part[rows]
+        back = error @ weights
         back *= shrink
         self._move(part, rows, error.T @ (hidden * shrink))
         return back
 
     def _move(self, part: np.ndarray, rows: slice | np.ndarray, slope: np.ndarray) -> None:
         past = self._past[id(part)]
-        past[rows] += np.einsum("ij,ij->i", slope, slope)[:, None] / slope.shape[1]
-        slope *= STEP / np.sqrt(past[rows])
+        seen = past[rows] + np.vecdot(slope, slope)[:, None] / slope.shape[1]
+        past[rows] = seen
+        slope *= STEP / np.sqrt(seen)
         part[rows] -= slope
 
 
@@ -192,12 +226,21 @@ def _neighbours(words: int) -> list[tuple[slice, slice]]:
     ]
 
 
-def _exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def _ones(size: int) -> np.ndarray:
+    return np.ones(size, np.float32)
+
+
+def _exponentials(scores: np.ndarray) -> tuple[np.ndarray | float, np.ndarray]:
     """Turn scores into exponentials in place; what was taken off each row before, and the sums after."""
+    ones = _ones(scores.shape[1])
+    if max(scores.max(), -scores.min()) < PLAIN:
+        np.exp(scores, out=scores)
+        return 0.0, scores @ ones
     most = scores.max(1, keepdims=True)
     scores -= most
     np.exp(scores, out=scores)
-    return most[:, 0], scores @ np.ones(scores.shape[1], np.float32)
+    return most[:, 0], scores @ ones
 
 
 def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -284,6 +327,7 @@ def fit(df: DataFrame, text: str) -> Model:
         return pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds)], names=["piece", "seen", "mean"])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_to_one_thread()
         network, index, random, seen = Network(vocabulary), _index(vocabulary), np.random.default_rng(0), 0
         rest = network.row([])
         for batch in slices(batches, "text"):
@@ -325,6 +369,7 @@ def score(df: DataFrame, key: str, text: str, model: Model) -> DataFrame:
     """
 
     def make():
+        keep_to_one_thread()
         network, index = Network(model.vocabulary, model.weights), _index(model.vocabulary)
 
         def apply(keys, texts):
@@ -332,7 +377,8 @@ def score(df: DataFrame, key: str, text: str, model: Model) -> DataFrame:
             sizes, numbers = [len(w) for w in words], [_numbers(index, w) for w in words]
             upto = np.cumsum(np.append(0.0, network.log_probabilities(network.row(numbers))))
             ends = np.cumsum([0, *sizes])
-            spelled = [model.vocabulary.spelling([w for w in d if w not in index]) for d in words]
+            rare = ([d[i] for i in np.flatnonzero(n == RARE).tolist()] for d, n in zip(words, numbers))
+            spelled = [model.vocabulary.spelling(d) for d in rare]
             sums = (upto[ends[1:]] - upto[ends[:-1]] + spelled).tolist()
             return {
                 "key": keys, "n_words": sizes, "log_likelihood": sums,
